@@ -13,14 +13,19 @@ the block size, whatever the span or the number of assets.
 
 from __future__ import annotations
 
+import sys
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickledger.operators import prices as P
 
+# Ship this module's code with its pandas functions, so executors need no install of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _SUMS = ["n", "sx", "sy", "sxx", "syy", "sxy"]
 _PARTIAL_SCHEMA = T.StructType(
     [T.StructField("id_a", T.LongType()), T.StructField("id_b", T.LongType())]

@@ -9,17 +9,22 @@ finds as many pairs as any one-to-one matcher could.  Both work per
 
 from __future__ import annotations
 
+import sys
 from collections import deque
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickledger.functions.ledger import DEPOSIT, WITHDRAWAL, has_matchable_keys
 
+# Ship this module's code with its pandas functions, so executors need no install of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _LEDGER_COLS = ("seq", "tx_id", "wallet_id", "timestamp", "direction", "amount")
 
 
@@ -40,17 +45,16 @@ def matchable_unique_rows(ledger: DataFrame, by: Sequence[str] = ("case_id",)) -
     return rows.filter(F.col("direction").isin(DEPOSIT, WITHDRAWAL) & has_matchable_keys(rows))
 
 
-def _greedy_first_occurrence(group: pd.DataFrame) -> pd.DataFrame:
+def _greedy_pairs(seq_sorted: pd.DataFrame) -> tuple[list, list]:
     """Deposits in seq order take the earliest unused withdrawal of another wallet.
 
     Withdrawals skipped by a deposit all share that deposit's wallet, and a queue
     of them stays single-wallet: a later deposit of another wallet takes its head,
     one of the same wallet scans on.  So the pass is linear after sorting.
     """
-    group = group.sort_values("seq", kind="stable")
-    is_out = (group["direction"] == WITHDRAWAL).to_numpy()
-    outs = group[is_out]
-    ins = group[~is_out]
+    is_out = (seq_sorted["direction"] == WITHDRAWAL).to_numpy()
+    outs = seq_sorted[is_out]
+    ins = seq_sorted[~is_out]
     o_wallet = outs["wallet_id"].tolist()
     o_tx = outs["tx_id"].tolist()
     n_out = len(o_tx)
@@ -71,12 +75,46 @@ def _greedy_first_occurrence(group: pd.DataFrame) -> pd.DataFrame:
             pairs_out.append(o_tx[pos])
             pairs_in.append(d_tx)
             pos += 1
-    key = group.iloc[0]
-    return pd.DataFrame({
-        "case_id": np.full(len(pairs_in), key["case_id"], dtype="int64"),
-        "tx_id_out": pd.Series(pairs_out, dtype=object),
-        "tx_id_in": pd.Series(pairs_in, dtype=object),
-    })
+    return pairs_out, pairs_in
+
+
+_GROUP = ["case_id", "timestamp", "amount"]
+
+
+def _pairs_of_groups(rows: pd.DataFrame) -> pd.DataFrame:
+    """First-occurrence pairs of every complete group in ``rows`` (sorted by group, then seq)."""
+    cases, outs, ins = [], [], []
+    for (case_id, _, _), group in rows.groupby(_GROUP, sort=False, dropna=False):
+        o, i = _greedy_pairs(group)
+        cases += [case_id] * len(o)
+        outs += o
+        ins += i
+    return pd.DataFrame({"case_id": pd.Series(cases, dtype="int64"),
+                         "tx_id_out": pd.Series(outs, dtype=object),
+                         "tx_id_in": pd.Series(ins, dtype=object)})
+
+
+def _first_occurrence_partition(batches):
+    """Run the greedy rule over a partition sorted by (group, seq), batch by batch.
+
+    The last group of a batch may continue in the next batch, so it is held back
+    and prepended to the next one; memory stays bounded by the largest group.
+    """
+    carry = None
+    for batch in batches:
+        if carry is not None:
+            batch = pd.concat([carry, batch], ignore_index=True)
+        if batch.empty:
+            continue
+        last = batch.iloc[-1]
+        tail = ((batch["case_id"] == last["case_id"]) & (batch["timestamp"] == last["timestamp"])
+                & (batch["amount"] == last["amount"])).to_numpy()
+        carry = batch[tail]
+        done = batch[~tail]
+        if not done.empty:
+            yield _pairs_of_groups(done)
+    if carry is not None and not carry.empty:
+        yield _pairs_of_groups(carry)
 
 
 FIRST_OCCURRENCE_SCHEMA = T.StructType([
@@ -89,18 +127,20 @@ FIRST_OCCURRENCE_SCHEMA = T.StructType([
 def first_occurrence(ledger: DataFrame) -> DataFrame:
     """Pairs of the first-occurrence rule per ``case_id``: case_id, tx_id_out, tx_id_in.
 
-    The rule is sequential inside a group, so each (case, time, amount) group is
-    handed to one Arrow-batched pandas call holding only seq, id, wallet and
-    direction; groups with no deposit or no withdrawal never reach Python.
+    The rule is sequential inside a (case, time, amount) group.  Rows of groups
+    with both sides are hash-partitioned by group and sorted by (group, seq); one
+    Arrow-batched pandas function per partition then walks the groups in order, so
+    Python sees only seq, id, wallet and direction and never a whole partition at once.
     """
     rows = matchable_unique_rows(ledger)
-    keys = ["case_id", "timestamp", "amount"]
-    sides = rows.groupBy(*keys).agg(
+    sides = rows.groupBy(*_GROUP).agg(
         F.count_if(F.col("direction") == DEPOSIT).alias("n_in"),
         F.count_if(F.col("direction") == WITHDRAWAL).alias("n_out"))
-    both = sides.filter((F.col("n_in") > 0) & (F.col("n_out") > 0)).select(*keys)
-    work = rows.join(both, on=keys, how="left_semi").select(*keys, "seq", "tx_id", "wallet_id", "direction")
-    return work.groupBy(*keys).applyInPandas(_greedy_first_occurrence, FIRST_OCCURRENCE_SCHEMA)
+    both = sides.filter((F.col("n_in") > 0) & (F.col("n_out") > 0)).select(*_GROUP)
+    work = (rows.join(both, on=_GROUP, how="left_semi")
+            .select(*_GROUP, "seq", "tx_id", "wallet_id", "direction")
+            .repartition(*_GROUP).sortWithinPartitions(*_GROUP, "seq"))
+    return work.mapInPandas(_first_occurrence_partition, FIRST_OCCURRENCE_SCHEMA)
 
 
 def group_capacity(ledger: DataFrame) -> DataFrame:

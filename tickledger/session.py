@@ -35,6 +35,12 @@ def apply_defaults(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC: every day and bucket in this package is a UTC one."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Root folder for tables the jobs write.
 

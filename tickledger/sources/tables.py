@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickledger import schemas
+from tickledger.session import use_utc
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,7 +18,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the stored tables of ``data_dir`` by name."""
+    """Read one of the stored tables of ``data_dir`` by name (the session is pinned to UTC)."""
+    use_utc(spark)
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
