@@ -67,9 +67,9 @@ def bucket_start(ts: Column, every_seconds: int) -> Column:
 def rollup(prices: DataFrame, every_seconds: int = 3600) -> DataFrame:
     """Open, high, low, close, mean and count per (id, currency, bucket), with the last row's
     volume and circulating supply.  One aggregation; ties in time go by last_updated,
-    then price, then volume, nulls first."""
+    then price, then volume, then circulating supply, nulls first."""
     rows = prices.filter(F.col("price").isNotNull())
-    order = F.struct("timestamp", "last_updated", "price", "volume_24h")
+    order = F.struct("timestamp", "last_updated", "price", "volume_24h", "circulating_supply")
     return (rows.groupBy(F.col("metadata.id").alias("id"), F.col("metadata.currency").alias("currency"),
                          bucket_start(F.col("timestamp"), every_seconds).alias("bucket_start"))
             .agg(F.min_by("price", order).alias("open"),

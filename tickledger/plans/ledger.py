@@ -155,3 +155,189 @@ def detect_transfers_from_uploads(spark: SparkSession, data_dir: str) -> DataFra
     ledger = txs.filter(F.col("case_ok")).drop("ok", "case_ok")
     pairs = transfers.detect_transfers(ledger, by=["upload_id", "case_no"])
     return write_table(pairs, root + "/pairs")
+
+
+# Reference SQL (DuckDB) for the ledger jobs.
+LEDGER_QUARANTINE_SQL = """
+WITH j AS (
+  SELECT *,
+    min(seq) OVER (PARTITION BY case_id, tx_id) AS first_id,
+    min(seq) OVER (PARTITION BY case_id, tx_id, wallet_id, timestamp, direction, amount) AS first_content
+  FROM wallet_ledger
+),
+r AS (
+  SELECT seq, case_id, tx_id, CASE
+    WHEN tx_id IS NULL THEN 'null_tx_id'
+    WHEN direction IS NULL OR direction NOT IN ('in', 'out', 'fee') THEN 'bad_direction'
+    WHEN timestamp IS NULL THEN 'null_timestamp'
+    WHEN NOT regexp_full_match(timestamp, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2} UTC') THEN 'nonstandard_timestamp'
+    WHEN amount IS NULL THEN 'null_amount'
+    WHEN isnan(amount) THEN 'nan_amount'
+    WHEN first_content < seq THEN 'repeated_row'
+    WHEN first_id < seq THEN 'conflicting_tx_id'
+  END AS reason FROM j
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+DUPLICATE_TX_IDS_SQL = """
+SELECT tx_id, count(*) AS rows, count(DISTINCT case_id) AS cases,
+  count(DISTINCT (wallet_id, timestamp, direction, amount)) AS contents, min(seq) AS first_seq, max(seq) AS last_seq
+FROM wallet_ledger WHERE tx_id IS NOT NULL GROUP BY tx_id HAVING count(*) > 1
+"""
+
+_FIRST_DELIVERIES_SQL = """
+fd AS (
+  SELECT * FROM wallet_ledger
+  QUALIFY tx_id IS NULL OR row_number() OVER (PARTITION BY tx_id ORDER BY seq) = 1
+)"""
+
+WALLET_DAILY_ACTIVITY_SQL = "WITH" + _FIRST_DELIVERIES_SQL + """
+SELECT wallet_id, strptime(left(timestamp, 10), '%Y-%m-%d')::DATE AS day,
+  count(*) FILTER (WHERE direction = 'in') AS deposits,
+  count(*) FILTER (WHERE direction = 'out') AS withdrawals,
+  count(*) FILTER (WHERE direction = 'fee') AS fees,
+  coalesce(sum(amount) FILTER (WHERE direction = 'in' AND amount IS NOT NULL AND NOT isnan(amount)), 0) AS amount_in,
+  coalesce(sum(amount) FILTER (WHERE direction = 'out' AND amount IS NOT NULL AND NOT isnan(amount)), 0) AS amount_out
+FROM fd WHERE timestamp IS NOT NULL AND direction IN ('in', 'out', 'fee')
+GROUP BY ALL
+"""
+
+_PAIR_SIDES_SQL = """
+pairs AS (%s),
+firsts AS (
+  SELECT case_id, tx_id, direction, wallet_id, amount, timestamp FROM wallet_ledger WHERE direction IN ('in', 'out')
+  QUALIFY row_number() OVER (PARTITION BY case_id, tx_id, direction ORDER BY seq) = 1
+),
+sides AS (
+  SELECT p.case_id, p.tx_id_out, p.tx_id_in, o.wallet_id AS wallet_out, i.wallet_id AS wallet_in, o.amount, o.timestamp
+  FROM pairs p
+  LEFT JOIN firsts o ON o.case_id = p.case_id AND o.direction = 'out' AND o.tx_id IS NOT DISTINCT FROM p.tx_id_out
+  LEFT JOIN firsts i ON i.case_id = p.case_id AND i.direction = 'in' AND i.tx_id IS NOT DISTINCT FROM p.tx_id_in
+)"""
+
+
+def _with_pairs(body: str) -> str:
+    from tickledger.plans.transfers import DETECT_TRANSFERS_BY_CASE_SQL
+    return "WITH" + (_PAIR_SIDES_SQL % DETECT_TRANSFERS_BY_CASE_SQL) + body
+
+
+WALLET_PAIR_TRANSFER_TOTALS_SQL = _with_pairs("""
+SELECT wallet_out, wallet_in, count(*) AS transfers, sum(amount) AS total_amount FROM sides GROUP BY ALL
+""")
+
+_PAIRED_ROWS_SQL = """,
+used AS (
+  SELECT case_id, 'in' AS direction, tx_id_in AS tx_id FROM pairs
+  UNION ALL SELECT case_id, 'out', tx_id_out FROM pairs
+)"""
+
+WALLET_NET_FLOW_SQL = _with_pairs(_PAIRED_ROWS_SQL + "," + _FIRST_DELIVERIES_SQL + """,
+c AS (
+  SELECT fd.*, EXISTS (SELECT 1 FROM used u WHERE u.case_id = fd.case_id AND u.direction = fd.direction
+                       AND u.tx_id IS NOT DISTINCT FROM fd.tx_id) AS paired
+  FROM fd WHERE direction IN ('in', 'out') AND amount IS NOT NULL AND NOT isnan(amount)
+)
+SELECT wallet_id,
+  coalesce(sum(amount) FILTER (WHERE direction = 'in'), 0) AS total_in,
+  coalesce(sum(amount) FILTER (WHERE direction = 'out'), 0) AS total_out,
+  coalesce(sum(amount) FILTER (WHERE direction = 'in'), 0) - coalesce(sum(amount) FILTER (WHERE direction = 'out'), 0) AS net,
+  coalesce(sum(amount) FILTER (WHERE direction = 'in' AND paired), 0) AS matched_in,
+  coalesce(sum(amount) FILTER (WHERE direction = 'out' AND paired), 0) AS matched_out
+FROM c GROUP BY wallet_id
+""")
+
+TRANSFER_MATCH_RATE_DAILY_SQL = _with_pairs(_PAIRED_ROWS_SQL + """,
+c AS (
+  SELECT l.*, EXISTS (SELECT 1 FROM used u WHERE u.case_id = l.case_id AND u.direction = l.direction
+                      AND u.tx_id IS NOT DISTINCT FROM l.tx_id) AS paired
+  FROM wallet_ledger l WHERE direction IN ('in', 'out') AND timestamp IS NOT NULL
+)
+SELECT strptime(left(timestamp, 10), '%Y-%m-%d')::DATE AS day,
+  count(*) FILTER (WHERE direction = 'in') AS deposits, count(*) FILTER (WHERE direction = 'out') AS withdrawals,
+  count(*) FILTER (WHERE direction = 'in' AND paired) AS paired_deposits,
+  count(*) FILTER (WHERE direction = 'out' AND paired) AS paired_withdrawals,
+  (count(*) FILTER (WHERE paired)) / count(*) AS match_rate
+FROM c GROUP BY 1
+""")
+
+TRANSFER_VALUE_USD_SQL = _with_pairs(""",
+q AS (
+  SELECT timestamp::TIMESTAMP AS q_time, last_updated, price FROM price_history
+  WHERE metadata.id = (SELECT min(metadata.id) FROM price_history) AND metadata.currency = 'USD' AND price IS NOT NULL
+),
+t AS (
+  SELECT *, coalesce(try_strptime(timestamp, '%Y-%m-%d %H:%M:%S UTC'), try_strptime(timestamp, '%Y-%m-%dT%H:%M:%SZ')) AS t_time
+  FROM sides
+)
+SELECT case_id, tx_id_out, tx_id_in, amount, price_usd, amount * price_usd AS value_usd FROM (
+  SELECT case_id, tx_id_out, tx_id_in, amount,
+    (SELECT price FROM q WHERE q.q_time <= t.t_time
+     ORDER BY q_time DESC, last_updated DESC NULLS LAST, price DESC LIMIT 1) AS price_usd
+  FROM t)
+""")
+
+WALLET_REACHABILITY_SQL = _with_pairs(""",
+e AS (SELECT DISTINCT wallet_out AS src, wallet_in AS dst FROM sides WHERE wallet_out IS NOT NULL AND wallet_in IS NOT NULL),
+h1 AS (SELECT DISTINCT dst AS w FROM e WHERE src = 'wlt_3f9c0a17e2b4'),
+h2 AS (SELECT DISTINCT e.dst AS w FROM e JOIN h1 ON e.src = h1.w),
+h3 AS (SELECT DISTINCT e.dst AS w FROM e JOIN h2 ON e.src = h2.w),
+allh AS (SELECT w, 1 AS hops FROM h1 UNION ALL SELECT w, 2 FROM h2 UNION ALL SELECT w, 3 FROM h3)
+SELECT w AS wallet_id, min(hops)::INT AS hops FROM allh WHERE w <> 'wlt_3f9c0a17e2b4' GROUP BY w
+""")
+
+_UPLOADS_SQL = """
+j AS (SELECT upload_id, CASE WHEN json_valid(body) THEN body::JSON END AS v FROM ledger_uploads),
+shaped AS (
+  SELECT upload_id, v, CASE
+      WHEN json_type(v) = 'OBJECT' AND json_type(v, '$.cases') = 'ARRAY'
+        AND coalesce(list_bool_and(list_transform(from_json(v -> '$.cases', '["json"]'),
+              lambda c: coalesce(json_type(c, '$.transactions') = 'ARRAY', false))), true) THEN 'cases'
+      WHEN json_type(v) = 'ARRAY' THEN 'array'
+      ELSE 'invalid' END AS shape
+  FROM j
+),
+cases AS (
+  SELECT upload_id, shape, c.case_no, c.txs FROM shaped,
+  LATERAL (SELECT generate_subscripts(cs, 1) - 1 AS case_no, unnest(cs) AS txs
+           FROM (SELECT CASE WHEN shape = 'cases'
+                   THEN list_transform(from_json(v -> '$.cases', '["json"]'), lambda c: c -> '$.transactions')
+                   ELSE [v] END AS cs)) c
+  WHERE shape <> 'invalid'
+),
+elems AS (
+  SELECT upload_id, case_no, e.seq, e.t FROM cases,
+  LATERAL (SELECT generate_subscripts(ts, 1) - 1 AS seq, unnest(ts) AS t FROM (SELECT from_json(txs, '["json"]') AS ts)) e
+),
+typed AS (
+  SELECT upload_id, case_no, seq::BIGINT AS seq,
+    coalesce(json_type(t) = 'ARRAY' AND json_array_length(t) = 5, false) AS ok, t
+  FROM elems
+)"""
+
+UPLOAD_VALIDATION_REPORT_SQL = "WITH" + _UPLOADS_SQL + """,
+per_case AS (
+  SELECT c.upload_id, c.case_no, json_array_length(c.txs) AS n,
+    (SELECT count(*) FROM typed t WHERE t.upload_id = c.upload_id AND t.case_no = c.case_no AND NOT t.ok) AS bad
+  FROM cases c
+)
+SELECT s.upload_id, s.shape,
+  coalesce((SELECT count(*) FROM per_case p WHERE p.upload_id = s.upload_id), 0) AS cases,
+  coalesce((SELECT sum(n) FROM per_case p WHERE p.upload_id = s.upload_id), 0)::BIGINT AS transactions,
+  coalesce((SELECT sum(bad) FROM per_case p WHERE p.upload_id = s.upload_id), 0)::BIGINT AS bad_tuples,
+  coalesce((SELECT count(*) FROM per_case p WHERE p.upload_id = s.upload_id AND bad > 0), 0) AS dropped_cases,
+  coalesce((SELECT sum(n) FROM per_case p WHERE p.upload_id = s.upload_id AND bad = 0), 0)::BIGINT AS usable_transactions
+FROM shaped s
+"""
+
+UNNEST_LEDGER_UPLOADS_SQL = "WITH" + _UPLOADS_SQL + """
+SELECT upload_id, case_no::BIGINT AS case_no, seq, ok,
+  CASE WHEN ok THEN t ->> '$[0]' END AS tx_id,
+  CASE WHEN ok THEN t ->> '$[1]' END AS wallet_id,
+  CASE WHEN ok THEN t ->> '$[2]' END AS timestamp,
+  CASE WHEN ok THEN t ->> '$[3]' END AS direction,
+  CASE WHEN ok THEN CASE
+    WHEN json_type(t, '$[4]') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN (t ->> '$[4]')::DOUBLE
+    WHEN json_type(t, '$[4]') = 'VARCHAR' THEN TRY_CAST(t ->> '$[4]' AS DOUBLE) END END AS amount
+FROM typed
+"""

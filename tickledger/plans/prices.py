@@ -248,9 +248,11 @@ WITH r AS (
 o AS (
   SELECT *,
     row_number() OVER (PARTITION BY id, currency, bucket_start
-      ORDER BY timestamp, last_updated NULLS FIRST, price NULLS FIRST, volume_24h NULLS FIRST) AS first_rank,
+      ORDER BY timestamp, last_updated NULLS FIRST, price NULLS FIRST, volume_24h NULLS FIRST,
+               circulating_supply NULLS FIRST) AS first_rank,
     row_number() OVER (PARTITION BY id, currency, bucket_start
-      ORDER BY timestamp DESC, last_updated DESC NULLS LAST, price DESC NULLS LAST, volume_24h DESC NULLS LAST) AS last_rank
+      ORDER BY timestamp DESC, last_updated DESC NULLS LAST, price DESC NULLS LAST, volume_24h DESC NULLS LAST,
+               circulating_supply DESC NULLS LAST) AS last_rank
   FROM r
 )
 SELECT id, currency, bucket_start,

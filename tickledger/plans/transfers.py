@@ -167,3 +167,93 @@ SELECT case_id, tx_id_out, tx_id_in FROM p2
 WHERE NOT EXISTS (SELECT 1 FROM p1 WHERE p1.case_id = p2.case_id AND p1.tx_id_in IS NOT DISTINCT FROM p2.tx_id_in)
   AND NOT EXISTS (SELECT 1 FROM p1 WHERE p1.case_id = p2.case_id AND p1.tx_id_out IS NOT DISTINCT FROM p2.tx_id_out)
 """
+
+# Reference SQL (DuckDB) for the candidate-based steps and the matching statistics.
+_CANDIDATES_SQL = """
+cand AS (
+  SELECT i.seq AS seq_in, o.seq AS seq_out, i.tx_id AS tx_id_in, o.tx_id AS tx_id_out,
+    i.wallet_id AS wallet_id_in, o.wallet_id AS wallet_id_out, i.timestamp, i.amount
+  FROM wallet_ledger i JOIN wallet_ledger o
+    ON i.direction = 'in' AND o.direction = 'out'
+   AND i.amount = o.amount AND i.timestamp = o.timestamp
+  WHERE NOT isnan(i.amount)
+    AND (i.wallet_id IS NULL OR o.wallet_id IS NULL OR i.wallet_id <> o.wallet_id)
+)"""
+
+TRANSFER_CANDIDATES_SQL = "WITH" + _CANDIDATES_SQL + "\nSELECT * FROM cand"
+
+TRANSFER_FIRST_PASS_SQL = "WITH" + _CANDIDATES_SQL + """,
+f1 AS (SELECT * FROM cand QUALIFY row_number() OVER (PARTITION BY tx_id_in ORDER BY seq_in, seq_out) = 1)
+SELECT seq_in, seq_out, tx_id_in, tx_id_out FROM f1
+QUALIFY row_number() OVER (PARTITION BY tx_id_out ORDER BY seq_in, seq_out) = 1
+"""
+
+TRANSFER_LAST_PASS_SQL = "WITH" + _CANDIDATES_SQL + """,
+l1 AS (SELECT * FROM cand QUALIFY row_number() OVER (PARTITION BY tx_id_in ORDER BY seq_in DESC, seq_out DESC) = 1)
+SELECT seq_in, seq_out, tx_id_in, tx_id_out FROM l1
+QUALIFY row_number() OVER (PARTITION BY tx_id_out ORDER BY seq_in DESC, seq_out DESC) = 1
+"""
+
+ORDERED_TRANSFERS_SQL = """
+WITH p1 AS (""" + TRANSFER_FIRST_PASS_SQL + """),
+p2 AS (""" + TRANSFER_LAST_PASS_SQL + """),
+kept AS (
+  SELECT tx_id_out, tx_id_in, 1 AS match_pass, seq_in FROM p1
+  UNION ALL
+  SELECT tx_id_out, tx_id_in, 2 AS match_pass, seq_in FROM p2
+  WHERE NOT EXISTS (SELECT 1 FROM p1 WHERE p1.tx_id_in IS NOT DISTINCT FROM p2.tx_id_in)
+    AND NOT EXISTS (SELECT 1 FROM p1 WHERE p1.tx_id_out IS NOT DISTINCT FROM p2.tx_id_out)
+)
+SELECT row_number() OVER (ORDER BY match_pass, seq_in) AS position, tx_id_out, tx_id_in, match_pass, seq_in FROM kept
+"""
+
+_UNIQUE_ROWS_SQL = """
+u AS (
+  SELECT * FROM wallet_ledger WHERE tx_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY case_id, tx_id ORDER BY seq) = 1
+),
+m AS (
+  SELECT *, coalesce(wallet_id, '#' || seq) AS wkey FROM u
+  WHERE direction IN ('in', 'out') AND timestamp IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount)
+)"""
+
+TRANSFER_MATCH_CAPACITY_SQL = "WITH" + _UNIQUE_ROWS_SQL + """,
+w AS (SELECT case_id, timestamp, amount, wkey, count(*) AS n,
+        count(*) FILTER (WHERE direction = 'in') AS i, count(*) FILTER (WHERE direction = 'out') AS o
+      FROM m GROUP BY ALL),
+g AS (SELECT case_id, timestamp, amount, sum(i)::BIGINT AS deposits, sum(o)::BIGINT AS withdrawals,
+        max(n) AS busiest_wallet_rows FROM w GROUP BY ALL)
+SELECT *, least(deposits, withdrawals, deposits + withdrawals - busiest_wallet_rows) AS max_pairs
+FROM g WHERE deposits > 0 AND withdrawals > 0
+"""
+
+TRANSFER_GROUP_SIZES_SQL = """
+WITH g AS (
+  SELECT timestamp, amount, count(*) FILTER (WHERE direction = 'in') AS deposits,
+    count(*) FILTER (WHERE direction = 'out') AS withdrawals
+  FROM wallet_ledger
+  WHERE direction IN ('in', 'out') AND timestamp IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount)
+  GROUP BY ALL
+)
+SELECT deposits, withdrawals, count(*) AS groups, sum(deposits * withdrawals)::BIGINT AS candidates FROM g GROUP BY ALL
+"""
+
+UNMATCHED_TRANSACTIONS_SQL = """
+WITH pairs AS (""" + DETECT_TRANSFERS_BY_CASE_SQL + """),
+used AS (
+  SELECT case_id, 'in' AS direction, tx_id_in AS tx_id FROM pairs
+  UNION ALL SELECT case_id, 'out', tx_id_out FROM pairs
+),
+cand_rows AS (
+  SELECT DISTINCT r.seq FROM wallet_ledger r JOIN wallet_ledger x
+    ON r.case_id = x.case_id AND r.timestamp = x.timestamp AND r.amount = x.amount
+   AND ((r.direction = 'in' AND x.direction = 'out') OR (r.direction = 'out' AND x.direction = 'in'))
+  WHERE NOT isnan(r.amount) AND (r.wallet_id IS NULL OR x.wallet_id IS NULL OR r.wallet_id <> x.wallet_id)
+)
+SELECT r.seq, r.case_id, r.tx_id, r.wallet_id, r.timestamp, r.direction, r.amount,
+  CASE WHEN r.seq IN (SELECT seq FROM cand_rows) THEN 'not_chosen' ELSE 'no_candidate' END AS reason
+FROM wallet_ledger r
+WHERE r.direction IN ('in', 'out')
+  AND NOT EXISTS (SELECT 1 FROM used u WHERE u.case_id = r.case_id AND u.direction = r.direction
+                  AND u.tx_id IS NOT DISTINCT FROM r.tx_id)
+"""
