@@ -113,28 +113,30 @@ def deposit_choices(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def _deposit_id_picks(choices: DataFrame, by: Sequence[str]) -> DataFrame:
     """Step 1 of both passes: per deposit id its first and its last candidate."""
     return choices.groupBy(*by, "tx_id_in").agg(
-        F.min(F.struct("seq_in", F.col("first.seq").alias("seq_out"), F.col("first.tx_id").alias("tx_id_out"))).alias("f"),
-        F.max(F.struct("seq_in", F.col("last.seq").alias("seq_out"), F.col("last.tx_id").alias("tx_id_out"))).alias("l"),
+        F.min(F.struct("seq_in", F.col("first.seq").alias("seq_out"), F.col("first.tx_id").alias("tx_id_out"),
+                       "timestamp", "amount")).alias("f"),
+        F.max(F.struct("seq_in", F.col("last.seq").alias("seq_out"), F.col("last.tx_id").alias("tx_id_out"),
+                       "timestamp", "amount")).alias("l"),
     )
 
 
 def _withdrawal_id_picks(step1: DataFrame, by: Sequence[str], side: str, agg) -> DataFrame:
     """Step 2 of a pass: per withdrawal id keep the first (or last) surviving candidate."""
     kept = step1.select(*by, "tx_id_in", f"{side}.*").groupBy(*by, "tx_id_out").agg(
-        agg(F.struct("seq_in", "seq_out", "tx_id_in")).alias("k"))
-    return kept.select(*by, "k.seq_in", "k.seq_out", "k.tx_id_in", "tx_id_out")
+        agg(F.struct("seq_in", "seq_out", "tx_id_in", "timestamp", "amount")).alias("k"))
+    return kept.select(*by, "k.seq_in", "k.seq_out", "k.tx_id_in", "tx_id_out", "k.timestamp", "k.amount")
 
 
 def first_pass(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Pass 1 of the two-pass rule: columns ``by``, seq_in, seq_out, tx_id_in, tx_id_out."""
     step1 = _deposit_id_picks(deposit_choices(ledger, by), by)
-    return _withdrawal_id_picks(step1, by, "f", F.min)
+    return _withdrawal_id_picks(step1, by, "f", F.min).drop("timestamp", "amount")
 
 
 def last_pass(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Pass 2 of the two-pass rule, over all candidates: same columns as ``first_pass``."""
     step1 = _deposit_id_picks(deposit_choices(ledger, by), by)
-    return _withdrawal_id_picks(step1, by, "l", F.max)
+    return _withdrawal_id_picks(step1, by, "l", F.max).drop("timestamp", "amount")
 
 
 def _without_ids_of(pairs: DataFrame, other: DataFrame, by: Sequence[str], column: str) -> DataFrame:
@@ -149,13 +151,14 @@ def _without_ids_of(pairs: DataFrame, other: DataFrame, by: Sequence[str], colum
 def two_pass_pairs(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The two-pass matcher with the pass that found each pair.
 
-    Columns: ``by``, tx_id_out, tx_id_in, match_pass (1 or 2), seq_in, seq_out.
+    Columns: ``by``, tx_id_out, tx_id_in, match_pass (1 or 2), seq_in, seq_out, and
+    the pair's group key (timestamp, amount).
     """
     step1 = _deposit_id_picks(deposit_choices(ledger, by), by)
     p1 = _withdrawal_id_picks(step1, by, "f", F.min)
     p2 = _withdrawal_id_picks(step1, by, "l", F.max)
     added = _without_ids_of(_without_ids_of(p2, p1, by, "tx_id_in"), p1, by, "tx_id_out")
-    cols = [*by, "tx_id_out", "tx_id_in", "match_pass", "seq_in", "seq_out"]
+    cols = [*by, "tx_id_out", "tx_id_in", "match_pass", "seq_in", "seq_out", "timestamp", "amount"]
     return (p1.withColumn("match_pass", F.lit(1)).select(*cols)
             .unionByName(added.withColumn("match_pass", F.lit(2)).select(*cols)))
 

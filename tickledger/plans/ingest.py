@@ -52,14 +52,16 @@ def top_listings(spark: SparkSession, data_dir: str, currency: str = "USD",
     return ingest.top_listings(_decoded(spark, data_dir), currency, start, limit)
 
 
-def run_ingest(responses: DataFrame, store_path: str, report_path: str, currency: str = "USD") -> dict[str, DataFrame]:
+def run_ingest(responses: DataFrame, store_path: str, report_path: str, currency: str = "USD",
+               run_tag: str = "batch") -> DataFrame:
     """Validate, normalize and append one batch of responses; write its rejections and load report.
 
-    The decoded listings are persisted so the body text is parsed once for all
+    The decoded responses are persisted so each body is parsed once for all
     outputs.  Observations go to the date-partitioned store with
     ``load_id = response_id/currency``; a load already stored is skipped, so a rerun
-    adds nothing.  Rejected responses, rejected listings and the load report are
-    appended under ``report_path``, keyed by response so reruns can be told apart.
+    or a replayed stream batch adds nothing.  Rejected responses, rejected listings
+    and the load report are written under ``report_path`` in a folder named by
+    ``run_tag``, replaced if the same run is written again.  Returns the rows added.
     """
     decoded = ingest.decode(responses).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -67,15 +69,14 @@ def run_ingest(responses: DataFrame, store_path: str, report_path: str, currency
         observations = ingest.normalize(judged, currency).withColumn(
             "load_id", F.concat_ws("/", F.col("response_id"), F.lit(currency)))
         added = price_store.append(observations, store_path)
-        stamp = F.current_timestamp().alias("recorded_at")
-        decoded.filter(F.col("reason").isNotNull()).select("response_id", "fetched_at", "reason", stamp) \
-            .write.mode("append").parquet(f"{report_path}/rejected_responses")
-        ingest.rejections(judged).select("*", stamp).write.mode("append").parquet(f"{report_path}/rejected_listings")
-        ingest.load_report(decoded, currency).select("*", stamp) \
-            .write.mode("append").parquet(f"{report_path}/load_report")
+        decoded.filter(F.col("reason").isNotNull()).select("response_id", "fetched_at", "reason") \
+            .write.mode("overwrite").parquet(f"{report_path}/rejected_responses/run={run_tag}")
+        ingest.rejections(judged).write.mode("overwrite").parquet(f"{report_path}/rejected_listings/run={run_tag}")
+        ingest.load_report(decoded, currency).write.mode("overwrite").parquet(
+            f"{report_path}/load_report/run={run_tag}")
     finally:
         decoded.unpersist()
-    return {"added": added}
+    return added
 
 
 def ingest_price_snapshots(spark: SparkSession, data_dir: str, currency: str = "USD") -> DataFrame:
