@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickledger import schemas
-from tickledger.operators import correlation, dimension
+from tickledger.operators import correlation, dimension, forecast
 from tickledger.operators import prices as P
 from tickledger.session import output_path, run_path
 from tickledger.sources import price_store, tables, versioned
@@ -419,3 +419,9 @@ SELECT x.id AS id_a, y.id AS id_b, count(*) AS n,
 FROM r x JOIN r y ON x.hour = y.hour AND x.id < y.id
 GROUP BY ALL HAVING count(*) >= 24
 """
+
+
+def price_direction_forecast(spark: SparkSession, data_dir: str, currency: str = "USD") -> DataFrame:
+    """Per asset, the learned probability that its USD price rises over the next hour,
+    with the model's accuracy on held-out later hours."""
+    return forecast.forecast_next_hour(_history(spark, data_dir), currency)
