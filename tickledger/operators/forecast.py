@@ -77,25 +77,34 @@ def forecast_next_hour(prices: DataFrame, currency: str = "USD", train_fraction:
     """
     feats = hourly_features(prices, currency).cache()
     labelled = feats.filter(F.col("label").isNotNull())
-    cutoff = labelled.select(F.unix_micros("hour").cast("double").alias("t")).approxQuantile("t", [train_fraction], 0.001)
-    if not cutoff:
-        raise ValueError("no labelled hours to learn from")
-    split = F.unix_micros("hour") < F.lit(cutoff[0])
-    train, test = labelled.filter(split), labelled.filter(~split)
-    model = _pipeline().fit(train)
-    scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(scored) if test.limit(1).count() else None
-    acc_row = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc"),
-                         F.count(F.lit(1)).alias("rows")).first()
-    final = _pipeline().fit(labelled)
     latest = feats.withColumn("_last", F.max("hour").over(Window.partitionBy("id"))) \
         .filter(F.col("hour") == F.col("_last")).drop("_last")
+    classes = labelled.select("label").distinct().count()
+    if classes < 2:
+        # nothing to learn from: every asset gets the observed rise rate (null without labels)
+        rate = labelled.agg(F.avg("label")).first()[0]
+        result = latest.select("id", F.col("hour").alias("as_of"), F.lit(rate).cast("double").alias("p_up"),
+                               F.lit(rate is not None and rate > 0.5).alias("predicted_up"),
+                               F.lit(None).cast("double").alias("holdout_accuracy"),
+                               F.lit(None).cast("double").alias("holdout_auc"),
+                               F.lit(0).cast("bigint").alias("holdout_rows"))
+        return result
+    cutoff = labelled.select(F.unix_micros("hour").cast("double").alias("t")).approxQuantile(
+        "t", [train_fraction], 0.001)[0]
+    split = F.unix_micros("hour") < F.lit(cutoff)
+    train, test = labelled.filter(split), labelled.filter(~split)
+    acc, auc, rows = None, None, 0
+    if train.select("label").distinct().count() == 2 and test.limit(1).count():
+        scored = _pipeline().fit(train).transform(test)
+        auc = BinaryClassificationEvaluator(labelCol="label").evaluate(scored)
+        stats = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc"),
+                           F.count(F.lit(1)).alias("rows")).first()
+        acc, rows = stats["acc"], stats["rows"]
+    final = _pipeline().fit(labelled)
     out = final.transform(latest)
-    result = out.select(
+    return out.select(
         "id", F.col("hour").alias("as_of"), vector_to_array("probability")[1].alias("p_up"),
         (F.col("prediction") == 1.0).alias("predicted_up"),
-        F.lit(acc_row["acc"]).cast("double").alias("holdout_accuracy"),
+        F.lit(acc).cast("double").alias("holdout_accuracy"),
         F.lit(auc).cast("double").alias("holdout_auc"),
-        F.lit(acc_row["rows"]).cast("bigint").alias("holdout_rows"))
-    feats.unpersist()
-    return result
+        F.lit(rows).cast("bigint").alias("holdout_rows"))
