@@ -1,94 +1,77 @@
 """Ledger validation as rows arrive: quarantine malformed or repeated rows, pass the rest on.
 
 The per-row checks (null id, direction, time, amount) need no memory.  The
-repeat checks need, per (case, tx_id), the contents already delivered; that is
-kept in Structured Streaming state with ``applyInPandasWithState``, one small
-state entry per transaction id.  Rows of a micro-batch are judged in seq order,
-so earlier rows of the same batch count as earlier deliveries.
-
-Each micro-batch is written to its own folder (replaced on replay), so a
-restart from the checkpoint neither loses nor duplicates rows.
+repeat checks need, per (case, tx_id), the rows delivered before.  A native
+streaming aggregation keyed by (case, tx_id) keeps those rows in the state
+store (a row without an id is a key of its own); in update mode each
+micro-batch emits the full delivery list of only the ids it touched.  Those
+lists are judged with the batch rules and the rows above the last seq already
+written are kept, since rows arrive in seq order.
+
+Each micro-batch writes its rows and its highest seq to folders named by the
+batch id, replaced on replay, so a restart from the checkpoint neither loses
+nor duplicates rows.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import StorageLevel, cloudpickle
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.utils import AnalysisException
 
 from tickledger import schemas
-from tickledger.operators.ledger import quarantine_reason
+from tickledger.operators.ledger import judge_rows
 from tickledger.streaming.sources import landed_stream, trigger_options
 
-# Ship this module's code with its pandas functions, so executors need no install of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_SEP = "\u001f"
-_JUDGED = ("seq bigint, case_id bigint, tx_id string, wallet_id string, timestamp string, "
-           "direction string, amount double, reason string")
-_STATE = "contents string"
-
-
-def _content_key(row) -> str:
-    amount = row.amount
-    if amount is not None and amount == 0:
-        amount = 0.0
-    return repr((row.wallet_id, row.timestamp, row.direction, amount))
-
-
-def _judge_deliveries(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Judge one tx_id's new rows in seq order against the contents delivered before."""
-    seen = set(state.get[0].split(_SEP)) if state.exists else set()
-    any_before = state.exists
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    reasons = []
-    for row in rows.itertuples(index=False):
-        content = _content_key(row)
-        reason = row.pre_reason
-        if reason is None or (isinstance(reason, float) and pd.isna(reason)):
-            reason = "repeated_row" if content in seen else ("conflicting_tx_id" if any_before else None)
-        reasons.append(reason)
-        seen.add(content)
-        any_before = True
-    state.update((_SEP.join(sorted(seen)),))
-    out = rows.drop(columns=["pre_reason"]).assign(reason=pd.Series(reasons, dtype=object))
-    yield out
-
-
-def judged_stream(ledger_rows: DataFrame) -> DataFrame:
-    """Every arriving ledger row with its quarantine reason (null = clean)."""
-    pre = quarantine_reason(F.lit(False), F.lit(False))
-    rows = ledger_rows.select(*schemas.WALLET_LEDGER.fieldNames(), pre.alias("pre_reason"))
-    no_id = rows.filter(F.col("tx_id").isNull()).select(
-        *schemas.WALLET_LEDGER.fieldNames(), F.col("pre_reason").alias("reason"))
-    with_id = rows.filter(F.col("tx_id").isNotNull()).groupBy("case_id", "tx_id").applyInPandasWithState(
-        _judge_deliveries, _JUDGED, _STATE, "append", GroupStateTimeout.NoTimeout)
-    return no_id.unionByName(with_id)
+_LEDGER = schemas.WALLET_LEDGER.fieldNames()
+
+
+def deliveries_by_id(rows: DataFrame) -> DataFrame:
+    """Streaming aggregation: per (case, tx_id) every row delivered so far."""
+    key = F.coalesce(F.col("tx_id"), F.concat(F.lit("\u0000"), F.col("seq").cast("string")))
+    return rows.groupBy("case_id", key.alias("_key")).agg(
+        F.collect_list(F.struct(*[c for c in _LEDGER if c != "case_id"])).alias("rows"))
+
+
+def _written_up_to(spark: SparkSession, out_path: str, batch_id: int) -> int | None:
+    try:
+        progress = spark.read.parquet(f"{out_path}/progress").filter(F.col("batch_id") < batch_id)
+        return progress.agg(F.max("max_seq")).first()[0]
+    except AnalysisException:
+        return None
+
+
+def judge_batch(touched: DataFrame, batch_id: int, out_path: str) -> None:
+    """Judge the delivery lists of the ids a micro-batch touched and write its new rows."""
+    spark = touched.sparkSession
+    done = _written_up_to(spark, out_path, batch_id)
+    rows = touched.select("case_id", F.explode("rows").alias("r")).select("case_id", "r.*").select(*_LEDGER)
+    judged = judge_rows(rows)
+    if done is not None:
+        judged = judged.filter(F.col("seq") > done)
+    judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        folder = f"batch_id={batch_id:012d}"
+        judged.filter(F.col("reason").isNotNull()).select("seq", "case_id", "tx_id", "reason") \
+            .write.mode("overwrite").parquet(f"{out_path}/quarantine/{folder}")
+        judged.filter(F.col("reason").isNull()).drop("reason") \
+            .write.mode("overwrite").parquet(f"{out_path}/clean_ledger/{folder}")
+        top = judged.agg(F.max("seq")).first()[0]
+        top = done if top is None else (top if done is None else max(top, done))
+        spark.createDataFrame([(top,)], "max_seq bigint").write.mode("overwrite") \
+            .parquet(f"{out_path}/progress/{folder}")
+    finally:
+        judged.unpersist()
 
 
 def start_quarantine(spark: SparkSession, landing_path: str, out_path: str, checkpoint_path: str,
                      trigger_seconds: int | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream; quarantined rows go to ``out_path/quarantine``, clean rows to ``out_path/clean_ledger``."""
     rows = landed_stream(spark, landing_path, schemas.WALLET_LEDGER, max_files_per_trigger)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            folder = f"batch_id={batch_id:012d}"
-            batch.filter(F.col("reason").isNotNull()).select("seq", "case_id", "tx_id", "reason") \
-                .write.mode("overwrite").parquet(f"{out_path}/quarantine/{folder}")
-            batch.filter(F.col("reason").isNull()).drop("reason") \
-                .write.mode("overwrite").parquet(f"{out_path}/clean_ledger/{folder}")
-        finally:
-            batch.unpersist()
-
-    return (judged_stream(rows).writeStream.foreachBatch(each_batch)
+    return (deliveries_by_id(rows).writeStream.outputMode("update")
+            .foreachBatch(lambda batch, batch_id: judge_batch(batch, batch_id, out_path))
             .option("checkpointLocation", checkpoint_path)
             .trigger(**trigger_options(trigger_seconds))
             .start())
@@ -99,4 +82,4 @@ def read_quarantine(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def read_clean_ledger(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(f"{out_path}/clean_ledger").select(*schemas.WALLET_LEDGER.fieldNames())
+    return spark.read.parquet(f"{out_path}/clean_ledger").select(*_LEDGER)
