@@ -3,7 +3,7 @@
 All-pairs correlation needs, for every pair of assets, sums over the hours both
 have a return: n, sum x, sum y, sum x^2, sum y^2 and sum xy.  Joining every
 asset to every other asset per hour would emit N^2 rows per hour.  Instead assets
-are cut into blocks of ``block`` consecutive ids; each (hour, block) becomes one
+are numbered densely and cut into blocks of ``block``; each (hour, block) becomes one
 row holding that block's returns, blocks are joined pairwise per hour, and each
 (block pair, month) is reduced with six small matrix products in numpy
 (masked Gram matrices).  The partial sums of each month are added up by an
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickledger.operators import prices as P
+from tickledger.operators.ordering import global_row_number
 
 # Ship this module's code with its pandas functions, so executors need no install of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -71,10 +72,13 @@ def hourly_return_correlation(prices: DataFrame, currency: str = "USD", min_hour
                               block: int = 128) -> DataFrame:
     """Pearson correlation of hourly log returns for every pair id_a < id_b with at least
     ``min_hours`` common hours; null when either side is constant over those hours."""
-    r = hourly_log_returns(prices, currency).select(
-        "id", "hour", "r",
-        F.floor(F.col("id") / block).cast("bigint").alias("blk"),
-        F.pmod(F.col("id"), F.lit(block)).cast("int").alias("slot"))
+    returns = hourly_log_returns(prices, currency)
+    # number the assets densely (in id order) so blocks are full whatever the id range
+    dense = global_row_number(returns.select("id").distinct(), [F.col("id")], "rank") \
+        .select("id", (F.col("rank") - 1).alias("pos"))
+    r = returns.join(F.broadcast(dense), "id").select(
+        "hour", "r", F.floor(F.col("pos") / block).cast("bigint").alias("blk"),
+        F.pmod(F.col("pos"), F.lit(block)).cast("int").alias("slot"))
     per_block = r.groupBy("hour", "blk").agg(F.collect_list(F.struct("slot", "r")).alias("v")) \
         .select("hour", "blk", F.col("v.slot").alias("slots"), F.col("v.r").alias("rs"))
     a = per_block.select("hour", F.col("blk").alias("block_a"), F.col("slots").alias("slots_a"),
@@ -84,7 +88,11 @@ def hourly_return_correlation(prices: DataFrame, currency: str = "USD", min_hour
     pairs = a.join(b, on="hour").filter(F.col("block_a") <= F.col("block_b")) \
         .withColumn("month", F.date_trunc("month", "hour"))
     partial = pairs.groupBy("block_a", "block_b", "month").applyInPandas(_block_sums(block), _PARTIAL_SCHEMA)
-    totals = partial.groupBy("id_a", "id_b").agg(*[F.sum(s).alias(s) for s in _SUMS])
+    ids_a = dense.select(F.col("pos").alias("id_a"), F.col("id").alias("asset_a"))
+    ids_b = dense.select(F.col("pos").alias("id_b"), F.col("id").alias("asset_b"))
+    totals = (partial.groupBy("id_a", "id_b").agg(*[F.sum(s).alias(s) for s in _SUMS])
+              .join(F.broadcast(ids_a), "id_a").join(F.broadcast(ids_b), "id_b")
+              .drop("id_a", "id_b").withColumnRenamed("asset_a", "id_a").withColumnRenamed("asset_b", "id_b"))
     n = F.col("n")
     var_a = n * F.col("sxx") - F.col("sx") * F.col("sx")
     var_b = n * F.col("syy") - F.col("sy") * F.col("sy")

@@ -68,6 +68,7 @@ def reachable(edges: DataFrame, source: str, max_hops: int = 3) -> DataFrame:
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
+    edges = edges.checkpoint(eager=True)
     frontier = spark.createDataFrame([(source,)], "wallet_id string")
     seen = frontier.withColumn("hops", F.lit(0))
     for hop in range(1, max_hops + 1):
