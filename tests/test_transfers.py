@@ -167,3 +167,14 @@ def test_first_occurrence_leaves_no_matchable_pair(spark, sf001):
     left = ins.join(outs, ["case_id", "timestamp", "amount"]).filter(
         F.col("i.wallet_id").isNull() | F.col("o.wallet_id").isNull() | (F.col("i.wallet_id") != F.col("o.wallet_id")))
     assert left.count() == 0
+
+
+def test_first_occurrence_does_not_depend_on_batch_size(spark, odd):
+    base = tables.wallet_ledger(spark, odd)
+    usual = all_rows(matching.first_occurrence(base))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        small = all_rows(matching.first_occurrence(base))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert small == usual

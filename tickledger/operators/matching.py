@@ -81,40 +81,47 @@ def _greedy_pairs(seq_sorted: pd.DataFrame) -> tuple[list, list]:
 _GROUP = ["case_id", "timestamp", "amount"]
 
 
-def _pairs_of_groups(rows: pd.DataFrame) -> pd.DataFrame:
-    """First-occurrence pairs of every complete group in ``rows`` (sorted by group, then seq)."""
-    cases, outs, ins = [], [], []
-    for (case_id, _, _), group in rows.groupby(_GROUP, sort=False, dropna=False):
-        o, i = _greedy_pairs(group)
-        cases += [case_id] * len(o)
-        outs += o
-        ins += i
-    return pd.DataFrame({"case_id": pd.Series(cases, dtype="int64"),
-                         "tx_id_out": pd.Series(outs, dtype=object),
-                         "tx_id_in": pd.Series(ins, dtype=object)})
-
-
 def _first_occurrence_partition(batches):
     """Run the greedy rule over a partition sorted by (group, seq), batch by batch.
 
-    The last group of a batch may continue in the next batch, so it is held back
-    and prepended to the next one; memory stays bounded by the largest group.
+    A group may continue into the next Arrow batch, so the pieces of the open
+    group are kept until a new group starts and then joined once; a partition
+    never holds more than its largest group plus one batch.
     """
-    carry = None
+    cases, outs, ins = [], [], []
+    pending, pending_key = [], None
+
+    def finish(pieces):
+        group = pieces[0] if len(pieces) == 1 else pd.concat(pieces, ignore_index=True)
+        o, i = _greedy_pairs(group)
+        cases.extend([int(group["case_id"].iat[0])] * len(o))
+        outs.extend(o)
+        ins.extend(i)
+
+    def flush():
+        frame = pd.DataFrame({"case_id": pd.Series(cases, dtype="int64"),
+                              "tx_id_out": pd.Series(outs, dtype=object),
+                              "tx_id_in": pd.Series(ins, dtype=object)})
+        cases.clear(), outs.clear(), ins.clear()
+        return frame
+
     for batch in batches:
-        if carry is not None:
-            batch = pd.concat([carry, batch], ignore_index=True)
         if batch.empty:
             continue
-        last = batch.iloc[-1]
-        tail = ((batch["case_id"] == last["case_id"]) & (batch["timestamp"] == last["timestamp"])
-                & (batch["amount"] == last["amount"])).to_numpy()
-        carry = batch[tail]
-        done = batch[~tail]
-        if not done.empty:
-            yield _pairs_of_groups(done)
-    if carry is not None and not carry.empty:
-        yield _pairs_of_groups(carry)
+        keys = list(zip(batch["case_id"].tolist(), batch["timestamp"].tolist(), batch["amount"].tolist()))
+        starts = [0] + [i for i in range(1, len(keys)) if keys[i] != keys[i - 1]]
+        for begin, stop in zip(starts, starts[1:] + [len(keys)]):
+            if pending and keys[begin] != pending_key:
+                finish(pending)
+                pending = []
+            pending.append(batch.iloc[begin:stop])
+            pending_key = keys[begin]
+        if cases:
+            yield flush()
+    if pending:
+        finish(pending)
+    if cases:
+        yield flush()
 
 
 FIRST_OCCURRENCE_SCHEMA = T.StructType([
