@@ -27,6 +27,7 @@ CASES = [
     (ledger.wallet_net_flow, ledger.WALLET_NET_FLOW_SQL),
     (ledger.transfer_match_rate_daily, ledger.TRANSFER_MATCH_RATE_DAILY_SQL),
     (ledger.transfer_value_usd, ledger.TRANSFER_VALUE_USD_SQL),
+    (ledger.wallet_usd_flow_daily, ledger.WALLET_USD_FLOW_DAILY_SQL),
     (ledger.wallet_reachability, ledger.WALLET_REACHABILITY_SQL),
     (ledger.upload_validation_report, ledger.UPLOAD_VALIDATION_REPORT_SQL),
     (ledger.unnest_ledger_uploads, ledger.UNNEST_LEDGER_UPLOADS_SQL),

@@ -165,7 +165,8 @@ def match_rate_daily(ledger: DataFrame, pairs: DataFrame) -> DataFrame:
     return agg.withColumn("match_rate", rate)
 
 
-def value_in_usd(sides: DataFrame, prices: DataFrame, asset_id: Column | int) -> DataFrame:
+def value_in_usd(sides: DataFrame, prices: DataFrame, asset_id: Column | int,
+                 extra: Sequence[str] = ()) -> DataFrame:
     """Each pair's withdrawal amount valued at the asset's latest USD price at or before the
     transfer time (an as-of lookup).
 
@@ -182,7 +183,7 @@ def value_in_usd(sides: DataFrame, prices: DataFrame, asset_id: Column | int) ->
         F.to_date("timestamp").alias("q_day"), F.col("timestamp").alias("q_time"), "last_updated",
         F.col("price").alias("q_price"))
     order = F.struct("q_time", "last_updated", "q_price")
-    keys = ["case_id", "tx_id_out", "tx_id_in", "amount"]
+    keys = ["case_id", "tx_id_out", "tx_id_in", "amount", *extra]
     t = sides.select(*keys, ledger_time(F.col("timestamp")).alias("t_time"))
     t = t.withColumn("day", F.to_date("t_time"))
     same_day = t.join(quotes, (F.col("day") == F.col("q_day")) & (F.col("q_time") <= F.col("t_time")), "left")
@@ -196,4 +197,26 @@ def value_in_usd(sides: DataFrame, prices: DataFrame, asset_id: Column | int) ->
     priced = same_day.join(carried, on="day", how="left")
     price = F.coalesce(F.col("same_day_price"), F.col("carried_close"))
     return priced.select("case_id", "tx_id_out", "tx_id_in", "amount", price.alias("price_usd"),
-                         (F.col("amount") * price).alias("value_usd"))
+                         (F.col("amount") * price).alias("value_usd"), *extra)
+
+
+def wallet_usd_flow_daily(valued: DataFrame) -> DataFrame:
+    """Per (wallet, day of the transfer): transfers and USD value sent and received.
+
+    ``valued`` holds valued pairs with wallet_out, wallet_in and the withdrawal's
+    time text.  Each pair counts once for its sender and once for its receiver;
+    pairs without a price add to the counts but not to the values.
+    """
+    day = ledger_day(F.col("timestamp")).alias("day")
+    sent = valued.select(F.col("wallet_out").alias("wallet_id"), day, F.lit(1).alias("n_out"),
+                         F.lit(0).alias("n_in"), F.col("value_usd").alias("usd_out"),
+                         F.lit(None).cast("double").alias("usd_in"))
+    got = valued.select(F.col("wallet_in").alias("wallet_id"), day, F.lit(0).alias("n_out"),
+                        F.lit(1).alias("n_in"), F.lit(None).cast("double").alias("usd_out"),
+                        F.col("value_usd").alias("usd_in"))
+    zero = F.lit(0.0)
+    return sent.unionByName(got).groupBy("wallet_id", "day").agg(
+        F.sum("n_out").cast("bigint").alias("transfers_out"),
+        F.sum("n_in").cast("bigint").alias("transfers_in"),
+        F.coalesce(F.sum("usd_out"), zero).alias("usd_out"),
+        F.coalesce(F.sum("usd_in"), zero).alias("usd_in"))

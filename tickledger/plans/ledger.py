@@ -83,6 +83,21 @@ def transfer_value_usd(spark: SparkSession, data_dir: str, asset_id: int | None
     return L.value_in_usd(_sides(ledger), history, asset)
 
 
+def wallet_usd_flow_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per wallet and day: detected transfers sent and received and their USD value.
+
+    Values use the same as-of price as ``transfer_value_usd`` (the smallest asset
+    id of the price history is the ledger's asset).
+    """
+    ledger = _ledger(spark, data_dir)
+    history = tables.price_history(spark, data_dir)
+    smallest = history.agg(F.min("metadata.id").alias("_asset"))
+    history = history.join(F.broadcast(smallest), F.col("metadata.id") == F.col("_asset"), "left_semi")
+    valued = L.value_in_usd(_sides(ledger), history, F.col("metadata.id"),
+                            extra=["wallet_out", "wallet_in", "timestamp"])
+    return L.wallet_usd_flow_daily(valued)
+
+
 def approx_heavy_wallets(spark: SparkSession, data_dir: str, k: int = 100, support: float = 0.001) -> DataFrame:
     """The busiest wallets by row count, found without counting every wallet.
 
@@ -261,7 +276,7 @@ SELECT strptime(left(timestamp, 10), '%Y-%m-%d')::DATE AS day,
 FROM c GROUP BY 1
 """)
 
-TRANSFER_VALUE_USD_SQL = _with_pairs(""",
+_VALUED_PAIRS_SQL = """,
 q AS (
   SELECT timestamp::TIMESTAMP AS q_time, last_updated, price FROM price_history
   WHERE metadata.id = (SELECT min(metadata.id) FROM price_history) AND metadata.currency = 'USD' AND price IS NOT NULL
@@ -269,12 +284,16 @@ q AS (
 t AS (
   SELECT *, coalesce(try_strptime(timestamp, '%Y-%m-%d %H:%M:%S UTC'), try_strptime(timestamp, '%Y-%m-%dT%H:%M:%SZ')) AS t_time
   FROM sides
-)
-SELECT case_id, tx_id_out, tx_id_in, amount, price_usd, amount * price_usd AS value_usd FROM (
-  SELECT case_id, tx_id_out, tx_id_in, amount,
-    (SELECT price FROM q WHERE q.q_time <= t.t_time
-     ORDER BY q_time DESC, last_updated DESC NULLS LAST, price DESC LIMIT 1) AS price_usd
-  FROM t)
+),
+priced AS (
+  SELECT *, (SELECT price FROM q WHERE q.q_time <= t.t_time
+             ORDER BY q_time DESC, last_updated DESC NULLS LAST, price DESC LIMIT 1) AS price_usd
+  FROM t
+),
+valued AS (SELECT *, amount * price_usd AS value_usd FROM priced)"""
+
+TRANSFER_VALUE_USD_SQL = _with_pairs(_VALUED_PAIRS_SQL + """
+SELECT case_id, tx_id_out, tx_id_in, amount, price_usd, value_usd FROM valued
 """)
 
 WALLET_REACHABILITY_SQL = _with_pairs(""",
@@ -341,3 +360,16 @@ SELECT upload_id, case_no::BIGINT AS case_no, seq, ok,
     WHEN json_type(t, '$[4]') = 'VARCHAR' THEN TRY_CAST(t ->> '$[4]' AS DOUBLE) END END AS amount
 FROM typed
 """
+
+WALLET_USD_FLOW_DAILY_SQL = _with_pairs(_VALUED_PAIRS_SQL + """,
+f AS (
+  SELECT wallet_out AS wallet_id, timestamp, 1 AS n_out, 0 AS n_in, value_usd AS usd_out, NULL::DOUBLE AS usd_in
+  FROM valued
+  UNION ALL
+  SELECT wallet_in, timestamp, 0, 1, NULL::DOUBLE, value_usd FROM valued
+)
+SELECT wallet_id, try_strptime(left(timestamp, 10), '%Y-%m-%d')::DATE AS day,
+  sum(n_out)::BIGINT AS transfers_out, sum(n_in)::BIGINT AS transfers_in,
+  coalesce(sum(usd_out), 0) AS usd_out, coalesce(sum(usd_in), 0) AS usd_in
+FROM f GROUP BY ALL
+""")
