@@ -178,3 +178,34 @@ def test_first_occurrence_does_not_depend_on_batch_size(spark, odd):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert small == usual
+
+
+def _payout_ledger(spark, stride):
+    """One exchange wallet paying 30 equal amounts in one second, interleaved with deposits
+    to distinct (and some null) wallets, plus a small group where a wallet is on both sides.
+    ``stride`` spaces the seq values, so a large one spreads the group over many seq buckets."""
+    rows, seq = [], 0
+    for k in range(30):
+        seq += stride
+        rows.append((seq, 1, f"o{k}", "X", T1, "out", A1))
+        if k % 3 != 2:
+            seq += stride
+            rows.append((seq, 1, f"i{k}", None if k % 7 == 0 else f"W{k}", T1, "in", A1))
+    for k, (tx, wallet, direction) in enumerate([("o90", "A", "out"), ("o91", "B", "out"),
+                                                  ("i90", "A", "in"), ("i91", "C", "in")]):
+        rows.append((seq + stride * (k + 1), 1, tx, wallet, T2, direction, A2))
+    return spark.createDataFrame(rows, schemas.WALLET_LEDGER)
+
+
+@pytest.mark.parametrize("stride", [1, 40_000])
+def test_first_occurrence_rank_path_equals_walk(spark, stride):
+    base = _payout_ledger(spark, stride)
+    walked = all_rows(matching.first_occurrence(base, zip_above=10**9))
+    assert all_rows(matching.first_occurrence(base, zip_above=5)) == walked
+    assert ("o0", "i0") in {(r[1], r[2]) for r in walked} and len(walked) == 20 + 2
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_first_occurrence_rank_path_on_stored_ledgers(spark, data_root, folder):
+    base = tables.wallet_ledger(spark, str(data_root / folder))
+    assert all_rows(matching.first_occurrence(base, zip_above=0)) == all_rows(matching.first_occurrence(base))

@@ -131,23 +131,62 @@ FIRST_OCCURRENCE_SCHEMA = T.StructType([
 ])
 
 
-def first_occurrence(ledger: DataFrame) -> DataFrame:
+_SEQ_BUCKET_BITS = 16
+
+
+def _zip_by_rank(rows: DataFrame) -> DataFrame:
+    """Pair the k-th deposit with the k-th withdrawal (by seq) of each group.
+
+    A row's rank in its (group, direction) is the number of rows in earlier seq
+    buckets of 2^16 consecutive seq values plus its place inside its own bucket.
+    Since seq is unique, a bucket holds at most 65,536 rows, and the running
+    count over buckets sees one row per non-empty bucket, so a group larger than
+    any task is still split across tasks.  The two sides then meet in an
+    equi-join on (group, rank).
+    """
+    keys = [*_GROUP, "direction"]
+    bucketed = rows.select(*keys, "seq", "tx_id", F.shiftright("seq", _SEQ_BUCKET_BITS).alias("_bucket"))
+    counts = bucketed.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy(*keys, "_bucket").orderBy("seq", "tx_id")
+    ranked = (bucketed.withColumn("_local", F.row_number().over(inside) - 1)
+              .join(offsets, on=[*keys, "_bucket"])
+              .select(*keys, "tx_id", (F.col("_offset") + F.col("_local")).alias("_rank")))
+    ins = ranked.filter(F.col("direction") == DEPOSIT).select(*_GROUP, "_rank", F.col("tx_id").alias("tx_id_in"))
+    outs = ranked.filter(F.col("direction") == WITHDRAWAL).select(*_GROUP, "_rank", F.col("tx_id").alias("tx_id_out"))
+    return ins.join(outs, on=[*_GROUP, "_rank"]).select("case_id", "tx_id_out", "tx_id_in")
+
+
+def first_occurrence(ledger: DataFrame, zip_above: int = 10_000) -> DataFrame:
     """Pairs of the first-occurrence rule per ``case_id``: case_id, tx_id_out, tx_id_in.
 
-    The rule is sequential inside a (case, time, amount) group.  Rows of groups
-    with both sides are hash-partitioned by group and sorted by (group, seq); one
-    Arrow-batched pandas function per partition then walks the groups in order, so
-    Python sees only seq, id, wallet and direction and never a whole partition at once.
+    The rule is sequential inside a (case, time, amount) group, with one exception:
+    when no wallet of the group has both a deposit and a withdrawal, no deposit
+    ever skips a withdrawal, so the k-th deposit takes the k-th withdrawal.  Groups
+    of more than ``zip_above`` rows with that property, such as one exchange wallet
+    paying out thousands of equal amounts in one second, are paired by rank in
+    parallel.  The other groups with both sides are hash-partitioned by group and
+    sorted by (group, seq, tx_id); one Arrow-batched pandas function per partition then
+    walks the groups in order, so Python sees only seq, id, wallet and direction
+    and never a whole partition at once.
     """
     rows = matchable_unique_rows(ledger)
-    sides = rows.groupBy(*_GROUP).agg(
+    per_wallet = rows.groupBy(*_GROUP, "wallet_id").agg(
         F.count_if(F.col("direction") == DEPOSIT).alias("n_in"),
         F.count_if(F.col("direction") == WITHDRAWAL).alias("n_out"))
-    both = sides.filter((F.col("n_in") > 0) & (F.col("n_out") > 0)).select(*_GROUP)
-    work = (rows.join(both, on=_GROUP, how="left_semi")
+    both_sides = F.col("wallet_id").isNotNull() & (F.col("n_in") > 0) & (F.col("n_out") > 0)
+    sides = per_wallet.groupBy(*_GROUP).agg(
+        F.sum("n_in").alias("n_in"), F.sum("n_out").alias("n_out"),
+        F.bool_or(both_sides).alias("conflict"))
+    sides = sides.filter((F.col("n_in") > 0) & (F.col("n_out") > 0))
+    by_rank = (F.col("n_in") + F.col("n_out") > zip_above) & ~F.col("conflict")
+    zipped = _zip_by_rank(rows.join(sides.filter(by_rank).select(*_GROUP), on=_GROUP, how="left_semi"))
+    work = (rows.join(sides.filter(~by_rank).select(*_GROUP), on=_GROUP, how="left_semi")
             .select(*_GROUP, "seq", "tx_id", "wallet_id", "direction")
-            .repartition(*_GROUP).sortWithinPartitions(*_GROUP, "seq"))
-    return work.mapInPandas(_first_occurrence_partition, FIRST_OCCURRENCE_SCHEMA)
+            .repartition(*_GROUP).sortWithinPartitions(*_GROUP, "seq", "tx_id"))
+    walked = work.mapInPandas(_first_occurrence_partition, FIRST_OCCURRENCE_SCHEMA)
+    return walked.unionByName(zipped)
 
 
 def group_capacity(ledger: DataFrame) -> DataFrame:
