@@ -209,3 +209,39 @@ def test_first_occurrence_rank_path_equals_walk(spark, stride):
 def test_first_occurrence_rank_path_on_stored_ledgers(spark, data_root, folder):
     base = tables.wallet_ledger(spark, str(data_root / folder))
     assert all_rows(matching.first_occurrence(base, zip_above=0)) == all_rows(matching.first_occurrence(base))
+
+
+def _first_occurrence_by_scan(path):
+    """The first-occurrence rule read literally: each deposit in seq order scans the
+    withdrawals of its ledger in seq order and takes the first unused one with the same
+    time text and amount and a different wallet (a null wallet differs from all)."""
+    import math
+
+    import pandas as pd
+
+    rows = pd.read_parquet(path).sort_values("seq")
+    rows = rows[rows["tx_id"].notna()].drop_duplicates(["case_id", "tx_id"], keep="first")
+    ok = (rows["direction"].isin(["in", "out"]) & rows["timestamp"].notna() & rows["amount"].notna()
+          & ~rows["amount"].map(lambda a: isinstance(a, float) and math.isnan(a)))
+    rows = rows[ok]
+    outs = {}
+    for r in rows[rows["direction"] == "out"].itertuples():
+        outs.setdefault((r.case_id, r.timestamp, r.amount), []).append(r)
+    used, found = set(), []
+    for d in rows[rows["direction"] == "in"].itertuples():
+        for w in outs.get((d.case_id, d.timestamp, d.amount), []):
+            differ = d.wallet_id is None or w.wallet_id is None or d.wallet_id != w.wallet_id
+            if (w.case_id, w.tx_id) not in used and differ:
+                used.add((w.case_id, w.tx_id))
+                found.append((d.case_id, w.tx_id, d.tx_id))
+                break
+    return sorted(found)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("zip_above", [0, 10_000])
+def test_first_occurrence_equals_literal_scan(spark, data_root, folder, zip_above):
+    path = str(data_root / folder / "wallet_ledger.parquet")
+    found = matching.first_occurrence(tables.wallet_ledger(spark, str(data_root / folder)), zip_above=zip_above)
+    assert sorted((r["case_id"], r["tx_id_out"], r["tx_id_in"]) for r in found.collect()) == \
+        _first_occurrence_by_scan(path)
