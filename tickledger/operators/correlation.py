@@ -76,7 +76,8 @@ def hourly_return_correlation(prices: DataFrame, currency: str = "USD", min_hour
     # number the assets densely (in id order) so blocks are full whatever the id range
     dense = global_row_number(returns.select("id").distinct(), [F.col("id")], "rank") \
         .select("id", (F.col("rank") - 1).alias("pos"))
-    r = returns.join(F.broadcast(dense), "id").select(
+    # one row per asset: joined plainly, so it is broadcast only when its measured size allows
+    r = returns.join(dense, "id").select(
         "hour", "r", F.floor(F.col("pos") / block).cast("bigint").alias("blk"),
         F.pmod(F.col("pos"), F.lit(block)).cast("int").alias("slot"))
     per_block = r.groupBy("hour", "blk").agg(F.collect_list(F.struct("slot", "r")).alias("v")) \
@@ -91,7 +92,7 @@ def hourly_return_correlation(prices: DataFrame, currency: str = "USD", min_hour
     ids_a = dense.select(F.col("pos").alias("id_a"), F.col("id").alias("asset_a"))
     ids_b = dense.select(F.col("pos").alias("id_b"), F.col("id").alias("asset_b"))
     totals = (partial.groupBy("id_a", "id_b").agg(*[F.sum(s).alias(s) for s in _SUMS])
-              .join(F.broadcast(ids_a), "id_a").join(F.broadcast(ids_b), "id_b")
+              .join(ids_a, "id_a").join(ids_b, "id_b")
               .drop("id_a", "id_b").withColumnRenamed("asset_a", "id_a").withColumnRenamed("asset_b", "id_b"))
     n = F.col("n")
     var_a = n * F.col("sxx") - F.col("sx") * F.col("sx")

@@ -134,25 +134,32 @@ FIRST_OCCURRENCE_SCHEMA = T.StructType([
 _SEQ_BUCKET_BITS = 16
 
 
-def _zip_by_rank(rows: DataFrame) -> DataFrame:
-    """Pair the k-th deposit with the k-th withdrawal (by seq) of each group.
-
-    A row's rank in its (group, direction) is the number of rows in earlier seq
-    buckets of 2^16 consecutive seq values plus its place inside its own bucket.
-    Since seq is unique, a bucket holds at most 65,536 rows, and the running
-    count over buckets sees one row per non-empty bucket, so a group larger than
-    any task is still split across tasks.  The two sides then meet in an
-    equi-join on (group, rank).
+def rank_by_seq(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: each row's 0-based place within ``keys`` in (seq, tx_id) order.
+
+    The place is the number of rows in earlier seq buckets of 2^16 consecutive seq
+    values plus the row's place inside its own bucket.  Since seq is unique, a
+    bucket holds at most 65,536 rows, and the running count over buckets sees one
+    row per non-empty bucket, so a key larger than any task is still split
+    across tasks instead of being sorted by one.
     """
-    keys = [*_GROUP, "direction"]
-    bucketed = rows.select(*keys, "seq", "tx_id", F.shiftright("seq", _SEQ_BUCKET_BITS).alias("_bucket"))
-    counts = bucketed.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    inside = Window.partitionBy(*keys, "_bucket").orderBy("seq", "tx_id")
+    local = (df.withColumn("_bucket", F.shiftright("seq", _SEQ_BUCKET_BITS))
+             .withColumn("_local", F.row_number().over(inside) - 1))
+    # counted on the window's partitioning, so neither the count nor the join below moves the rows again
+    counts = local.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy(*keys, "_bucket").orderBy("seq", "tx_id")
-    ranked = (bucketed.withColumn("_local", F.row_number().over(inside) - 1)
-              .join(offsets, on=[*keys, "_bucket"])
-              .select(*keys, "tx_id", (F.col("_offset") + F.col("_local")).alias("_rank")))
+    return (local.join(offsets, on=[*keys, "_bucket"])
+            .withColumn(name, F.col("_offset") + F.col("_local"))
+            .drop("_bucket", "_offset", "_local"))
+
+
+def _zip_by_rank(rows: DataFrame) -> DataFrame:
+    """Pair the k-th deposit with the k-th withdrawal (by seq) of each group,
+    meeting the two sides in an equi-join on (group, rank)."""
+    keys = [*_GROUP, "direction"]
+    ranked = rank_by_seq(rows.select(*keys, "seq", "tx_id"), keys, "_rank")
     ins = ranked.filter(F.col("direction") == DEPOSIT).select(*_GROUP, "_rank", F.col("tx_id").alias("tx_id_in"))
     outs = ranked.filter(F.col("direction") == WITHDRAWAL).select(*_GROUP, "_rank", F.col("tx_id").alias("tx_id_out"))
     return ins.join(outs, on=[*_GROUP, "_rank"]).select("case_id", "tx_id_out", "tx_id_in")
@@ -271,9 +278,8 @@ def maximum_matching(ledger: DataFrame) -> DataFrame:
     shift = per_wallet.groupBy(*keys).agg(F.max(F.col("q") + F.col("b") - F.col("p")).alias("t"))
     per_wallet = per_wallet.join(shift, on=keys)
     # number the rows inside each wallet and side, keep the chosen ones, place them
-    within = Window.partitionBy(*keys, "wkey", "direction").orderBy("seq")
-    placed = (rows.select(*keys, "wkey", "seq", "tx_id", "direction")
-              .withColumn("i", F.row_number().over(within) - 1)
+    placed = (rank_by_seq(rows.select(*keys, "wkey", "seq", "tx_id", "direction"),
+                          [*keys, "wkey", "direction"], "i")
               .join(per_wallet, on=[*keys, "wkey"]))
     deposits = placed.filter((F.col("direction") == DEPOSIT) & (F.col("i") < F.col("a"))).select(
         *keys, F.pmod(F.col("p") + F.col("i") + F.col("t"), F.col("k")).alias("slot"),
