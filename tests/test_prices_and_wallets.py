@@ -202,3 +202,24 @@ def test_upload_shapes_and_tuples(spark):
     assert rows[(0, 1, 0)] == (False, None, None, None, None)
     assert rows[(1, 0, 0)] == (True, "t9", None, "IN", None)
     assert len(rows) == 4
+
+
+def test_quarantine_matches_null_and_nan_content_as_equal(spark):
+    from tickledger.operators import ledger as L
+
+    t = "2020-01-01 15:30:20 UTC"
+    nan = float("nan")
+    rows = [
+        (1, 1, "a", None, t, "in", nan),     # first delivery of a: nan_amount
+        (2, 1, "a", None, t, "in", nan),     # the same nan row again: still nan_amount (earlier check)
+        (3, 1, "b", None, t, "in", 2.0),     # first of b, null wallet: clean
+        (4, 1, "b", None, t, "in", 2.0),     # same content with null wallet: repeated_row
+        (5, 1, "b", "w", t, "in", 2.0),      # same id, other content: conflicting_tx_id
+        (6, 2, "b", None, t, "in", 2.0),     # same id in another ledger: clean
+        (7, 1, None, "w", t, "in", 2.0),     # null id
+        (8, 1, None, "w", t, "in", 2.0),     # null id again: still null_tx_id
+    ]
+    df = spark.createDataFrame(rows, schemas.WALLET_LEDGER)
+    got = {r["seq"]: r["reason"] for r in L.judge_rows(df).collect()}
+    assert got == {1: "nan_amount", 2: "nan_amount", 3: None, 4: "repeated_row", 5: "conflicting_tx_id",
+                   6: None, 7: "null_tx_id", 8: "null_tx_id"}

@@ -5,8 +5,8 @@ repeat checks need, per (case, tx_id), the rows delivered before.  A native
 streaming aggregation keyed by (case, tx_id) keeps those rows in the state
 store (a row without an id is a key of its own); in update mode each
 micro-batch emits the full delivery list of only the ids it touched.  Those
-lists are judged with the batch rules and the rows above the last seq already
-written are kept, since rows arrive in seq order.
+lists are judged with the batch rules, inside each list's row, and the rows
+above the last seq already written are kept, since rows arrive in seq order.
 
 Each micro-batch writes its rows and its highest seq to folders named by the
 batch id, replaced on replay, so a restart from the checkpoint neither loses
@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from tickledger import schemas
-from tickledger.operators.ledger import judge_rows
+from tickledger.operators.ledger import CONTENT, quarantine_reason
 from tickledger.streaming.sources import landed_stream, trigger_options
 
 _LEDGER = schemas.WALLET_LEDGER.fieldNames()
@@ -35,6 +35,25 @@ def deliveries_by_id(rows: DataFrame) -> DataFrame:
         F.collect_list(F.struct(*[c for c in _LEDGER if c != "case_id"])).alias("rows"))
 
 
+_SAME_CONTENT = " AND ".join(f"y.{c} <=> x.{c}" for c in CONTENT)
+_FIRSTS = f"""transform(rows, x -> struct(
+    x AS r,
+    array_min(transform(rows, y -> y.seq)) AS first_id,
+    array_min(transform(filter(rows, y -> {_SAME_CONTENT}), y -> y.seq)) AS first_content))"""
+
+
+def judge_deliveries(touched: DataFrame) -> DataFrame:
+    """The batch rules applied to delivery lists: every row of every list with ``reason``.
+
+    A list holds every delivery of one id, so the first seq of the id and of each
+    row's content are array functions inside the list's row: no shuffle.
+    """
+    rows = touched.select("case_id", F.explode(F.expr(_FIRSTS)).alias("j")).select(
+        "case_id", "j.r.*", F.col("j.first_id").alias("_first_id"), F.col("j.first_content").alias("_first_content"))
+    reason = quarantine_reason(F.col("_first_content") < F.col("seq"), F.col("_first_id") < F.col("seq"))
+    return rows.select(*_LEDGER, reason.alias("reason"))
+
+
 def _written_up_to(spark: SparkSession, out_path: str, batch_id: int) -> int | None:
     try:
         progress = spark.read.parquet(f"{out_path}/progress").filter(F.col("batch_id") < batch_id)
@@ -47,8 +66,7 @@ def judge_batch(touched: DataFrame, batch_id: int, out_path: str) -> None:
     """Judge the delivery lists of the ids a micro-batch touched and write its new rows."""
     spark = touched.sparkSession
     done = _written_up_to(spark, out_path, batch_id)
-    rows = touched.select("case_id", F.explode("rows").alias("r")).select("case_id", "r.*").select(*_LEDGER)
-    judged = judge_rows(rows)
+    judged = judge_deliveries(touched)
     if done is not None:
         judged = judged.filter(F.col("seq") > done)
     judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
