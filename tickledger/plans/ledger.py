@@ -29,14 +29,15 @@ def _sides(ledger: DataFrame) -> DataFrame:
 def ledger_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine malformed or repeated ledger rows with their first reason; write both outputs.
 
-    Writes the quarantined rows and the clean ledger (rows passing every check)
-    and returns the quarantine table.
+    The ledger is judged once and written in one pass, partitioned by outcome:
+    ``outcome=clean`` is the clean ledger (rows passing every check) and
+    ``outcome=quarantine`` the quarantined rows.  Returns the quarantine table.
     """
     judged = L.judge_rows(_ledger(spark, data_dir))
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     root = output_path(spark, "ledger_quarantine", data_dir)
-    write_table(judged.filter(F.col("reason").isNull()).drop("reason"), root + "/clean_ledger")
-    bad = judged.filter(F.col("reason").isNotNull()).select("seq", "case_id", "tx_id", "reason")
-    return write_table(bad, root + "/quarantine")
+    stored = write_table(judged.withColumn("outcome", outcome), root + "/judged", partition_by=["outcome"])
+    return stored.filter(F.col("outcome") == "quarantine").select("seq", "case_id", "tx_id", "reason")
 
 
 def duplicate_tx_ids(spark: SparkSession, data_dir: str) -> DataFrame:
