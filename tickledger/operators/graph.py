@@ -37,15 +37,16 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     for _ in range(max_rounds):
         via_neighbours = (both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
                           .groupBy("a").agg(F.min("nl").alias("nl")))
+        # each row carries its label from the start of the round, so the change test needs no join
         step = (labels.join(via_neighbours, labels.node == via_neighbours.a, "left")
-                .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
+                .select("node", F.least("label", F.coalesce("nl", "label")).alias("label"),
+                        F.col("label").alias("old")))
         jumped = (step.alias("s").join(step.select(F.col("node").alias("n2"), F.col("label").alias("l2")),
                                        F.col("s.label") == F.col("n2"), "left")
-                  .select("node", F.least("label", F.coalesce("l2", "label")).alias("label")))
+                  .select("node", F.least("label", F.coalesce("l2", "label")).alias("label"), "old"))
         jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.select("node", F.col("label").alias("old")), "node") \
-            .filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
+        changed = jumped.filter(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             break
     else:
