@@ -82,7 +82,7 @@ _GROUP = ["case_id", "timestamp", "amount"]
 
 
 def _first_occurrence_partition(batches):
-    """Run the greedy rule over a partition sorted by (group, seq), batch by batch.
+    """Run the greedy rule over a partition sorted by (group, seq, tx_id), batch by batch.
 
     A group may continue into the next Arrow batch, so the pieces of the open
     group are kept until a new group starts and then joined once; a partition
