@@ -33,22 +33,26 @@ def judge_rows(ledger: DataFrame) -> DataFrame:
 
     The first seq and the row count of every (case, tx_id) is an aggregation,
     combined map-side.  Only rows of ids delivered more than once need the first
-    seq of their content too: a second aggregation over just those rows.  Each
-    row meets the firsts of its own key in equi-joins (null-safe on content),
-    which adaptive execution splits when one id is heavily repeated, so no task
-    gathers all copies of an id.  Rows with a null id fail the first check
-    whatever their firsts are, so they are not aggregated.
+    seq of their content too: a second aggregation and join over just those rows,
+    so the rest of the ledger is shuffled once.  Each row meets the firsts of its
+    own key in equi-joins (null-safe on content), which adaptive execution splits
+    when one id is heavily repeated, so no task gathers all copies of an id.  Rows
+    with a null id fail the first check whatever their firsts are, so they are not
+    aggregated.
     """
     ids = ["case_id", "tx_id"]
     per_id = (ledger.filter(F.col("tx_id").isNotNull()).groupBy(*ids)
               .agg(F.min("seq").alias("_first_id"), F.count(F.lit(1)).alias("_copies")))
     rows = ledger.join(per_id, on=ids, how="left")
     repeated = rows.filter(F.col("_copies") > 1)
+    single = rows.filter(F.coalesce(F.col("_copies") <= 1, F.lit(True))) \
+        .withColumn("_first_content", F.lit(None).cast("bigint"))
     keys = [*ids, *CONTENT]
     per_content = repeated.groupBy(*keys).agg(F.min("seq").alias("_first_content")).alias("f")
-    judged = (rows.alias("r")
-              .join(per_content, [F.col(f"r.{c}").eqNullSafe(F.col(f"f.{c}")) for c in keys], "left")
-              .select("r.*", "f._first_content"))
+    checked = (repeated.alias("r")
+               .join(per_content, [F.col(f"r.{c}").eqNullSafe(F.col(f"f.{c}")) for c in keys])
+               .select("r.*", "f._first_content"))
+    judged = single.unionByName(checked)
     reason = quarantine_reason(F.col("_first_content") < F.col("seq"), F.col("_first_id") < F.col("seq"))
     return judged.withColumn("reason", reason).drop("_first_id", "_first_content", "_copies")
 
