@@ -204,7 +204,8 @@ def test_upload_shapes_and_tuples(spark):
     assert len(rows) == 4
 
 
-def test_quarantine_matches_null_and_nan_content_as_equal(spark):
+def test_quarantine_treats_null_wallets_as_equal_content(spark):
+    """A repeat with a null wallet is the same content; NaN amounts fail before any repeat check."""
     from tickledger.operators import ledger as L
 
     t = "2020-01-01 15:30:20 UTC"
