@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickledger.llm import bpe, contamination, licenses, quality, repetition, secrets, urls
+from tickledger.llm import bpe, contamination, licenses, quality, repetition, secrets, similarity, urls
 
 # Hosts and paths to keep or drop; the longest fitting rule decides.
 URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
@@ -97,3 +97,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document, also with some words replaced."""
     found = contamination.leaks(read(spark, data_dir, "documents").select("doc_id", "text"), read(spark, data_dir, "benchmark"))
     return found.select(F.col("document.id").alias("doc_id"), F.col("item").alias("item_id"), "first_word", "n_windows")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its number of five-word shingles and the smallest id of its near-duplicate group."""
+    found = similarity.groups(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.withColumnRenamed("id", "doc_id")

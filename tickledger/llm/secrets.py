@@ -100,3 +100,14 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", scope: int =
     return (found.join(links, F.col(f"{inside}.doc").eqNullSafe(F.col("linked_doc")), "left")
             .withColumn(inside, F.transform(ranked, lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))))
             .drop("linked_doc", "links"))
+
+
+def redact(docs: DataFrame, key: str = "doc_id", text: str = "text", mark: str = "[SECRET]") -> DataFrame:
+    """Replace each run of findings in the text by ``mark``; texts without findings stay as they are."""
+    found = scan(docs, key, text)
+    rest = f"substring(`{text}`, acc.at + 1)"
+    cut = F.expr(f"""aggregate(secrets, struct(0 as at, '' as done),
+        (acc, s) -> if(s.start < acc.at, struct(greatest(acc.at, s.end) as at, acc.done as done),
+                       struct(s.end as at, concat(acc.done, substring(`{text}`, acc.at + 1, s.start - acc.at), '{mark}') as done)),
+        acc -> concat(acc.done, {rest}))""")
+    return found.withColumn(text, F.when(F.size("secrets") > 0, cut).otherwise(F.col(text))).select(*docs.columns)
