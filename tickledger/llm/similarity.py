@@ -24,13 +24,13 @@ columns with the output names are replaced.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickledger.operators.graph import connected_components
@@ -41,6 +41,8 @@ THRESHOLD = 75  # per cent
 BUCKETS = 1 << 20
 _BLOCK = 1 << 15
 _MARKS = 1 << 23
+# Texts handled at a time, so that their n-grams stay few megabytes.
+_TEXTS = 500
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -54,14 +56,20 @@ def ngrams(text: str | None, n: int = WORDS) -> np.ndarray:
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return np.empty(0, "int64")
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), "uint64", len(words))
+    codes = np.fromiter(map(zlib.crc32, words), "uint64", len(words))
     size = min(n, len(words))
-    rolled = hashes[:len(words) - size + 1] + np.uint64(size)
+    rolled = codes[:len(words) - size + 1] + np.uint64(size << 40)
     for i in range(1, size):
-        rolled = _mixed(rolled * _ODD) + hashes[i:len(words) - size + 1 + i]
+        rolled = rolled * _ODD + codes[i:len(words) - size + 1 + i]
     return np.unique(_mixed(rolled).view("int64"))
 
 
+def _few(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for texts in batches:
+        for start in range(0, len(texts), _TEXTS):
+            yield texts.iloc[start:start + _TEXTS]
+
+
 def _bucket(hashes: np.ndarray) -> np.ndarray:
     return hashes & (BUCKETS - 1)
 
@@ -101,7 +109,7 @@ def _prefixes(docs: DataFrame, key: str, text: str, counts: np.ndarray) -> DataF
 
     @F.pandas_udf("set long, n long, prefix array<long>")
     def first_quarter(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
+        for texts in _few(batches):
             rows = []
             for value in texts:
                 grams = ngrams(value)
@@ -125,7 +133,7 @@ def _sets(docs: DataFrame, text: str, wanted: DataFrame) -> DataFrame:
 
     @F.pandas_udf("set long, grams array<long>")
     def marked(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
+        for texts in _few(batches):
             rows = []
             for value in texts:
                 grams = ngrams(value)
@@ -160,9 +168,10 @@ def groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
     members = _prefixes(docs, key, text, common_counts(docs, text)).checkpoint()
 
     everyone = members.filter("n > 0").select("set", "n", F.posexplode("prefix").alias("at", "gram"))
-    shared = everyone.groupBy("gram").agg(F.min("set").alias("low"), F.max("set").alias("high")).filter("low != high").select("gram")
-    entries = everyone.join(shared, "gram").distinct().withColumn(
-        "block", F.floor(F.log(F.col("n")) / math.log(100 / THRESHOLD))).checkpoint()
+    same = Window.partitionBy("gram")
+    entries = (everyone.withColumns({"low": F.min("set").over(same), "high": F.max("set").over(same)})
+               .filter("low != high").drop("low", "high").distinct()
+               .withColumn("block", F.floor(F.log(F.col("n")) / math.log(100 / THRESHOLD)))).checkpoint()
 
     # the most central set of each block of a list is compared with the block's members
     sharing = entries.groupBy("set").agg((F.count("*") / F.first("n")).alias("share"))
