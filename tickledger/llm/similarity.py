@@ -154,8 +154,9 @@ def _can_link(a: str, b: str) -> Column:
             & ((100 + THRESHOLD) * left >= THRESHOLD * both))
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """(src, dst) of the pairs whose whole sets overlap enough."""
+    sets = _sets(docs, text, pairs.select(F.explode(F.array("src", "dst")).alias("set")).distinct()).checkpoint()
     one, two = sets.toDF("src", "one"), sets.toDF("dst", "two")
     common = F.size(F.array_intersect("one", "two"))
     return (pairs.join(one, "src").join(two, "dst").withColumn("common", common)
@@ -180,8 +181,7 @@ def groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
     near = (placed.alias("m").join(hubs.alias("h"), ["gram", "block"]).select("m.set", "m.n", "m.at", "hub")
             .withColumn("m", F.struct("set", "n", "at")).filter((F.col("m.set") != F.col("hub.set")) & _can_link("m", "hub")))
     first = near.select(F.col("hub.set").alias("src"), F.col("m.set").alias("dst")).distinct().checkpoint()
-    sets = _sets(docs, text, entries.select("set").distinct()).checkpoint()
-    links = _links(first, sets).checkpoint()
+    links = _links(first, docs, text).checkpoint()
 
     # only pairs that are still in different groups are left to compare
     labels = connected_components(links)
@@ -190,8 +190,9 @@ def groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
     below = open_entries.withColumn("block", F.explode(F.array(F.col("block"), F.col("block") + 1)))
     rest = (below.alias("a").join(open_entries.alias("b"), ["gram", "block"])
             .filter((F.col("a.cluster") != F.col("b.cluster")) & _can_link("a", "b"))
-            .select(F.least("a.set", "b.set").alias("src"), F.greatest("a.set", "b.set").alias("dst")).distinct())
-    links = links.unionByName(_links(rest, sets)).checkpoint()
+            .select(F.least("a.set", "b.set").alias("src"), F.greatest("a.set", "b.set").alias("dst")).distinct()).checkpoint()
+    if not rest.isEmpty():
+        links = links.unionByName(_links(rest, docs, text)).checkpoint()
 
     labels = connected_components(links).withColumnRenamed("node", "set")
     named = members.join(labels, "set", "left").withColumn("cluster", F.coalesce("cluster", "set"))
