@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickledger.llm import bpe, contamination, licenses, quality, repetition, secrets, similarity, urls
+from tickledger.llm import bpe, contamination, licenses, passages, pii, quality, repetition, secrets, similarity, urls
 
 # Hosts and paths to keep or drop; the longest fitting rule decides.
 URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
@@ -103,3 +103,15 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its number of five-word shingles and the smallest id of its near-duplicate group."""
     found = similarity.groups(read(spark, data_dir, "documents").select("doc_id", "text"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: rule matches and what the span model adds."""
+    return _span_report(pii.scan(read(spark, data_dir, "documents").select("doc_id", "text")), "pii", pii.KINDS)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document that lie in passages of 400 bytes found elsewhere, and a checksum of the rest."""
+    found = passages.cut(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                        "n_removed", "n_spans", bpe.sha256("kept").alias("kept_sha256"))

@@ -38,7 +38,7 @@ from tickledger.session import ensure_checkpoint_dir
 
 WORDS = 5
 THRESHOLD = 75  # per cent
-BUCKETS = 1 << 20
+BUCKETS = 1 << 22
 _BLOCK = 1 << 15
 _MARKS = 1 << 23
 # Texts handled at a time, so that their n-grams stay few megabytes.
@@ -88,18 +88,22 @@ def common_counts(docs: DataFrame, text: str) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                sums[block] = sums.get(block, 0) + np.frombuffer(counts, "int64")
+                sums[block] = sums.get(block, 0) + unpacked(counts)
         yield from packed(sums)
 
     def packed(blocks: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        used = {k: v.tobytes() for k, v in blocks.items() if v.any()}
+        # the narrowest integers that hold a block's counts; their width follows from the length
+        used = {k: v.astype(np.min_scalar_type(v.max())).tobytes() for k, v in blocks.items() if v.any()}
         yield pa.RecordBatch.from_pydict({"block": pa.array(list(used), pa.int32()), "counts": pa.array(list(used.values()), pa.binary())})
 
+    def unpacked(counts: bytes) -> np.ndarray:
+        return np.frombuffer(counts, f"u{len(counts) // _BLOCK}").astype("int64")
+
     shape = "block int, counts binary"
     rows = docs.select(text).mapInArrow(count, shape).repartition(BUCKETS // _BLOCK, "block").mapInArrow(add, shape).collect()
     total = np.zeros(BUCKETS, "int64")
     for row in rows:
-        total[row.block * _BLOCK:(row.block + 1) * _BLOCK] += np.frombuffer(row.counts, "int64")
+        total[row.block * _BLOCK:(row.block + 1) * _BLOCK] += unpacked(row.counts)
     return total
 
 
