@@ -10,8 +10,8 @@ from tickledger.operators import matching, transfers
 from tickledger.operators.ordering import global_row_number
 from tickledger.sources import tables
 
-T1, A1 = "2020-01-01 15:30:20 UTC", 5.3
-T2, A2 = "2020-01-03 12:05:25 UTC", 3.2
+T1, A1 = "2026-02-07 08:00:00 UTC", 12.75
+T2, A2 = "2026-02-07 08:00:01 UTC", 0.4
 
 
 def ledger(spark, spec: str, case_id: int = 1):
@@ -41,9 +41,8 @@ def all_rows(df):
 
 
 CASES = [
-    ("R1", "o1:A o2:A* i3:B i4:C", [("o1", "i3")], [("o1", "i3")]),
-    ("R2", "o1:A o2:A* i3:A i4:B i5:C", [("o1", "i4")], [("o1", "i4")]),
-    ("R3", "o1:A o2:A* o3:A i4:B i5:C", [("o1", "i4"), ("o3", "i5")], [("o1", "i4"), ("o3", "i5")]),
+    ("two groups", "o1:P i2:Q o3:P* i4:R*", [("o1", "i2"), ("o3", "i4")], [("o1", "i2"), ("o3", "i4")]),
+    ("one deposit", "i1:P o2:Q o3:Q i4:P*", [("o2", "i1")], [("o2", "i1")]),
     ("X1", "o1:A o2:B o3:C i1:D i2:E i3:F", [("o1", "i1"), ("o3", "i3")],
      [("o1", "i1"), ("o2", "i2"), ("o3", "i3")]),
     ("X2", "o1:A o2:A i1:B i2:C i3:D", [("o1", "i1"), ("o2", "i3")], [("o1", "i1"), ("o2", "i2")]),
@@ -77,7 +76,7 @@ def test_keys_that_never_match(spark, change):
     elif change == "null":
         out, dep = out[:6] + (None,), dep[:6] + (None,)
     elif change == "time":
-        dep = dep[:4] + ("2020-01-01T15:30:20Z",) + dep[5:]
+        dep = dep[:4] + ("2026-02-07T08:00:00Z",) + dep[5:]
     elif change == "close":
         dep = dep[:6] + (0.30000000000000004,)
     elif change == "case":

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 # Leading type names that schema_of_variant gives for JSON numbers.
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
-_INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
+_INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 
 
 def parse(text: Column) -> Column:
     """Text to VARIANT; null for anything that is not exactly one valid JSON value."""
-    return F.try_parse_json(text)
+    # the parser stops after a complete value, so text behind it only shows inside brackets
+    alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"b":'), text, F.lit("}"))).isNotNull())
+    return F.when(alone, F.try_parse_json(text))
 
 
 def path_of(*keys: str) -> str:

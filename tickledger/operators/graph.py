@@ -19,7 +19,7 @@ def transfer_edges(sides: DataFrame) -> DataFrame:
             .select(F.col("wallet_out").alias("src"), F.col("wallet_in").alias("dst")).distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component (undirected).
 
     Min-label propagation with pointer jumping: each round a node takes the
@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             .filter(F.col("a") != F.col("b")).distinct()).checkpoint(eager=True)
     labels = (both.groupBy("a").agg(F.min("b").alias("m"))
               .select(F.col("a").alias("node"), F.least("a", "m").alias("label"))).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         via_neighbours = (both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
                           .groupBy("a").agg(F.min("nl").alias("nl")))
         # each row carries its label from the start of the round, so the change test needs no join
@@ -49,8 +49,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = jumped.select("node", "label")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"wallet clusters did not converge in {max_rounds} rounds")
     return labels.select("node", F.col("label").alias("cluster"))
 
 

@@ -193,7 +193,7 @@ def top_listings(decoded: DataFrame, currency: str = "USD", start: int = 1, limi
                         listing_id(listing).alias("listing_id"), cap.alias("market_cap"))
 
     ranked = F.array_sort(F.transform("data", item))
-    page = F.slice(ranked, start, limit) if limit > 0 else F.array()
+    page = F.slice(ranked, start, limit)
     rows = accepted.select("response_id", F.posexplode(page).alias("i", "item"))
     return rows.select("response_id", (F.col("i") + start).cast("bigint").alias("rank"),
                        "item.pos", "item.listing_id", "item.market_cap")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickledger.functions.ledger import DEPOSIT, FEE, WITHDRAWAL, ledger_day, ledger_time
 
 CONTENT = ["wallet_id", "timestamp", "direction", "amount"]
-STANDARD_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC$"
+STANDARD_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC\z"
 QUARANTINE_REASONS = ["null_tx_id", "bad_direction", "null_timestamp", "nonstandard_timestamp",
                       "null_amount", "nan_amount", "repeated_row", "conflicting_tx_id"]
 

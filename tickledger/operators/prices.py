@@ -177,6 +177,14 @@ def distinct_rows(prices: DataFrame) -> DataFrame:
     return prices.dropDuplicates()
 
 
+def _join_series(left: DataFrame, right: DataFrame, time: str, how: str) -> DataFrame:
+    """Join on (id, currency, ``time``); a null id or currency is a series like any other."""
+    keys = [*SERIES, time]
+    other = right.withColumnsRenamed({k: f"right_{k}" for k in keys})
+    same = [left[k].eqNullSafe(other[f"right_{k}"]) for k in keys]
+    return left.join(other, same, how).drop(*[f"right_{k}" for k in keys])
+
+
 def returns(prices: DataFrame) -> DataFrame:
     """Consecutive price change per (id, currency) over distinct, priced rows.
 
@@ -195,7 +203,7 @@ def returns(prices: DataFrame) -> DataFrame:
         F.max_by("price", F.struct(*ROW_ORDER)).alias("last_price"))
     prev_day = day_last.select(
         *SERIES, "day", F.lag("last_price").over(Window.partitionBy(*SERIES).orderBy("day")).alias("prev_day_last"))
-    joined = rows.join(prev_day, on=[*SERIES, "day"])
+    joined = _join_series(rows, prev_day, "day", "inner")
     prev = F.when(F.col("prev_in_day").isNotNull(), F.col("prev_in_day")).otherwise(F.col("prev_day_last"))
     ret = F.when(F.col("prev_price") != 0, F.col("price") / F.col("prev_price") - 1)
     out = joined.select(*SERIES, "timestamp", "price", prev.alias("prev_price"), "day")
@@ -273,7 +281,7 @@ def resample_ffill(prices: DataFrame, every_seconds: int = 600) -> DataFrame:
     span = own.groupBy(*SERIES).agg(F.min("bucket_start").alias("lo"), F.max("bucket_start").alias("hi"))
     step = F.expr(f"INTERVAL {every_seconds} SECONDS")
     grid = span.select(*SERIES, F.explode(F.sequence("lo", "hi", step)).alias("bucket_start"))
-    filled = grid.join(own, on=[*SERIES, "bucket_start"], how="left")
+    filled = _join_series(grid, own, "bucket_start", "left")
     carry = Window.partitionBy(*SERIES).orderBy("bucket_start").rowsBetween(Window.unboundedPreceding, 0)
     return filled.select(*SERIES, "bucket_start",
                          F.last("own_price", ignorenulls=True).over(carry).alias("price"),

@@ -31,16 +31,21 @@ def stored_prices(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
-def _range_scan(spark: SparkSession, data_dir: str, time_start, time_stop) -> DataFrame:
-    """Stored rows of the date partitions that [time_start, time_stop] touches, filtered exactly."""
-    stored = price_store.read(spark, stored_prices(spark, data_dir), time_start, time_stop)
-    return P.between(stored, time_start, time_stop)
+def _range_scan(spark: SparkSession, data_dir: str, time_start, time_stop, store: str | None = None) -> DataFrame:
+    """Rows captured in [time_start, time_stop].
+
+    With ``store``, the path of a date-partitioned store that ``stored_prices`` loaded, only the
+    date partitions touched are read.  Without it the history itself is scanned with the bounds
+    pushed down to its row groups.  A query never loads the store.
+    """
+    rows = price_store.read(spark, store, time_start, time_stop) if store else _history(spark, data_dir)
+    return P.between(rows, time_start, time_stop)
 
 
 def prices_between(spark: SparkSession, data_dir: str, time_start=EXAMPLE_RANGE[0],
-                   time_stop=EXAMPLE_RANGE[1]) -> DataFrame:
-    """All observations captured in [time_start, time_stop]; only the touched date partitions are read."""
-    return P.observations(_range_scan(spark, data_dir, time_start, time_stop))
+                   time_stop=EXAMPLE_RANGE[1], store: str | None = None) -> DataFrame:
+    """All observations captured in [time_start, time_stop], repeated rows included."""
+    return P.observations(_range_scan(spark, data_dir, time_start, time_stop, store))
 
 
 def first_asset_symbol(prices: DataFrame) -> DataFrame:
@@ -68,19 +73,15 @@ def prices_for_symbol(spark: SparkSession, data_dir: str, symbol: str | None = N
 def recent_prices(spark: SparkSession, data_dir: str, now=EXAMPLE_NOW, symbol: str | None = None,
                   currency: str | None = None) -> DataFrame:
     """Observations of the hour up to ``now`` (None: the current time), all assets or one symbol."""
-    if now is None:
-        rows = P.recent(price_store.read(spark, stored_prices(spark, data_dir)), None, symbol, currency)
-    else:
-        stop = F.lit(now).cast("timestamp")
-        rows = _range_scan(spark, data_dir, F.lit(now).cast("timestamp") - F.expr("INTERVAL 1 HOUR"), stop)
-        rows = P.recent(rows, now, symbol, currency)
-    return P.observations(rows)
+    stop = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
+    rows = _range_scan(spark, data_dir, stop - F.expr("INTERVAL 1 HOUR"), stop)
+    return P.observations(P.recent(rows, now, symbol, currency))
 
 
 def rollback_prices(spark: SparkSession, data_dir: str, to=EXAMPLE_ROLLBACK_TO) -> DataFrame:
     """The series as it stood at ``to``, written to a new date-partitioned location."""
-    stored = price_store.read(spark, stored_prices(spark, data_dir), None, to)
-    kept = P.rolled_back(stored, to).select(*schemas.PRICE_HISTORY.fieldNames(), price_store.PARTITION)
+    kept = P.rolled_back(_history(spark, data_dir), to).select(
+        *schemas.PRICE_HISTORY.fieldNames(), F.to_date("timestamp").alias(price_store.PARTITION))
     target = run_path(spark, "price_rollback")
     kept.repartition(price_store.PARTITION, "load_id").write.mode("errorifexists") \
         .partitionBy(price_store.PARTITION).parquet(target)

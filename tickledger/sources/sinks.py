@@ -13,7 +13,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     Reading the written files back cuts the lineage, so later steps start from
     stored data instead of recomputing the job.
     """
-    writer = df.write.mode(mode)
+    # an overwrite replaces the whole table, also partitions that have no rows any more
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

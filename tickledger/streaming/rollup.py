@@ -38,7 +38,9 @@ def merge_bars(changed: DataFrame, table_path: str) -> None:
             return
         try:
             current = spark.read.parquet(table_path).filter(F.col("day").isin(days)).select(*BAR_COLUMNS, "day")
-            kept = current.join(changed.select(*BAR_KEY), BAR_KEY, "left_anti")
+            new = changed.select(*[F.col(k).alias(f"new_{k}") for k in BAR_KEY])
+            # an id or currency may be null
+            kept = current.join(new, [current[k].eqNullSafe(new[f"new_{k}"]) for k in BAR_KEY], "left_anti")
             merged = kept.unionByName(changed)
         except AnalysisException:
             merged = changed

@@ -38,12 +38,12 @@ def _day(ts):
     return F.coalesce(F.substring(ts, 1, 10), F.lit("none"))
 
 
-def _id_closure(received: DataFrame, touched: DataFrame, max_rounds: int = 50) -> DataFrame:
+def _id_closure(received: DataFrame, touched: DataFrame) -> DataFrame:
     """Groups reachable from ``touched`` through tx_ids shared between groups of a case."""
     rows = matchable_rows(received).select(*GROUP, "tx_id")
     groups = touched.distinct().checkpoint(eager=True)
     size = groups.count()
-    for _ in range(max_rounds):
+    while True:
         ids = rows.join(groups, GROUP, "left_semi").select("case_id", F.col("tx_id").alias("_id")).distinct()
         linked = rows.join(ids, (rows.case_id == ids.case_id) & rows.tx_id.eqNullSafe(ids._id), "left_semi")
         grown = groups.unionByName(linked.select(*GROUP)).distinct().checkpoint(eager=True)
