@@ -95,11 +95,16 @@ class OrdinalModel:
 
         Features found in fewer than ``MIN_TEXTS`` of the texts get no weight.
         """
-        found = np.bincount(np.concatenate(texts), minlength=N_FEATURES)
-        texts = [t[found[t] >= MIN_TEXTS] for t in texts]
-        sizes = np.array([len(t) for t in texts])
-        slots, rows = np.concatenate(texts), np.repeat(np.arange(len(texts)), sizes)
-        seen, columns = np.unique(slots, return_inverse=True)
+        found = np.zeros(N_FEATURES, "int32")
+        for t in texts:
+            found[t] += 1
+        seen = np.flatnonzero(found >= MIN_TEXTS)
+        column = np.full(N_FEATURES, -1, "int32")
+        column[seen] = np.arange(len(seen))
+        parts = []  # a thousand texts at a time: first text, row and column of each feature
+        for start in range(0, len(texts), 1000):
+            own = [c[c >= 0] for c in (column[t] for t in texts[start:start + 1000])]
+            parts.append((start, np.repeat(np.arange(len(own), dtype="int32"), [len(c) for c in own]), np.concatenate(own)))
         above = (grades[:, None] >= np.arange(1, top + 1)).mean(0).clip(0.01, 0.99)
         start = np.maximum.accumulate(-np.log(above / (1 - above)) + 1e-3 * np.arange(top))
         # the first threshold, then the logarithms of the gaps: any values keep the order
@@ -110,7 +115,7 @@ class OrdinalModel:
         for i in range(1, rounds + 1):
             gaps = np.exp(p[n + 1:])
             cuts = p[n] + np.concatenate([[0.0], np.cumsum(gaps)])
-            score = np.bincount(rows, p[:n][columns], len(texts))
+            score = np.concatenate([np.bincount(rows, p[columns], min(1000, len(texts) - start)) for start, rows, columns in parts])
             tail = np.column_stack([np.ones(len(texts)), sigmoid(score[:, None] - cuts), np.zeros(len(texts))])
             upper, lower = tail[pick, grades], tail[pick, grades + 1]
             chance = np.maximum(upper - lower, 1e-9)
@@ -118,7 +123,8 @@ class OrdinalModel:
             du, dl = upper * (1 - upper) / chance, lower * (1 - lower) / chance
             by_cut = np.bincount(grades, du, top + 1)[1:] - np.bincount(grades + 1, dl, top + 2)[1:top + 1]
             by_gap = np.cumsum(by_cut[::-1])[::-1]
-            g = np.concatenate([np.bincount(columns, (dl - du)[rows], n), by_gap[:1], by_gap[1:] * gaps]) / len(texts)
+            by_weight = sum(np.bincount(columns, (dl - du)[start:start + 1000][rows], n) for start, rows, columns in parts)
+            g = np.concatenate([by_weight, by_gap[:1], by_gap[1:] * gaps]) / len(texts)
             g[:n] += penalty * p[:n]
             m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
             p = p - rate * (m / (1 - 0.9**i)) / (np.sqrt(v / (1 - 0.999**i)) + 1e-8)
@@ -160,7 +166,7 @@ def fit(docs: DataFrame, ratings: DataFrame, grade: str, top: int, key: str = "d
     rows = rows[rows["slots"].map(len) > 0]
     if not len(rows):
         return None
-    return OrdinalModel.fit([np.asarray(s, "int64") for s in rows["slots"]], rows["grade"].to_numpy("int64"), top)
+    return OrdinalModel.fit([np.asarray(s, "int32") for s in rows["slots"]], rows["grade"].to_numpy("int64"), top)
 
 
 def score(docs: DataFrame, model: OrdinalModel | None, keep_grade: int, text: str = "text") -> DataFrame:
