@@ -23,6 +23,7 @@ columns with the output names are replaced.
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 import zlib
@@ -138,7 +139,7 @@ class OrdinalModel:
 
 
 def _sampled(docs: DataFrame, ratings: DataFrame, grade: str, key: str, text: str, max_rated: int) -> DataFrame:
-    """(grade, slots) of at most ``max_rated`` rated texts; a repeated id counts once."""
+    """(rated, grade, slots) of at most ``max_rated`` rated texts; a repeated id counts once."""
     chosen = (ratings.select(F.col(key).alias("rated"), F.expr(grade).cast("int").alias("grade"))
               .filter(F.col("rated").isNotNull() & F.col("grade").isNotNull())
               .groupBy("rated").agg(F.min("grade").alias("grade"))
@@ -153,7 +154,7 @@ def _sampled(docs: DataFrame, ratings: DataFrame, grade: str, key: str, text: st
     return (docs.select(F.col(key).alias("rated"), F.col(text).alias("text"))
             .join(F.broadcast(chosen), "rated").groupBy("rated")
             .agg(F.min("text").alias("text"), F.first("grade").alias("grade"))
-            .select("grade", slots("text").alias("slots")))
+            .select("rated", "grade", slots("text").alias("slots")))
 
 
 def fit(docs: DataFrame, ratings: DataFrame, grade: str, top: int, key: str = "doc_id", text: str = "text",
@@ -162,11 +163,13 @@ def fit(docs: DataFrame, ratings: DataFrame, grade: str, top: int, key: str = "d
 
     ``grade`` is a SQL expression over ``ratings`` with values 0 to ``top``.
     """
-    rows = _sampled(docs, ratings, grade, key, text, max_rated).toPandas().sort_values("grade", kind="stable")
-    rows = rows[rows["slots"].map(len) > 0]
+    # Arrow keeps the slots as plain integers; in order of the ids the fit is the same each time
+    rows = _sampled(docs, ratings, grade, key, text, max_rated).filter(F.size("slots") > 0).toArrow().sort_by("rated")
     if not len(rows):
         return None
-    return OrdinalModel.fit([np.asarray(s, "int32") for s in rows["slots"]], rows["grade"].to_numpy("int64"), top)
+    slots = [part.values.to_numpy()[start:end] for part in rows["slots"].chunks
+             for start, end in itertools.pairwise(part.offsets.to_numpy())]
+    return OrdinalModel.fit(slots, rows["grade"].to_numpy().astype("int64"), top)
 
 
 def score(docs: DataFrame, model: OrdinalModel | None, keep_grade: int, text: str = "text") -> DataFrame:
