@@ -146,7 +146,8 @@ def _sets(docs: DataFrame, text: str, wanted: DataFrame) -> DataFrame:
                 rows.append((whole, grams if int(sent.value[at // 64]) >> at % 64 & 1 else None))
             yield pd.DataFrame(rows, columns=["set", "grams"])
 
-    found = docs.select(marked(F.col(text)).alias("s")).select("s.*").filter(F.col("grams").isNotNull())
+    # not deterministic to Spark: else the filter would hash every text a second time
+    found = docs.select(marked.asNondeterministic()(F.col(text)).alias("s")).select("s.*").filter(F.col("grams").isNotNull())
     return found.join(wanted, "set", "left_semi").groupBy("set").agg(F.first("grams").alias("grams"))
 
 
@@ -160,7 +161,8 @@ def _can_link(a: str, b: str) -> Column:
 
 def _links(pairs: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """(src, dst) of the pairs whose whole sets overlap enough."""
-    sets = _sets(docs, text, pairs.select(F.explode(F.array("src", "dst")).alias("set")).distinct()).checkpoint()
+    # both sides of the pairs read the sets from one shuffle, where they already lie by set
+    sets = _sets(docs, text, pairs.select(F.explode(F.array("src", "dst")).alias("set")).distinct())
     one, two = sets.toDF("src", "one"), sets.toDF("dst", "two")
     common = F.size(F.array_intersect("one", "two"))
     return (pairs.join(one, "src").join(two, "dst").withColumn("common", common)
