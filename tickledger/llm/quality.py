@@ -154,7 +154,7 @@ def _sampled(docs: DataFrame, ratings: DataFrame, grade: str, key: str, text: st
     return (docs.select(F.col(key).alias("rated"), F.col(text).alias("text"))
             .join(F.broadcast(chosen), "rated").groupBy("rated")
             .agg(F.min("text").alias("text"), F.first("grade").alias("grade"))
-            .select("rated", "grade", slots("text").alias("slots")))
+            .select("rated", "grade", slots.asNondeterministic()("text").alias("slots")))
 
 
 def fit(docs: DataFrame, ratings: DataFrame, grade: str, top: int, key: str = "doc_id", text: str = "text",
@@ -186,6 +186,7 @@ def score(docs: DataFrame, model: OrdinalModel | None, keep_grade: int, text: st
             yield pd.DataFrame({"expected_grade": [sum(t) for t in tails],
                                 "tail_probability": [t[keep_grade - 1] for t in tails]}, dtype="float64")
 
-    judged = docs.withColumn("expected_grade", judge(F.col(text)))
+    # not deterministic to Spark: else a filter on the result would score every text a second time
+    judged = docs.withColumn("expected_grade", judge.asNondeterministic()(F.col(text)))
     return judged.withColumns({"tail_probability": F.col("expected_grade.tail_probability"),
                                "expected_grade": F.col("expected_grade.expected_grade")})
