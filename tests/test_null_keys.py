@@ -36,3 +36,9 @@ def test_overwrite_removes_partitions_without_rows(spark, tmp_path):
     for keys in (["a", "b"], ["a"]):
         left = write_table(spark.createDataFrame([(k, 1) for k in keys], "k string, n int"), str(tmp_path / "t"), ["k"])
     assert [r.k for r in left.collect()] == ["a"]
+
+
+def test_buckets_longer_than_a_day_start_from_the_epoch(spark):
+    row = spark.sql("SELECT timestamp'2026-02-10 13:00:00' AS t")
+    week, hour = row.select(prices.bucket_start(F.col("t"), 7 * 86_400).cast("string"), prices.bucket_start(F.col("t"), 3600).cast("string")).first()
+    assert (week, hour) == ("2026-02-05 00:00:00", "2026-02-10 13:00:00")

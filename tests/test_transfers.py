@@ -207,7 +207,7 @@ def test_first_occurrence_rank_path_equals_walk(spark, stride):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_first_occurrence_rank_path_on_stored_ledgers(spark, data_root, folder):
     base = tables.wallet_ledger(spark, str(data_root / folder))
-    assert all_rows(matching.first_occurrence(base, zip_above=0)) == all_rows(matching.first_occurrence(base))
+    assert all_rows(matching.first_occurrence(base, zip_above=0)) == all_rows(matching.first_occurrence(base, zip_above=10**9))
 
 
 def _first_occurrence_by_scan(path):

@@ -165,13 +165,13 @@ def _zip_by_rank(rows: DataFrame) -> DataFrame:
     return ins.join(outs, on=[*_GROUP, "_rank"]).select("case_id", "tx_id_out", "tx_id_in")
 
 
-def first_occurrence(ledger: DataFrame, zip_above: int = 10_000) -> DataFrame:
+def first_occurrence(ledger: DataFrame, zip_above: int = 0) -> DataFrame:
     """Pairs of the first-occurrence rule per ``case_id``: case_id, tx_id_out, tx_id_in.
 
     The rule is sequential inside a (case, time, amount) group, with one exception:
     when no wallet of the group has both a deposit and a withdrawal, no deposit
     ever skips a withdrawal, so the k-th deposit takes the k-th withdrawal.  Groups
-    of more than ``zip_above`` rows with that property, such as one exchange wallet
+    of more than ``zip_above`` rows (by default all) with that property, such as one exchange wallet
     paying out thousands of equal amounts in one second, are paired by rank in
     parallel.  The other groups with both sides are hash-partitioned by group and
     sorted by (group, seq, tx_id); one Arrow-batched pandas function per partition then

@@ -57,7 +57,13 @@ def rolled_back(prices: DataFrame, to) -> DataFrame:
 
 
 def bucket_start(ts: Column, every_seconds: int) -> Column:
-    """Start of the ``every_seconds`` bucket holding ``ts``, buckets aligned to UTC midnight."""
+    """Start of the ``every_seconds`` bucket holding ``ts``, buckets aligned to UTC midnight.
+
+    Buckets longer than a day are counted from 1970-01-01.
+    """
+    if every_seconds > 86_400:
+        length = every_seconds * 1_000_000
+        return F.timestamp_micros(F.floor(F.unix_micros(ts) / length).cast("bigint") * length)
     day = F.date_trunc("day", ts)
     step = every_seconds * 1_000_000
     offset = F.unix_micros(ts) - F.unix_micros(day)

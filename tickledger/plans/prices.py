@@ -207,11 +207,6 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
                       F.col("q")[2].alias("p99"))
 
 
-def stored_latest_prices(spark: SparkSession, root: str) -> DataFrame | None:
-    """The current version of a latest-price table written by ``upsert_latest_prices``."""
-    return versioned.read_current(spark, root)
-
-
 # Reference SQL (DuckDB) for the price queries, over the stored table
 # `price_history`; ascending orders put nulls first, as the jobs do.
 _OBS = """metadata, circulating_supply, total_supply, max_supply, price, volume_24h, market_cap,

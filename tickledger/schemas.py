@@ -56,8 +56,3 @@ TABLES = {
     "wallet_ledger": WALLET_LEDGER,
     "ledger_uploads": LEDGER_UPLOADS,
 }
-
-TRANSFER_PAIRS = T.StructType([
-    T.StructField("tx_id_out", T.StringType()),
-    T.StructField("tx_id_in", T.StringType()),
-])

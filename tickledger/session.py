@@ -29,12 +29,6 @@ def build_session(master: str | None = None, app_name: str = "tickledger", **con
     return builder.getOrCreate()
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Set the runtime SQL defaults on an existing session."""
-    for key, value in SESSION_DEFAULTS.items():
-        spark.conf.set(key, value)
-
-
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC: every day and bucket in this package is a UTC one."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":

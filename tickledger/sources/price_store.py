@@ -8,13 +8,10 @@ Reads derive date bounds from a time range so the scan skips whole partitions.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tickledger import schemas
 
 PARTITION = "dt"
 
@@ -57,22 +54,3 @@ def read(spark: SparkSession, path: str, time_start=None, time_stop=None) -> Dat
     if time_stop is not None:
         df = df.filter(F.col(PARTITION) <= F.to_date(F.lit(time_stop).cast("timestamp")))
     return df
-
-
-def as_price_history(stored: DataFrame) -> DataFrame:
-    """Stored rows with the price history columns only."""
-    return stored.select(*schemas.PRICE_HISTORY.fieldNames())
-
-
-def date_bounds(time_start, time_stop) -> tuple[dt.date | None, dt.date | None]:
-    def day(t):
-        if t is None:
-            return None
-        if isinstance(t, str):
-            t = dt.datetime.fromisoformat(t.replace("Z", "+00:00"))
-        if isinstance(t, dt.datetime):
-            if t.tzinfo is not None:
-                t = t.astimezone(dt.timezone.utc)
-            return t.date()
-        return t
-    return day(time_start), day(time_stop)

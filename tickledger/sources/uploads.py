@@ -85,8 +85,3 @@ def transactions(decoded: DataFrame) -> DataFrame:
               for i, name in enumerate(["tx_id", "wallet_id", "timestamp", "direction"])]
     return rows.select("upload_id", "case_no", F.col("seq").cast("bigint"), ok.alias("ok"), *fields,
                        F.when(ok, _amount(F.col("t"))).alias("amount"), "case_ok")
-
-
-def usable_ledger(decoded: DataFrame) -> DataFrame:
-    """Transactions of cases with no malformed element, shaped as a ledger keyed by (upload_id, case_no)."""
-    return transactions(decoded).filter(F.col("case_ok")).drop("ok", "case_ok")

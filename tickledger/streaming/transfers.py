@@ -79,7 +79,7 @@ def update_pairs(batch: DataFrame, batch_id: int, ledger_path: str, pairs_path:
         # one empty-key marker row per touched day, so a day whose pairs all went away is still rewritten
         markers = spark.createDataFrame([(d,) for d in days], "day string").select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in merged.schema.fields if f.name != "day"], "day")
-        merged.unionByName(markers).repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        merged.unionByName(markers).repartition("day", F.pmod(F.xxhash64("tx_id_out"), F.lit(16))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("day").parquet(pairs_path)
     finally:
         groups.unpersist()
