@@ -30,9 +30,10 @@ STRONG = {
     "access": (r"AKIA[A-Z0-9]+", 0, 16),
     "hex": (r"(?<![0-9a-f])[0-9a-f]{32,}+", 0, 32),
 }
-# Weak patterns by role.
+# Weak patterns by role.  A secret is a run of key characters with a digit, a capital and a small letter;
+# "=" may stand before it, as in an assignment, or pad its end, but is not part of the run.
 WEAK = {
-    "secret": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,30}[0-9])(?=[a-z0-9+/_=-]{0,30}[A-Z])(?=[A-Z0-9+/_=-]{0,30}[a-z])[A-Za-z0-9+/_=-]{20,64}(?![A-Za-z0-9+/_=-])",
+    "secret": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])[A-Za-z0-9+/_-]{20,}+={0,2}",
     "identifier": r"""(?i:\b(?:user|user_?name|login|account|client_?id))["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,64}""",
     "endpoint": r"(?i:\b(?:https?|postgres|mysql|mongodb|redis|amqp|ssh|ftp))://[A-Za-z0-9._:-]{4,255}",
 }
