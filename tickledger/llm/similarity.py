@@ -108,7 +108,7 @@ def common_counts(docs: DataFrame, text: str) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, key: str, text: str, counts: np.ndarray) -> DataFrame:
-    """(id, set, n, prefix): each text's set hash, set size and rarest n-grams."""
+    """(id, version, set, n, prefix): each text's hash, set hash, set size and rarest n-grams."""
     sent = docs.sparkSession.sparkContext.broadcast(counts)
 
     @F.pandas_udf("set long, n long, prefix array<long>")
@@ -123,7 +123,8 @@ def _prefixes(docs: DataFrame, key: str, text: str, counts: np.ndarray) -> DataF
                 rows.append((whole, n, grams[order[:n - -(-THRESHOLD * n // 100) + 1]] if n else []))
             yield pd.DataFrame(rows, columns=["set", "n", "prefix"])
 
-    return docs.select(F.col(key).alias("id"), first_quarter(F.col(text)).alias("s")).select("id", "s.*")
+    return (docs.select(F.col(key).alias("id"), F.xxhash64(F.col(text)).alias("version"), first_quarter(F.col(text)).alias("s"))
+            .select("id", "version", "s.*"))
 
 
 def _sets(docs: DataFrame, text: str, wanted: DataFrame) -> DataFrame:
@@ -169,8 +170,8 @@ def _links(pairs: DataFrame, docs: DataFrame, text: str) -> DataFrame:
             .filter(100 * F.col("common") >= THRESHOLD * (F.size("one") + F.size("two") - F.col("common"))).select("src", "dst"))
 
 
-def groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, n_shingles, component_id) for each row: its set's size and the smallest id of its group."""
+def _clusters(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """(id, version, n, cluster) for each row: its text's hash, its set's size and a number for its group."""
     ensure_checkpoint_dir(docs.sparkSession)
     members = _prefixes(docs, key, text, common_counts(docs, text)).checkpoint()
 
@@ -201,13 +202,29 @@ def groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
         links = links.unionByName(_links(rest, docs, text)).checkpoint()
 
     labels = connected_components(links).withColumnRenamed("node", "set")
-    named = members.join(labels, "set", "left").withColumn("cluster", F.coalesce("cluster", "set"))
+    return (members.join(labels, "set", "left").withColumn("cluster", F.coalesce("cluster", "set"))
+            .select("id", "version", "n", "cluster"))
+
+
+def groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(id, n_shingles, component_id) for each row: its set's size and the smallest id of its group."""
+    named = _clusters(docs, key, text)
     smallest = named.filter("n > 0").groupBy("cluster").agg(F.min("id").alias("component_id"))
     return (named.join(smallest, "cluster", "left")
             .select("id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")))
 
 
 def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; an id that is repeated stays once."""
-    kept = groups(docs, key, text).filter(F.col("id").eqNullSafe(F.col("component_id"))).select("id").distinct()
-    return docs.join(kept, F.col(key).eqNullSafe(F.col("id")), "left_semi").dropDuplicates([key])
+    """One document of each near-duplicate group, the one with the smallest id.
+
+    Rows are told apart by id and text, so different texts that share an id, or have none, are all
+    judged by themselves.  Rows equal in both stay once.
+    """
+    row = F.struct(F.col("id").isNull().alias("unnamed"), "id", "version")
+    named = _clusters(docs, key, text).select("n", "cluster", row.alias("row"))
+    kept = (named.filter("n > 0").groupBy("cluster").agg(F.min("row").alias("row")).select("row")
+            .unionByName(named.filter("n = 0").select("row").distinct()).select("row.id", "row.version"))
+    version = "version_of_text"
+    return (docs.withColumn(version, F.xxhash64(F.col(text)))
+            .join(kept, F.col(key).eqNullSafe(F.col("id")) & (F.col(version) == F.col("version")), "left_semi")
+            .dropDuplicates([key, version]).drop(version))
