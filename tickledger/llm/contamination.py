@@ -1,19 +1,23 @@
 """Benchmark decontamination with spaced seeds.
 
-A seed is a fixed mask over ``SPAN`` consecutive words: the words at its marked positions are
-hashed, the others may be anything.  Equal seeds of a document and a benchmark item name one
-way to lay the item over the document.  Around each such hit the two are compared word by
-word, and the document is reported when ``WINDOW`` words in a row agree but for at most
-``SUBSTITUTED``.  So replaced words do not hide a passage, and chance hits are dropped.
+A seed is two blocks of ``BLOCK`` consecutive words, ``GAPS`` words apart; the words between them
+may be anything.  Any ``WINDOW`` words hold four blocks in a row, and ``SUBSTITUTED`` replaced
+words damage two of them at most, so two whole blocks are left and one of the seeds is intact,
+wherever the replaced words stand.  Items shorter than ``WINDOW`` words have single blocks as
+seeds, because one block always stays whole in them.
 
-Most document seeds match nothing.  The words that all masks mark are hashed first, and a bit
-map of the benchmark's hashes, small and of fixed size, is tested while the words are still an
-array in their row.  Only positions that pass get seeds and become rows, each with the few words
-around it.  Those are joined with the benchmark's seeds.
+Equal seeds of a document and a benchmark item name one way to lay the item over the document.
+Around each such hit the two are compared word by word, and the document is reported when
+``WINDOW`` words in a row agree but for at most ``SUBSTITUTED``.  So chance hits are dropped.
+
+Most document seeds match nothing.  Two bit maps, small and of fixed size, are tested while the
+words are still an array in their row: first that of the benchmark's blocks, then, where a block
+is known, that of its seeds.  Only seeds that pass become rows, each with the few words around
+it.  Those are joined with the benchmark's seeds.
 
 Words are runs of characters other than white space and ASCII punctuation, in lower case.
 Defined results: null and short texts match nothing, and so do benchmark items of fewer than
-``SPAN`` words, which are too short to tell a leak from a common phrase; items between ``SPAN``
+``LEAST`` words, which are too short to tell a leak from a common phrase; items between ``LEAST``
 and ``WINDOW`` words are compared as a whole; repeated documents are all reported.
 """
 
@@ -22,39 +26,46 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MASKS = ("1101101101", "1011011011")
-SPAN = 10
+BLOCK = 3
+# From the start of a seed's first block to that of its second.
+GAPS = (3, 6, 9)
+LEAST = 10
 WINDOW = 13
 SUBSTITUTED = 2
-# Positions that every mask marks.
-COMMON = [i for i in range(SPAN) if all(mask[i] == "1" for mask in MASKS)]
-# The bit map holds 64 * MAP_WORDS bits; each benchmark position sets one.
-MAP_WORDS = 8192
-_BEFORE = WINDOW - SPAN
+# A bit map holds 64 * MAP_WORDS bits; each benchmark block or seed sets one.
+MAP_WORDS = 16384
+_BEFORE = WINDOW - BLOCK
 
 
-def _hash(marked: list[int], *first: str) -> str:
-    return f"xxhash64({', '.join([*first, *(f'words[i + {k}]' for k in marked)])})"
+def _blocks(texts: DataFrame, text: str) -> DataFrame:
+    """Replace the text by ``words``, its word hashes, and ``blocks``, the hash of the block at each word."""
+    codes = F.transform(F.split(F.lower(F.col(text)), r"[\s\p{Punct}]+"), lambda word: F.xxhash64(word))
+    block = ", ".join(f"words[i + {k}]" for k in range(BLOCK))
+    return (texts.withColumn("words", codes).drop(text)
+            .withColumn("blocks", F.expr(f"transform(if(size(words) < {LEAST}, cast(array() as array<int>), "
+                                         f"sequence(0, size(words) - {BLOCK})), i -> xxhash64({block}))")))
 
 
-def _seeds(texts: DataFrame, text: str, known: Column | None = None) -> DataFrame:
-    """(..., at, seed, common, around): the seeds of each text by word position ``at``.
+def _seeds(blocks: DataFrame, places: Column, known: Column | None = None) -> DataFrame:
+    """(..., at, around, seed): the seeds that begin at the given word positions.
 
-    ``common`` is the hash of the words that all masks mark; with ``known``, only positions whose
-    hash is in that bit map are kept.  ``around`` holds the words from ``WINDOW`` - ``SPAN`` before
-    the seed to as many after it.
+    With ``known``, only seeds in that bit map are kept.  ``around`` holds the words of every
+    stretch of ``WINDOW`` words with the seed's first block.
     """
-    codes = F.transform(F.split(F.lower(F.col(text)), r"[\s\p{Punct}]+"), lambda word: F.xxhash64(word))
-    places = F.expr(f"transform(if(size(words) < {SPAN}, cast(array() as array<int>), sequence(0, size(words) - {SPAN})), "
-                    f"i -> struct(i as at, {_hash(COMMON)} as common))")
-    if known is not None:
-        places = F.filter(places, lambda place: F.getbit(F.get(known, _map_word(place.common)), _map_bit(place.common)) == 1)
-    seeds = ", ".join(_hash([k for k, marked in enumerate(mask) if marked == "1"], str(n)) for n, mask in enumerate(MASKS))
-    around = f"transform(sequence(i - {_BEFORE}, i + {WINDOW - 1}), j -> if(j < 0, null, get(words, j)))"
-    made = f"transform(transform(places, p -> p.at), i -> struct(i as at, {_hash(COMMON)} as common, array({seeds}) as seeds, {around} as around))"
+    pairs = [f"if(i + {gap} < size(blocks), xxhash64({gap}, blocks[i], blocks[i + {gap}]), null)" for gap in GAPS]
+    made = F.expr(f"transform(places, i -> struct(i as at, array(xxhash64(0, blocks[i]), {', '.join(pairs)}) as seeds))")
+    if known is None:
+        # an item has seeds of one sort, by its length
+        made = F.expr(f"transform(places, i -> struct(i as at, if(size(words) < {WINDOW}, array(xxhash64(0, blocks[i])), array({', '.join(pairs)})) as seeds))")
+        wanted = lambda seed: seed.isNotNull()
+    else:
+        wanted = lambda seed: _is_marked(known, seed)
+    some = F.transform(made, lambda p: F.struct(p.at.alias("at"), F.filter(p.seeds, wanted).alias("seeds")))
+    around = f"transform(sequence(p.at - {_BEFORE}, p.at + {WINDOW - 1}), j -> if(j < 0, null, get(words, j)))"
     # a test for empty arrays before the explode would be pushed down and make all places twice
-    return (texts.withColumn("words", codes).drop(text).withColumn("places", places)
-            .withColumn("place", F.expr(made)).drop("words", "places").withColumn("place", F.explode_outer("place"))
+    return (blocks.withColumn("places", places).withColumn("place", some)
+            .withColumn("place", F.expr(f"transform(filter(place, p -> size(p.seeds) > 0), p -> struct(p.at as at, p.seeds as seeds, {around} as around))"))
+            .drop("words", "blocks", "places").withColumn("place", F.explode_outer("place"))
             .select("*", "place.*").drop("place").withColumn("seed", F.explode("seeds")).drop("seeds"))
 
 
@@ -66,9 +77,14 @@ def _map_bit(value: Column) -> Column:
     return value.bitwiseAND(63).cast("int")
 
 
-def _bit_map(common: DataFrame) -> Column:
+def _is_marked(known: Column, value: Column) -> Column:
+    return F.getbit(F.get(known, _map_word(value)), _map_bit(value)) == 1
+
+
+def _bit_map(hashes: DataFrame) -> Column:
     """Constant array of longs with one bit set for each hash; its size does not depend on their number."""
-    marks = common.select(_map_word(F.col("common")).alias("word"), _map_bit(F.col("common")).alias("bit"))
+    value = F.col(hashes.columns[0])
+    marks = hashes.select(_map_word(value).alias("word"), _map_bit(value).alias("bit"))
     filled = dict(marks.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))")).collect())
     return F.split(F.lit(",".join(str(filled.get(i, 0)) for i in range(MAP_WORDS))), ",").cast("array<bigint>")
 
@@ -84,16 +100,19 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str
 
     ``document`` is the ``document_key``; ``first_word`` is where the first agreeing seed stands.
     """
-    theirs = (_seeds(benchmark.filter(F.col(item).isNotNull())
-                     .select(F.col(item).alias("item"), F.col(item_text).alias("text")).distinct(), "text")
-              .select("seed", "common", "item", F.col("around").alias("theirs")).distinct())
-    ours = docs.select(document_key(key, text).alias("document"), F.col(text).alias("text"))
-    hits = _seeds(ours, "text", _bit_map(theirs)).join(theirs.drop("common"), "seed")
-    # every stretch of WINDOW words that holds the seed; an item shorter than that is compared as a whole
+    items = _blocks(benchmark.filter(F.col(item).isNotNull())
+                    .select(F.col(item).alias("item"), F.col(item_text).alias("text")).distinct(), "text")
+    every = F.expr("transform(blocks, (b, i) -> i)")
+    theirs = _seeds(items, every).select("seed", "item", F.col("around").alias("theirs")).distinct()
+    ours = _blocks(docs.select(document_key(key, text).alias("document"), F.col(text).alias("text")), "text")
+    blocks = _bit_map(items.select(F.explode("blocks")))
+    places = F.filter(every, lambda i: _is_marked(blocks, F.get("blocks", i)))
+    hits = _seeds(ours, places, _bit_map(theirs.select("seed"))).join(theirs, "seed")
+    # every stretch of WINDOW words that holds the block; an item shorter than that is compared as a whole
     agrees = F.expr(f"""exists(sequence(1, {_BEFORE + 1}), o -> aggregate(
         zip_with(slice(around, o, {WINDOW}), slice(theirs, o, {WINDOW}), (a, b) -> if(b is null or a = b, 0, 1)),
         0, (n, x) -> n + coalesce(x, 1)) <= {SUBSTITUTED}
-        and (forall(slice(theirs, o, {WINDOW}), b -> b is not null) or size(filter(theirs, b -> b is not null)) < {WINDOW}))""")
+        and size(filter(slice(theirs, o, {WINDOW}), b -> b is not null)) = least({WINDOW}, size(filter(theirs, b -> b is not null))))""")
     return (hits.filter(agrees).groupBy("document", "item")
             .agg(F.min("at").alias("first_word"), F.count_distinct("at").alias("n_windows")))
 
