@@ -13,6 +13,9 @@ place, and all windows of a text need only about one anchor in 200 bytes.
    shares with the last one put out, and so never compares known prefixes again.
 4. A piece that the merge meets twice repeats as a whole.  Pieces of one anchor that differ are
    compared window by window, by hash.
+5. Anchors in more than ``MANY`` places, as of a passage that much of the corpus quotes, are not
+   merged.  Their pieces are spread by content, and the windows of pieces that occur once by
+   window hash.  What repeats is joined before each exchange, so no task gets an anchor's list.
 
 Texts are read as UTF-8 bytes and matches never cross them.  Defined results: a null text is
 empty; repeated rows repeat each other; existing columns with the output names are replaced.
@@ -22,17 +25,21 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 from itertools import groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickledger.session import ensure_checkpoint_dir
 
 LENGTH = 400
 GRAM = 32
+MANY = 4096
+# Pieces whose windows are hashed at a time.
+_PIECES = 2000
 _BITS = 1 << 24
 _ODD = 0x9E3779B97F4A7C15
 
@@ -163,7 +170,69 @@ def _resolved(pieces: list[tuple[bytes, list]], length: int) -> Iterator[tuple[i
                 yield row, first + a, first + b - 1 + length
 
 
-def repeated(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = LENGTH) -> DataFrame:
+def _asked(pieces: pd.DataFrame, length: int) -> pd.DataFrame:
+    """Spans of these pieces that are known to repeat, and their distinct windows.
+
+    A span has ``n`` 0.  A window has ``n`` 1 and its place, or ``n`` 2 and no place (``end`` 0) when
+    its places are already among the spans.
+    """
+    data = [piece[8:] for piece in pieces["data"]]
+    sizes = np.fromiter(map(len, data), "int64", len(data))
+    counts = sizes - length + 1
+    begins = np.cumsum(counts) - counts
+    piece = np.repeat(np.arange(len(data)), counts)
+    offset = np.arange(len(piece)) - begins[piece]
+    hashes = window_hashes(np.frombuffer(b"".join(data), "uint8"), length)[(np.cumsum(sizes) - sizes)[piece] + offset]
+    _, one, which, often = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    whole = pieces["times"].to_numpy() > 1
+    again = whole[piece] | (often[which] > 1)
+
+    places = [np.frombuffer(p, "int64").reshape(-1, 2) for p in pieces["places"]]
+    owner = np.repeat(np.arange(len(data)), [len(p) for p in places])
+    row, first = np.concatenate(places).T
+    of_piece = np.cumsum([0, *map(len, places)])[:-1]
+    # pieces found once have one place and runs of repeated windows; the others repeat as a whole
+    runs = again & ~whole[piece]
+    starts = np.flatnonzero(runs & ((offset == 0) | ~np.roll(runs, 1)))
+    ends = np.flatnonzero(runs & ((offset == counts[piece] - 1) | ~np.roll(runs, -1)))
+    at, full = of_piece[piece[starts]], whole[owner]
+    rows = np.concatenate([row[full], row[at]])
+    start = np.concatenate([first[full], first[at] + offset[starts]])
+    end = np.concatenate([first[full] + sizes[owner[full]], first[at] + offset[ends] + length])
+    known = pd.DataFrame({"anchor": rows, "window": start, "n": 0, "row": rows, "start": start, "end": end})
+
+    at, settled = of_piece[piece[one]], np.bincount(which, again, len(one)) > 0
+    anchor = np.frombuffer(b"".join(p[:8] for p in pieces["data"]), ">i8").astype("int64")
+    start = first[at] + offset[one]
+    windows = pd.DataFrame({"anchor": anchor[piece[one]], "window": hashes[one].view("int64"), "n": 1 + settled,
+                            "row": row[at], "start": start, "end": np.where(settled, 0, start + length)})
+    return pd.concat([known, windows])
+
+
+def _spread(rows: DataFrame, cut_pieces, length: int) -> DataFrame:
+    """(row, start, end) of the repeated bytes at anchors with many places."""
+
+    def distinct_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            pieces: dict[bytes, list] = {}
+            for _, piece, place in cut_pieces(batch, True):
+                pieces.setdefault(piece, []).append(place)
+            yield pd.DataFrame({"piece": [blake2b(p, digest_size=16).digest() for p in pieces], "n": [len(p) for p in pieces.values()],
+                                "data": list(pieces), "places": [np.array(p, "int64").tobytes() for p in pieces.values()]})
+
+    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i in range(0, len(batch), _PIECES):
+                yield _asked(batch.iloc[i:i + _PIECES], length)
+
+    pieces = (rows.mapInPandas(distinct_pieces, "piece binary, n long, data binary, places binary")
+              .withColumn("times", F.sum("n").over(Window.partitionBy("piece"))).select("times", "data", "places"))
+    asked = pieces.mapInPandas(windows, "anchor long, window long, n long, row long, start long, end long")
+    return (asked.withColumn("times", F.sum("n").over(Window.partitionBy("anchor", "window")))
+            .filter("end > 0 and (n = 0 or times > 1)").select("row", "start", "end"))
+
+
+def repeated(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = LENGTH, many: int = MANY) -> DataFrame:
     """(row, spans): for each text with repeated passages, their byte ranges; ``row`` is ``row_key``."""
     spark = docs.sparkSession
 
@@ -172,23 +241,29 @@ def repeated(docs: DataFrame, text: str = "text", key: str = "doc_id", length: i
         for texts in batches:
             yield pd.Series([anchors((t or "").encode(), length)[0] for t in texts], dtype=object)
 
-    often = (docs.select(F.explode(anchor_hashes(F.col(text))).alias("anchor")).groupBy("anchor").count().filter("count > 1")
-             .select((F.pmod("anchor", F.lit(_BITS)) / 64).cast("int").alias("word"), F.pmod("anchor", F.lit(64)).cast("int").alias("bit"))
-             .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas())
-    marks = np.zeros(_BITS // 64, "int64")
-    marks[often["word"].to_numpy("int64")] = often["bits"].to_numpy("int64")
+    often = (docs.select(F.explode(anchor_hashes(F.col(text))).alias("anchor")).groupBy("anchor").agg(F.count("*").alias("places")).filter("places > 1")
+             .select("places", (F.pmod("anchor", F.lit(_BITS)) / 64).cast("int").alias("word"), F.pmod("anchor", F.lit(64)).cast("int").alias("bit"))
+             .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"),
+                                  F.expr(f"bit_or(if(places > {many}, shiftleft(1L, bit), 0L))").alias("crowded")).toPandas())
+    marks = np.zeros((2, _BITS // 64), "int64")
+    marks[:, often["word"].to_numpy("int64")] = often["bits"], often["crowded"]
     sent, targets = spark.sparkContext.broadcast(marks), 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
+    def cut_pieces(batch: pd.DataFrame, crowded: bool) -> Iterator[tuple[int, bytes, tuple[int, int]]]:
+        """(anchor, piece, place) at the repeated anchors with many places, or at the others."""
+        for row, value in zip(batch["row"].tolist(), batch["text"]):
+            data = (value or "").encode()
+            found, first, last = anchors(data, length)
+            place = found & (_BITS - 1)
+            bits, many_bits = sent.value[:, place >> 6]
+            for i in np.flatnonzero((many_bits if crowded else bits & ~many_bits) >> (place & 63) & 1).tolist():
+                yield int(found[i]), int(found[i]).to_bytes(8, "big", signed=True) + data[first[i]:last[i] + length], (row, int(first[i]))
+
     def sort_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             runs: dict[int, dict[bytes, list]] = {}
-            for row, value in zip(batch["row"].tolist(), batch["text"]):
-                data = (value or "").encode()
-                found, first, last = anchors(data, length)
-                place = found & (_BITS - 1)
-                for i in np.flatnonzero(sent.value[place >> 6] >> (place & 63) & 1).tolist():
-                    piece = int(found[i]).to_bytes(8, "big", signed=True) + data[first[i]:last[i] + length]
-                    runs.setdefault(int(found[i]) % targets, {}).setdefault(piece, []).append((row, int(first[i])))
+            for anchor, piece, place in cut_pieces(batch, False):
+                runs.setdefault(anchor % targets, {}).setdefault(piece, []).append(place)
             yield pd.DataFrame({"target": list(runs), "run": [pickle.dumps(front_coded(p)) for p in runs.values()]})
 
     def merge_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -204,6 +279,8 @@ def repeated(docs: DataFrame, text: str = "text", key: str = "doc_id", length: i
     rows = docs.select(row_key(key, text).alias("row"), F.col(text).alias("text"))
     spans = (rows.mapInPandas(sort_pieces, "target int, run binary").repartition("target")
              .mapInPandas(merge_runs, "row long, start long, end long"))
+    if marks[1].any():
+        spans = spans.unionByName(_spread(rows, cut_pieces, length))
     return spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
@@ -212,10 +289,10 @@ def row_key(key: str, text: str):
     return F.xxhash64(F.col(key), F.col(text))
 
 
-def cut(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = LENGTH) -> DataFrame:
+def cut(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = LENGTH, many: int = MANY) -> DataFrame:
     """Add ``kept`` (the remaining bytes), ``n_removed`` and ``n_spans`` (bytes and runs cut out)."""
     ensure_checkpoint_dir(docs.sparkSession)
-    found = repeated(docs, text, key, length).withColumnRenamed("row", "repeated_row")
+    found = repeated(docs, text, key, length, many).withColumnRenamed("row", "repeated_row")
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
     def without(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
