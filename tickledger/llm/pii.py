@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 KINDS = ["email", "ip", "card", "phone"]
 # What the field adds is reported under kinds of its own.
 LIKELY = {kind: f"likely_{kind}" for kind in KINDS}
-LONGEST = 16
+# Atoms in a segment; an address spelled with four dots has 27.
+LONGEST = 32
 _RULE_BONUS = 1e3
 
 # Each pattern starts only where a run of its characters starts, and never gives characters
@@ -39,7 +40,9 @@ _EMAIL = re.compile(r"(?<![A-Za-z0-9._%+-])" + _LOCAL), re.compile(_LOCAL)
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_STRETCH = re.compile(r"(?<![0-9(+])[+(]?[0-9][0-9 ().+-]{5,}[0-9]|(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?(?:@|[(\[]at[)\]])[^\n@]{3,80}")
+# After an at sign 80 characters are read, and then on to where no number, word or spelled address is cut.
+_WHOLE = r"[A-Za-z0-9@()\[\].+_%-]*+(?: ++(?:(?=[0-9(\[.+-])|(?<=[)\]] ))[A-Za-z0-9@()\[\].+_%-]++)*+"
+_STRETCH = re.compile(r"(?<![0-9(+])[+(]?[0-9][0-9 ().+-]{5,}[0-9]|(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?(?:@|[(\[]at[)\]])[^\n]{3,80}" + _WHOLE)
 _ATOMS = re.compile(r"[0-9]+|[A-Za-z]+|[^0-9A-Za-z]", re.S)
 
 # Made-up examples to learn from: # is a random digit, {kind:...} marks an entity.
@@ -82,29 +85,32 @@ class SpanField:
     """Semi-Markov field without label transitions: a score per kind for each candidate segment."""
 
     def __init__(self) -> None:
-        self.weights: dict[tuple[str, str], float] = {}
-
-    @staticmethod
-    def features(atoms: list[str], i: int, j: int) -> list[str]:
-        """Features of the whole span of atoms i to j and of what stands beside it."""
-        span = atoms[i:j]
-        shape = "".join("d" + str(len(a)) if a.isdigit() else "a" if a.isalpha() else a for a in span)
-        loose = re.sub(r"d\d+", "d", shape)
-        before, after = (atoms[i - 1] if i else "^"), (atoms[j] if j < len(atoms) else "$")
-        side = lambda a: "d" if a.isdigit() else "a" if a.isalpha() else a
-        digits = sum(len(a) for a in span if a.isdigit())
-        return ["any", f"shape{shape}", f"loose{loose}", f"digits{digits}", f"before{side(before)}", f"after{side(after)}",
-                f"ends{side(span[0])}{side(span[-1])}", f"at{'@' in span or 'at' in span}{'.' in span or 'dot' in span}"]
+        # one weight for each kind
+        self.weights: dict[str, list[float]] = {}
 
     def scores(self, atoms: list[str]) -> dict[int, list[tuple[int, str, float, list[str]]]]:
-        """Per segment end: (start, kind, score, features) of the candidates."""
+        """Per segment end: (start, kind, score, features) of the candidates.
+
+        Features tell of the whole span and of what stands beside it; they grow with the span from its end.
+        """
         out: dict[int, list] = {}
+        sides = ["d" if a.isdigit() else "a" if a.isalpha() else a for a in atoms]
+        beside, none = ["^", *sides, "$"], [0.0] * len(KINDS)
         for j in range(1, len(atoms) + 1):
-            for i in range(max(0, j - LONGEST), j):
-                if atoms[i] in " .-)" or atoms[j - 1] in " .-(+":
+            if atoms[j - 1] in " .-(+":
+                continue
+            shape, loose, digits, at, dot = "", "", 0, False, False
+            for i in range(j - 1, max(0, j - LONGEST) - 1, -1):
+                atom, side = atoms[i], sides[i]
+                size = len(atom) if side == "d" else 0
+                shape, loose, digits = (f"d{size}" if size else side) + shape, side + loose, digits + size
+                at, dot = at or atom in ("@", "at"), dot or atom in (".", "dot")
+                if atom in " .-)":
                     continue
-                found = self.features(atoms, i, j)
-                out.setdefault(j, []).extend((i, k, sum(self.weights.get((k, f), 0.0) for f in found), found) for k in KINDS)
+                found = ["any", f"shape{shape}", f"loose{loose}", f"digits{digits}", f"before{beside[i]}", f"after{beside[j + 1]}",
+                         f"ends{side}{sides[j - 1]}", f"at{at}{dot}"]
+                known = [self.weights[f] for f in found if f in self.weights]
+                out.setdefault(j, []).extend((i, k, s, found) for k, s in zip(KINDS, map(sum, zip(none, *known))))
         return out
 
     def learn(self, atoms: list[str], gold: set[tuple[int, int, str]], rate: float) -> None:
@@ -125,7 +131,8 @@ class SpanField:
                 step = ((i, j, kind) in gold) - math.exp(ahead[i] + s + behind[j] - ahead[n])
                 if abs(step) > 1e-4:
                     for f in features:
-                        self.weights[kind, f] = self.weights.get((kind, f), 0.0) * 0.9999 + rate * step
+                        own = self.weights.setdefault(f, [0.0] * len(KINDS))
+                        own[KINDS.index(kind)] = own[KINDS.index(kind)] * 0.9999 + rate * step
 
     def best(self, atoms: list[str], fixed: set[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
         """The best segmentation; ``fixed`` segments come first wherever they do not overlap."""
