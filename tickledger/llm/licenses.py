@@ -60,6 +60,14 @@ PLAIN = [("mit", "mit licen[cs]e"), ("mit", "permission is hereby granted free o
          ("proprietary", "unauthorized (copying|use|reproduction|distribution)"), ("proprietary", "no part of this (publication|book|work|document) may be reproduced"),
          ("proprietary", "(strictly )?confidential and proprietary"), ("copyright", "copyright( c)? [0-9]{4}( [0-9]{4})*"), ("copyright", "copyright( c)? by")]
 
+# Names of programs too, so a version after them is no license by itself.
+PROGRAMS = {"php", "python"}
+# Short names that mean a license only after a tag or a verb: label, name in words.
+SHORT = [("mit", "mit"), ("isc", "isc"), ("zlib", "zlib"), ("bsd", "bsd"), ("0bsd", "0bsd"), ("unlicense", "unlicense"), ("wtfpl", "wtfpl"),
+         ("python-2", "(python|psf) 2 0"), ("php-3.0", "php 3 0"), ("php-3.01", "php 3 01"),
+         *((label, label) for label, _, _ in GNU + VERSIONED if label not in PROGRAMS)]
+NAMED_BY = ["spdx license identifier ", "(licensed|released|distributed) under (the )?(terms of )?(the )?(gnu )?"]
+
 
 def rules() -> list[tuple[str, int, str]]:
     """(label, priority, phrase) of every rule; a lower number is a higher priority."""
@@ -75,9 +83,13 @@ def rules() -> list[tuple[str, int, str]]:
             out.append((label, 3, gnu + name))
             out += [(f"{label}-{v.replace(' ', '.')}", 2, f"{gnu}{name} {version}{v}( 0)?( only| or later| or any later version)?") for v in versions]
         out += [(f"{label}-{v.replace(' ', '.')}", 2, f"{label} {version}{v}") for v in versions]
+        out += [(f"{label}-{v.replace(' ', '.')}", 2, f"{label}v{v}") for v in versions]
     for label, name, versions in VERSIONED:
         out.append((label, 3, name))
-        out += [(f"{label}-{v.replace(' ', '.')}", 2, f"{name} {version}{v}") for v in versions]
+        for known in sorted({name, label} - PROGRAMS):
+            out += [(f"{label}-{v.replace(' ', '.')}", 2, f"{known} {version}{v}") for v in versions]
+    # a name with a version, or with a number of clauses, has a rule of its own
+    out += [(label, 3, f"{named}{name}(?!( software)?( licen[cs]e)?( v| version)? ?[0-9])") for named in NAMED_BY for label, name in SHORT]
     return out + [(label, 3, phrase) for label, phrase in PLAIN]
 
 
