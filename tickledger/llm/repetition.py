@@ -2,7 +2,7 @@
 
 For several lengths n, every window of n words gets a rolling hash (one multiply and add from
 the hashes for n - 1), repeated hashes mark their windows, and the characters of all words in
-marked windows are counted.  Lines are treated alike.  Everything is numpy over one text at a
+marked windows are counted.  Lines are treated alike.  Shares leave the first occurrence out.  Everything is numpy over one text at a
 time, so memory is bounded by the longest text.
 
 Words are runs of characters other than ASCII white space.  Defined results: a null text has
@@ -18,9 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Greatest share of a text's word characters inside repeated windows of so many words.  The
-# first occurrence counts too, so these are twice the limits customary for repeats alone.
-LIMITS = {5: 0.30, 6: 0.28, 7: 0.26, 8: 0.24, 9: 0.22, 10: 0.20}
+# Greatest share of a text's word characters inside windows of so many words that stood before.
+LIMITS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
 LINE_LIMIT = 0.30
 SHORT_WINDOW = 3
 SYMBOLS = "#*$%&|<>"
@@ -28,16 +27,21 @@ _SPACES = " \t\n\r\x0b\x0c"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _covered(hashes: np.ndarray, n: int, words: int) -> np.ndarray | None:
-    """Which words lie in a window whose hash occurs twice or more; None if there is none."""
-    order = np.argsort(hashes)
+def _covered(hashes: np.ndarray, n: int, words: int, first: bool) -> np.ndarray | None:
+    """Which words lie in a window whose hash occurs twice or more; None if there is none.
+
+    The first occurrence of each window counts only with ``first``.
+    """
+    order = np.argsort(hashes, kind="stable")
     ranked = hashes[order]
     same = ranked[1:] == ranked[:-1]
     if not same.any():
         return None
     starts = np.zeros(words + 1, "int32")
     repeated = np.zeros(len(hashes), bool)
-    repeated[order[1:][same]] = repeated[order[:-1][same]] = True
+    repeated[order[1:][same]] = True
+    if first:
+        repeated[order[:-1][same]] = True
     starts[:len(hashes)] += repeated
     starts[n:n + len(hashes)] -= repeated
     return np.cumsum(starts[:words]) > 0
@@ -62,7 +66,7 @@ def measure(text: str) -> tuple:
         rolling = rolling[:-1] * _BASE + word[n - 1:]
         if n != SHORT_WINDOW and n not in LIMITS:
             continue
-        covered = _covered(rolling, n, n_words)
+        covered = _covered(rolling, n, n_words, first=n == SHORT_WINDOW)
         if covered is None:
             break  # longer windows cannot repeat either
         if n == SHORT_WINDOW:
