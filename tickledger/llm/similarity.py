@@ -30,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickledger.operators.graph import connected_components
@@ -170,16 +170,21 @@ def _links(pairs: DataFrame, docs: DataFrame, text: str) -> DataFrame:
             .filter(100 * F.col("common") >= THRESHOLD * (F.size("one") + F.size("two") - F.col("common"))).select("src", "dst"))
 
 
+def _entries(members: DataFrame) -> DataFrame:
+    """(gram, set, n, at, block): the index lists, without n-grams of one set only; copies count as one set."""
+    sets = members.filter("n > 0").groupBy("set").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    everyone = sets.select("set", "n", F.posexplode("prefix").alias("at", "gram"))
+    shared = everyone.groupBy("gram").agg(F.min("set").alias("low"), F.max("set").alias("high")).filter("low != high").select("gram")
+    return (everyone.join(shared, "gram", "left_semi")
+            .withColumn("block", F.floor(F.log(F.col("n")) / math.log(100 / THRESHOLD))))
+
+
 def _clusters(docs: DataFrame, key: str, text: str) -> DataFrame:
     """(id, version, n, cluster) for each row: its text's hash, its set's size and a number for its group."""
     ensure_checkpoint_dir(docs.sparkSession)
     members = _prefixes(docs, key, text, common_counts(docs, text)).checkpoint()
 
-    everyone = members.filter("n > 0").select("set", "n", F.posexplode("prefix").alias("at", "gram"))
-    same = Window.partitionBy("gram")
-    entries = (everyone.withColumns({"low": F.min("set").over(same), "high": F.max("set").over(same)})
-               .filter("low != high").drop("low", "high").distinct()
-               .withColumn("block", F.floor(F.log(F.col("n")) / math.log(100 / THRESHOLD)))).checkpoint()
+    entries = _entries(members).checkpoint()
 
     # the most central set of each block of a list is compared with the block's members
     sharing = entries.groupBy("set").agg((F.count("*") / F.first("n")).alias("share"))
