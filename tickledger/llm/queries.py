@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickledger.llm import bpe, contamination, licenses, passages, pii, quality, repetition, secrets, similarity, urls
+from tickledger.llm import bpe, contamination, divergence, licenses, passages, pii, quality, repetition, secrets, similarity, urls
 
 # Hosts and paths to keep or drop; the longest fitting rule decides.
 URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
@@ -115,3 +115,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = passages.cut(read(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                         "n_removed", "n_spans", bpe.sha256("kept").alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the vocabularies of each language's sources lie apart, and the terms each source prefers."""
+    return divergence.audit(read(spark, data_dir, "documents").select("lang", "source", "text"))
