@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickledger.llm import bpe, contamination, divergence, licenses, passages, pii, quality, repetition, secrets, similarity, urls
+from tickledger.llm import bpe, contamination, divergence, language_model, licenses, passages, pii, quality, repetition, secrets, similarity, urls
 
 # Hosts and paths to keep or drop; the longest fitting rule decides.
 URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
@@ -120,3 +120,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the vocabularies of each language's sources lie apart, and the terms each source prefers."""
     return divergence.audit(read(spark, data_dir, "documents").select("lang", "source", "text"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 chance of every document by single words and by word pairs, learned from six documents in seven."""
+    remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
+    scored = language_model.score(read(spark, data_dir, "documents").select("doc_id", "text"), remainder != 2)
+    return scored.select("doc_id", (remainder == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
