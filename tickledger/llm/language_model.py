@@ -12,7 +12,7 @@ after every word sum to one.  A text ends with an end token, which is also what
    words, and quantised smoothed chances.  The next words of a context are numbered on from those of
    the context before, so the level is one rising sequence, and a pair is found by the successor of
    its number within the context's range.
-4. Each shard scores the tokens dealt to it, and the sums meet again by text.
+4. Each shard scores the tokens dealt to it and sends the sums back to the block of texts they came from.
 
 Words are runs of characters other than ASCII white space, A-Z in lower case.  Defined results: a null
 or blank text is its end token only; without learned texts every chance is 1; repeated rows have equal
@@ -24,12 +24,15 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +46,8 @@ SHARD = 2_000_000
 PRIOR = 200.0
 # Steps of a stored chance for each power of ten.
 STEPS = 4096
+# Partial sums are sent back in millionths.
+MICRO = 1_000_000
 _HELD = 500_000
 _RARE = 1 << 62
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -59,7 +64,7 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
 def word_counts(docs: DataFrame, text: str, learn: Column) -> DataFrame:
     """(word, n, tokens): counts of word hashes in learned texts; rows without a word count all tokens."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted() -> pa.RecordBatch:
             words, n = word_hashes(list(found)), np.fromiter(found.values(), "int64", len(found))
             return pa.RecordBatch.from_pydict({
@@ -78,7 +83,7 @@ def word_counts(docs: DataFrame, text: str, learn: Column) -> DataFrame:
                 found, seen = Counter(), 0
         yield counted()
 
-    return (docs.select(text, F.coalesce(learn, F.lit(False))).mapInArrow(count, "word long, n long, tokens long")
+    return (docs.select(text, F.coalesce(learn, F.lit(False))).mapInArrow(count_words, "word long, n long, tokens long")
             .groupBy("word").agg(F.sum("n").alias("n"), F.sum("tokens").alias("tokens")))
 
 
@@ -97,8 +102,10 @@ class Vocabulary:
             if held > common_words:
                 break
             self.least = 1 << size
-        common = counts.filter(F.col("word").isNotNull() & (F.col("n") >= self.least)).select("word", "n").toPandas().sort_values("word")
-        self.common, self.counts = common["word"].to_numpy("int64"), common["n"].to_numpy("int64")
+        common = counts.filter(F.col("word").isNotNull() & (F.col("n") >= self.least)).select("word", "n").toArrow()
+        words = common.column("word").to_numpy()
+        order = np.argsort(words)
+        self.common, self.counts = words[order], common.column("n").to_numpy()[order]
 
     def places(self, hashes: np.ndarray) -> np.ndarray:
         """Place of each word in the table, -1 for rarer ones."""
@@ -138,26 +145,30 @@ def _unpacked(data: bytes, columns: int) -> np.ndarray:
 
 
 def deal(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, shards: int, size: int) -> Iterator[pa.RecordBatch]:
-    """(shard, rows, learned, data): the pairs of many texts at a time, dealt by context."""
-    schema = pa.schema([("shard", pa.int32()), ("rows", pa.binary()), ("learned", pa.binary()), ("data", pa.binary())])
+    """(shard, home, rows, data): pairs dealt by context, a block of texts at a time.
+
+    ``home`` names the block.  ``data`` packs contexts (inverted in texts that are not learned), words
+    and the texts' numbers in the block; one row for each block has its ``rows`` in place of data.
+    """
+    schema = pa.schema([("shard", pa.int32()), ("home", pa.int64()), ("rows", pa.binary()), ("data", pa.binary())])
+    task, blocks = TaskContext.get().partitionId(), count()
 
     def dealt(rows: list[int], learned: list[bool], words: list[bytes], lengths: list[int]) -> pa.RecordBatch:
         hashes = word_hashes(words)
         place = vocabulary.places(hashes)
         word = np.where(place < 0, hashes >> 2 & _RARE - 1 | _RARE, place)
         context = np.concatenate([word[-1:], word[:-1]])  # every text ends alike, so its first word follows an end
-        doc = np.repeat(np.arange(len(rows)), lengths)
         parts = (1 + vocabulary.context_counts(context) // size).astype("uint64")
         mixed = context.view("uint64") * _ODD >> np.uint64(20)
         shard = ((mixed + (word.view("uint64") * _ODD >> np.uint64(24)) % parts) % np.uint64(shards)).astype("int64")
+        context = np.where(np.repeat(np.array(learned, bool), lengths), context, ~context)
         order = np.argsort(shard, kind="stable")
-        shard, context, word, doc = shard[order], context[order], word[order], doc[order]
+        shard, context, word, doc = shard[order], context[order], word[order], np.repeat(np.arange(len(rows)), lengths)[order]
         begins = np.flatnonzero(np.diff(shard, prepend=-1))
-        rows, learned, out = np.array(rows, "<i8"), np.array(learned, "uint8"), []
-        for a, b in zip(begins, [*begins[1:], len(shard)]):
-            own, number = np.unique(doc[a:b], return_inverse=True)
-            out.append({"shard": int(shard[a]), "rows": rows[own].tobytes(), "learned": learned[own].tobytes(),
-                        "data": _packed(context[a:b], word[a:b], np.diff(number, prepend=0))})
+        home = xxhash.xxh3_64_intdigest(f"{task} {next(blocks)}") >> 1
+        out = [{"shard": home % shards, "home": home, "rows": np.array(rows, "<i8").tobytes()}]
+        out += [{"shard": int(shard[a]), "home": home, "data": _packed(context[a:b], word[a:b], np.diff(doc[a:b], prepend=0))}
+                for a, b in zip(begins, [*begins[1:], len(shard)])]
         return pa.RecordBatch.from_pylist(out, schema)
 
     rows, learned, words, lengths = [], [], [], []
@@ -220,25 +231,43 @@ class PairTrie:
 
 
 def score_shard(shard: pa.Table, vocabulary: Vocabulary) -> pa.Table:
-    """(row, score, tokens): what a shard's tokens add to each text."""
-    rows, learned, parts, docs = [], [], [], 0
-    for own, known, data in zip(*(shard.column(c).to_pylist() for c in ("rows", "learned", "data"))):
-        part = _unpacked(data, 3)
-        parts.append(np.stack([part[0], part[1], np.cumsum(part[2]) + docs]))
-        rows.append(np.frombuffer(own, "<i8"))
-        learned.append(np.frombuffer(known, "uint8"))
-        docs += len(rows[-1])
+    """(home, rows, data): for each block what the shard's tokens add to its texts; lists of rows pass through."""
+    pairs = shard.filter(pc.is_valid(shard.column("data")))
+    lists = shard.filter(pc.is_valid(shard.column("rows"))).select(["home", "rows", "data"])
+    if not len(pairs):
+        return lists
+    parts = [_unpacked(data.as_py(), 3) for data in pairs.column("data")]
+    lengths = [part.shape[1] for part in parts]
     context, word, doc = np.concatenate(parts, axis=1)
     del parts
+    learned = context >= 0
+    context = np.where(learned, context, ~context)
     order = np.lexsort((word, context))
-    context, word, doc = context[order], word[order], doc[order]
+    context, word = context[order], word[order]
     new = (np.diff(context, prepend=-1) != 0) | (np.diff(word, prepend=-1) != 0)
     first = np.flatnonzero(new)
-    count = np.add.reduceat(np.concatenate(learned).astype("int64")[doc], first)
-    context, word, kept = context[first], word[first], count > 0
-    trie = PairTrie(context[kept], word[kept], count[kept], vocabulary)
-    score = trie.score(context, word)[np.cumsum(new) - 1]
-    return pa.table({"row": np.concatenate(rows), "score": np.bincount(doc, score, docs), "tokens": np.bincount(doc, minlength=docs)})
+    times = np.add.reduceat(learned[order].astype("int64"), first)
+    context, word, kept = context[first], word[first], times > 0
+    trie = PairTrie(context[kept], word[kept], times[kept], vocabulary)
+    scores = np.empty(len(order))
+    scores[order] = trie.score(context, word)[np.cumsum(new) - 1]
+    added, at = [], 0
+    for length in lengths:
+        steps, own = doc[at:at + length], scores[at:at + length]
+        begins = np.flatnonzero(np.concatenate([[True], steps[1:] > 0]))
+        added.append(_packed(steps[begins], np.rint(np.add.reduceat(own, begins) * -MICRO)))
+        at += length
+    return pa.concat_tables([lists, pa.table({"home": pairs.column("home"), "rows": pa.nulls(len(pairs), pa.binary()), "data": pa.array(added, pa.binary())})])
+
+
+def gather(block: pa.Table) -> pa.Table:
+    """(row, score) of a block's texts, from what the shards sent back."""
+    rows = np.concatenate([np.frombuffer(rows, "<i8") for rows in block.column("rows").drop_null().to_pylist()])
+    total = np.zeros(len(rows))
+    for data in block.column("data").drop_null():
+        steps, scores = _unpacked(data.as_py(), 2)
+        total[np.cumsum(steps)] -= scores / MICRO
+    return pa.table({"row": rows, "score": total})
 
 
 def score(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", common_words: int = COMMON_WORDS,
@@ -266,25 +295,21 @@ def score(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text
                 rows.append((len(hashes), len(known), float(sent.value.log_chance(sent.value.counts[known]).sum()), hashes[place < 0]))
             yield pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "rare"])
 
-    # a temporary name no table has; the structs become plain columns at the end
-    found = docs.select(F.struct(*docs.columns).alias("doc"), row.alias("row"), single_words(F.col(text)).alias("s"))
-    rare = (found.filter(F.size("s.rare") > 0).select("row", F.explode("s.rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
-            .join(counts.filter(F.col("word").isNotNull() & (F.col("n") < vocabulary.least)).select("word", "n"), "word", "left")
-            .withColumn("n", F.coalesce("n", F.lit(0))).groupBy("row")
-            .agg(F.sum(F.col("times") * F.log10((F.col("n") + 1) / F.lit(float(vocabulary.learned + vocabulary.words + 1)))).alias("rare_score"),
-                 F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"), F.sum("times").alias("rare_tokens")))
+    # equal rows have equal results, so one of them is looked up for all
+    singles = docs.select(row.alias("row"), single_words(F.col(text)).alias("s")).groupBy("row").agg(F.first("s").alias("s")).select("row", "s.*").checkpoint()
+    rare_counts = counts.filter(F.col("word").isNotNull() & (F.col("n") < vocabulary.least)).select("word", "n")
+    n = F.coalesce("n", F.lit(0))
+    rare = (singles.select("row", F.explode("rare").alias("word")).join(rare_counts, "word", "left").groupBy("row")
+            .agg(F.sum(F.log10((n + 1) / F.lit(float(vocabulary.learned + vocabulary.words + 1)))).alias("rare_score"), F.count_if(n > 0).alias("rare_known")))
 
     pairs = (docs.select(row.alias("row"), F.coalesce(learn, F.lit(False)).alias("learned"), F.col(text).alias("text"))
-             .mapInArrow(lambda batches: deal(batches, sent.value, shards, shard_tokens // 2), "shard int, rows binary, learned binary, data binary"))
-    scored = (pairs.groupBy("shard").applyInArrow(lambda shard: score_shard(shard, sent.value), "row long, score double, tokens long")
-              .groupBy("row").agg(F.sum("score").alias("score"), F.sum("tokens").alias("tokens")))
-
-    # equal rows share one sum, of which each gets its part
-    part = F.size("s.rare") / F.col("rare_tokens")
-    added = {"n_tokens": F.col("s.n_tokens"),
-             "n_known": F.col("s.n_known") + F.coalesce(F.round(F.col("rare_known") * part), F.lit(0)).cast("long"),
+             .mapInArrow(lambda batches: deal(batches, sent.value, shards, shard_tokens // 2), "shard int, home long, rows binary, data binary"))
+    scored = (pairs.groupBy("shard").applyInArrow(lambda shard: score_shard(shard, sent.value), "home long, rows binary, data binary")
+              .groupBy("home").applyInArrow(gather, "row long, score double").groupBy("row").agg(F.first("score").alias("score")))
+
+    added = {"n_tokens": F.col("n_tokens"), "n_known": F.col("n_known") + F.coalesce("rare_known", F.lit(0)),
              "train_tokens": F.lit(vocabulary.learned).cast("long"),
-             "base_score": F.col("s.base_score") + F.coalesce(F.col("rare_score") * part, F.lit(0.0)),
-             "score": F.col("score") * F.col("s.n_tokens") / F.col("tokens")}
+             "base_score": F.col("base_score") + F.coalesce("rare_score", F.lit(0.0)), "score": F.col("score")}
+    results = singles.join(rare, "row", "left").join(scored, "row").select("row", F.struct(*[c.alias(name) for name, c in added.items()]).alias("added"))
     kept = [F.col(f"doc.`{c}`") for c in docs.columns if c not in added]
-    return found.join(rare, "row", "left").join(scored, "row", "left").select(*kept, *[column.alias(name) for name, column in added.items()])
+    return docs.select(F.struct(*docs.columns).alias("doc"), row.alias("row")).join(results, "row").select(*kept, "added.*")
