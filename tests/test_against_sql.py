@@ -5,11 +5,14 @@ Run on the sf0.01 tables and on the odd copy (nulls, repeated rows, repeated key
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from tests.oracle import assert_same
 from tickledger.plans import ingest, ledger, prices, transfers
 
+FEBRUARY = {"time_start": "2026-02-10 00:00:00", "time_stop": "2026-02-20 00:00:00"}
 CASES = [
     (transfers.detect_transfers, transfers.DETECT_TRANSFERS_SQL),
     (transfers.detect_transfers_by_case, transfers.DETECT_TRANSFERS_BY_CASE_SQL),
@@ -36,9 +39,10 @@ CASES = [
     (ingest.ingest_price_snapshots, ingest.INGEST_PRICE_SNAPSHOTS_SQL),
     (ingest.load_report, ingest.LOAD_REPORT_SQL),
     (ingest.top_listings, ingest.TOP_LISTINGS_SQL),
-    (prices.prices_between, prices.PRICES_BETWEEN_SQL),
-    (prices.prices_for_symbol, prices.PRICES_FOR_SYMBOL_SQL),
-    (prices.recent_prices, prices.RECENT_PRICES_SQL),
+    (partial(prices.prices_between, **FEBRUARY), prices.PRICES_BETWEEN_SQL),
+    (partial(prices.prices_for_symbol, **FEBRUARY), prices.PRICES_FOR_SYMBOL_SQL),
+    (partial(prices.recent_prices, now="2026-02-15 12:00:00"), prices.RECENT_PRICES_SQL),
+    (partial(prices.compact_price_history, now="2026-03-01 00:00:00"), prices.COMPACT_PRICE_HISTORY_SQL),
     (prices.rollback_prices, prices.ROLLBACK_PRICES_SQL),
     (prices.price_rollup, prices.PRICE_ROLLUP_SQL),
     (prices.check_prices, prices.CHECK_PRICES_SQL),
@@ -61,7 +65,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
+@pytest.mark.parametrize("job,sql", CASES, ids=[getattr(job, "func", job).__name__ for job, _ in CASES])
 def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
     data_dir = str(data_root / folder)
     assert_same(job(spark, data_dir), data_dir, sql)

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickledger import schemas
-from tickledger.operators import correlation, dimension, forecast
+from tickledger.operators import correlation, dimension, forecast, lookups
 from tickledger.operators import prices as P
-from tickledger.session import output_path, run_path
-from tickledger.sources import price_store, tables, versioned
+from tickledger.session import output_path, run_path, use_utc
+from tickledger.sources import dated, price_store, tables
+from tickledger.sources.sinks import write_table
 
-# Example parameters used when a job is run without its own.
-EXAMPLE_RANGE = ("2026-02-10 00:00:00", "2026-02-20 00:00:00")
-EXAMPLE_NOW = "2026-02-15 12:00:00"
 EXAMPLE_ROLLBACK_TO = "2026-02-15 12:00:00"
 
 
@@ -21,45 +22,41 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.price_history(spark, data_dir)
 
 
-def stored_prices(spark: SparkSession, data_dir: str) -> str:
-    """Load the price history of ``data_dir`` into the date-partitioned store; return its path.
-
-    Idempotent: loads already stored are skipped, so only the first run writes.
-    """
-    path = output_path(spark, "price_history_store", data_dir)
-    price_store.append(_history(spark, data_dir), path)
-    return path
+def prices_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price history from its copy laid out by date, which first takes in files it does not hold yet."""
+    return dated.refresh(spark, tables.table_path(data_dir, "price_history"), output_path(spark, "price_history_by_day", data_dir), schemas.PRICE_HISTORY)
 
 
-def _range_scan(spark: SparkSession, data_dir: str, time_start, time_stop, store: str | None = None) -> DataFrame:
-    """Rows captured in [time_start, time_stop].
+def _range_scan(spark: SparkSession, data_dir: str, time_start, time_stop, now=None) -> DataFrame:
+    """Rows captured in [time_start, time_stop], read from the days that the range touches.
 
-    With ``store``, the path of a date-partitioned store that ``stored_prices`` loaded, only the
-    date partitions touched are read.  Without it the history itself is scanned with the bounds
-    pushed down to its row groups.  A query never loads the store.
+    Each omitted bound has its own default: an hour before ``now``, and ``now`` (the current time).
     """
-    rows = price_store.read(spark, store, time_start, time_stop) if store else _history(spark, data_dir)
-    return P.between(rows, time_start, time_stop)
+    use_utc(spark)
+    now = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
+    start = now - F.expr("INTERVAL 1 HOUR") if time_start is None else F.lit(time_start).cast("timestamp")
+    stop = now if time_stop is None else F.lit(time_stop).cast("timestamp")
+    days = F.col(price_store.PARTITION).between(F.to_date(start), F.to_date(stop))
+    return P.between(prices_by_day(spark, data_dir).filter(days), start, stop)
 
 
-def prices_between(spark: SparkSession, data_dir: str, time_start=EXAMPLE_RANGE[0],
-                   time_stop=EXAMPLE_RANGE[1], store: str | None = None) -> DataFrame:
+def prices_between(spark: SparkSession, data_dir: str, time_start=None, time_stop=None) -> DataFrame:
     """All observations captured in [time_start, time_stop], repeated rows included."""
-    return P.observations(_range_scan(spark, data_dir, time_start, time_stop, store))
+    return P.observations(_range_scan(spark, data_dir, time_start, time_stop))
 
 
 def first_asset_symbol(prices: DataFrame) -> DataFrame:
-    """One-row frame holding the symbol of the row with the smallest asset id."""
-    return prices.filter(F.col("metadata.id").isNotNull()).select(
-        F.min_by("metadata.symbol", F.struct("metadata.id", "timestamp")).alias("symbol"))
+    """One-row frame with the earliest symbol of the smallest asset id, among rows that have a symbol."""
+    return prices.filter(F.col("metadata.id").isNotNull() & F.col("metadata.symbol").isNotNull()).select(
+        F.min_by("metadata.symbol", F.struct("metadata.id", "timestamp", "metadata.symbol")).alias("symbol"))
 
 
 def prices_for_symbol(spark: SparkSession, data_dir: str, symbol: str | None = None, currency: str = "USD",
-                      time_start=EXAMPLE_RANGE[0], time_stop=EXAMPLE_RANGE[1]) -> DataFrame:
+                      time_start=None, time_stop=None) -> DataFrame:
     """Observations of one symbol and currency in [time_start, time_stop].
 
-    Without a symbol, the symbol of the smallest asset id is used; it is joined
-    in as a one-row frame, so the plan stays lazy.
+    Without a symbol, that of the smallest asset id is used; it is joined in as a one-row frame, so
+    the plan stays lazy.
     """
     rows = _range_scan(spark, data_dir, time_start, time_stop)
     if symbol is not None:
@@ -70,12 +67,25 @@ def prices_for_symbol(spark: SparkSession, data_dir: str, symbol: str | None = N
     return P.observations(picked)
 
 
-def recent_prices(spark: SparkSession, data_dir: str, now=EXAMPLE_NOW, symbol: str | None = None,
-                  currency: str | None = None) -> DataFrame:
+def recent_prices(spark: SparkSession, data_dir: str, now=None, symbol: str | None = None, currency: str | None = None) -> DataFrame:
     """Observations of the hour up to ``now`` (None: the current time), all assets or one symbol."""
-    stop = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
-    rows = _range_scan(spark, data_dir, stop - F.expr("INTERVAL 1 HOUR"), stop)
-    return P.observations(P.recent(rows, now, symbol, currency))
+    rows = _range_scan(spark, data_dir, None, None, now)
+    return P.observations(rows if symbol is None else P.for_symbol(rows, symbol, currency or "USD"))
+
+
+def price_lookups(spark: SparkSession, data_dir: str, requests: Sequence[Mapping] = ({},), now=None) -> DataFrame:
+    """Answers to many requests in one scan; each may give symbol, currency, time_start and time_stop."""
+    use_utc(spark)
+    now = dt.datetime.now(dt.timezone.utc) if now is None else lookups.utc(now)
+    return lookups.answer(prices_by_day(spark, data_dir), requests, now)
+
+
+def compact_price_history(spark: SparkSession, data_dir: str, now=None, keep: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
+    """The series with rows older than ``keep`` thinned to the last of each hour, written to a new location by date."""
+    use_utc(spark)
+    now = dt.datetime.now(dt.timezone.utc) if now is None else now
+    kept = lookups.thinned(_history(spark, data_dir), now, keep)
+    return write_table(price_store.with_partition(kept), run_path(spark, "compact_prices"), [price_store.PARTITION]).select(*kept.columns)
 
 
 def rollback_prices(spark: SparkSession, data_dir: str, to=EXAMPLE_ROLLBACK_TO) -> DataFrame:
@@ -219,8 +229,8 @@ WHERE timestamp BETWEEN TIMESTAMPTZ '2026-02-10 00:00:00+00' AND TIMESTAMPTZ '20
 
 PRICES_FOR_SYMBOL_SQL = f"""
 SELECT {_OBS} FROM price_history
-WHERE metadata.symbol = (SELECT arg_min(metadata.symbol, (metadata.id, timestamp)) FROM price_history
-                         WHERE metadata.id IS NOT NULL)
+WHERE metadata.symbol = (SELECT arg_min(metadata.symbol, (metadata.id, timestamp, metadata.symbol)) FROM price_history
+                         WHERE metadata.id IS NOT NULL AND metadata.symbol IS NOT NULL)
   AND metadata.currency = 'USD'
   AND timestamp BETWEEN TIMESTAMPTZ '2026-02-10 00:00:00+00' AND TIMESTAMPTZ '2026-02-20 00:00:00+00'
 """
@@ -230,6 +240,18 @@ SELECT {_OBS} FROM price_history
 WHERE timestamp BETWEEN TIMESTAMPTZ '2026-02-15 11:00:00+00' AND TIMESTAMPTZ '2026-02-15 12:00:00+00'
 """
 
+COMPACT_PRICE_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM price_history)
+SELECT * FROM d
+QUALIFY timestamp >= TIMESTAMPTZ '2026-02-22 00:00:00+00' OR row_number() OVER (
+  PARTITION BY metadata.id, metadata.currency, time_bucket(INTERVAL 1 HOUR, timestamp::TIMESTAMP),
+    timestamp >= TIMESTAMPTZ '2026-02-22 00:00:00+00'
+  ORDER BY timestamp DESC, last_updated DESC NULLS LAST, price DESC NULLS LAST, volume_24h DESC NULLS LAST,
+    market_cap DESC NULLS LAST, circulating_supply DESC NULLS LAST, total_supply DESC NULLS LAST,
+    max_supply DESC NULLS LAST, metadata.name DESC NULLS LAST, metadata.symbol DESC NULLS LAST,
+    metadata.slug DESC NULLS LAST, load_id DESC NULLS LAST) = 1
+"""
+
 ROLLBACK_PRICES_SQL = """
 SELECT * FROM price_history WHERE timestamp <= TIMESTAMPTZ '2026-02-15 12:00:00+00'
 """
