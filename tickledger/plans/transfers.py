@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickledger.operators import matching, transfers
+from tickledger.operators import matching, recovery, transfers
 from tickledger.operators.ordering import global_row_number
-from tickledger.session import output_path
+from tickledger.session import ensure_checkpoint_dir, output_path
 from tickledger.sources import tables
 from tickledger.sources.sinks import write_table
 
@@ -257,3 +257,18 @@ WHERE r.direction IN ('in', 'out')
   AND NOT EXISTS (SELECT 1 FROM used u WHERE u.case_id = r.case_id AND u.direction = r.direction
                   AND u.tx_id IS NOT DISTINCT FROM r.tx_id)
 """
+
+
+def _open_rows(ledger: DataFrame) -> DataFrame:
+    return recovery.open_rows(ledger, transfers.detect_transfers(ledger, by=["case_id"])).checkpoint()
+
+
+def recover_missed_transfers(spark: SparkSession, data_dir: str, max_delay: int = 3600, max_fee: float = 0.01) -> DataFrame:
+    """Likely transfers among rows the two-pass matcher left over, written to a table.
+
+    A deposit may arrive up to ``max_delay`` seconds late and differ by ``max_fee`` of the withdrawal.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = _open_rows(tables.wallet_ledger(spark, data_dir))
+    found = recovery.recovered(rows, recovery.late_or_reduced(rows, max_delay, max_fee))
+    return write_table(found, output_path(spark, "recovered_transfers", data_dir, str(max_delay), str(max_fee)))
