@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickledger.operators import graph, transfers
+from tickledger.operators import cost_basis, graph, recovery, transfers
 from tickledger.operators import ledger as L
-from tickledger.session import output_path
+from tickledger.session import ensure_checkpoint_dir, output_path
 from tickledger.sources import tables, uploads
 from tickledger.sources.sinks import write_table
 
@@ -67,6 +67,29 @@ def transfer_match_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.match_rate_daily(ledger, _pairs(ledger))
 
 
+def _asset_prices(spark: SparkSession, data_dir: str, asset_id: int | None) -> DataFrame:
+    """USD and other prices of the ledger's asset; without an id, of the smallest one in the price history."""
+    history = tables.price_history(spark, data_dir)
+    if asset_id is not None:
+        return history.filter(F.col("metadata.id") == asset_id)
+    smallest = history.agg(F.min("metadata.id").alias("_asset"))
+    return history.join(F.broadcast(smallest), F.col("metadata.id") == F.col("_asset"), "left_semi")
+
+
+def fifo_cost_basis(spark: SparkSession, data_dir: str, asset_id: int | None = None) -> DataFrame:
+    """Proceeds and first-in-first-out cost of every sale, transfers between wallets left out.
+
+    Transfers are the two-pass pairs and the late or reduced ones recovered from the rest.
+    """
+    ensure_checkpoint_dir(spark)
+    ledger = _ledger(spark, data_dir)
+    rows = recovery.open_rows(ledger, _pairs(ledger)).checkpoint()
+    moved = recovery.late_or_reduced(rows).select(F.explode(F.array("seq_out", "seq_in")).alias("seq"))
+    traded = rows.join(moved, "seq", "left_anti")
+    priced = traded.join(cost_basis.prices_at(traded, _asset_prices(spark, data_dir, asset_id), F.col("metadata.id")), "time", "left")
+    return cost_basis.fifo(priced)
+
+
 def transfer_value_usd(spark: SparkSession, data_dir: str, asset_id: int | None = None) -> DataFrame:
     """Detected transfers valued at the asset's latest USD price at or before the transfer.
 
