@@ -28,6 +28,7 @@ CASES = [
     (ledger.wallet_daily_activity, ledger.WALLET_DAILY_ACTIVITY_SQL),
     (ledger.wallet_pair_transfer_totals, ledger.WALLET_PAIR_TRANSFER_TOTALS_SQL),
     (ledger.wallet_net_flow, ledger.WALLET_NET_FLOW_SQL),
+    (ledger.wallet_balance_usd_daily, ledger.WALLET_BALANCE_USD_DAILY_SQL),
     (ledger.transfer_match_rate_daily, ledger.TRANSFER_MATCH_RATE_DAILY_SQL),
     (ledger.transfer_value_usd, ledger.TRANSFER_VALUE_USD_SQL),
     (ledger.wallet_usd_flow_daily, ledger.WALLET_USD_FLOW_DAILY_SQL),

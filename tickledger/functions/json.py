@@ -8,7 +8,7 @@ exactly the "key exists, nulls allowed" test the ingest rules need.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Leading type names that schema_of_variant gives for JSON numbers.
@@ -17,11 +17,25 @@ _INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 
 
 def parse(text: Column) -> Column:
-    """Text to VARIANT; null for anything that is not exactly one valid JSON value."""
-    # the parser stops after a complete value, so text behind it only shows inside brackets
-    alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
-             & F.try_parse_json(F.concat(F.lit('{"b":'), text, F.lit("}"))).isNotNull())
-    return F.when(alone, F.try_parse_json(text))
+    """Text to VARIANT; null for anything that is not exactly one valid JSON value.
+
+    The parser stops after a complete value, so text behind it would go unseen.  The text is therefore
+    parsed as the one element of a list inside an object, which must end as it was meant to.
+    """
+    whole = F.try_parse_json(F.concat(F.lit('{"value":['), text, F.lit('],"end":0}')))
+
+    def alone(v: Column) -> Column:
+        complete = ((F.size(F.try_variant_get(v, "$", "map<string,variant>")) == 2) & F.try_variant_get(v, "$.end", "int").isNotNull()
+                    & (F.size(F.try_variant_get(v, "$.value", "array<variant>")) == 1))
+        return F.when(complete, F.try_variant_get(v, "$.value[0]", "variant"))
+
+    # a lambda's argument is computed once, however often it is used
+    return F.transform(F.array(whole), alone)[0]
+
+
+def with_parsed(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the parsed text as a column that later steps read; Spark would copy a plain expression into each use."""
+    return df.select("*", F.explode(F.array(parse(F.col(text)))).alias(name))
 
 
 def path_of(*keys: str) -> str:

@@ -35,3 +35,8 @@ def ledger_time(timestamp: Column) -> Column:
         F.try_to_timestamp(timestamp, F.lit("yyyy-MM-dd HH:mm:ss 'UTC'")),
         F.try_to_timestamp(timestamp, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")),
     )
+
+
+def same_time_text(timestamp: Column) -> Column:
+    """One text for both spellings of a ledger time; any other text stays apart from all of these."""
+    return F.coalesce(F.concat(F.lit("at "), F.unix_seconds(ledger_time(timestamp)).cast("string")), F.concat(F.lit("as written "), timestamp))

@@ -50,8 +50,7 @@ def decode(responses: DataFrame) -> DataFrame:
 
     ``reason`` is the first failing envelope rule, null for an accepted response.
     """
-    v = J.parse(F.col("body"))
-    parsed = responses.withColumn("v", v)
+    parsed = J.with_parsed(responses, "body", "v")
     status = J.get(F.col("v"), "status")
     code = J.get(F.col("v"), "status", "error_code")
     data = J.get(F.col("v"), "data")

@@ -149,9 +149,8 @@ def flag_paired(rows: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def wallet_net_flow(ledger: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per wallet: total in, total out, net, and the matched part of each side."""
-    rows = first_deliveries(ledger).filter(
-        F.col("direction").isin(DEPOSIT, WITHDRAWAL) & F.col("amount").isNotNull() & ~F.isnan("amount"))
-    rows = flag_paired(rows, pairs)
+    rows = flag_paired(first_deliveries(ledger).filter(F.col("direction").isin(DEPOSIT, WITHDRAWAL)), pairs)
+    rows = rows.withColumn("amount", F.nanvl("amount", F.lit(None)))  # a wallet without usable amounts has zeros
     zero = F.lit(0.0)
     is_in = F.col("direction") == DEPOSIT
     is_out = F.col("direction") == WITHDRAWAL
@@ -164,6 +163,24 @@ def wallet_net_flow(ledger: DataFrame, pairs: DataFrame) -> DataFrame:
                       "matched_in", "matched_out")
 
 
+def daily_balances(ledger: DataFrame) -> DataFrame:
+    """Every wallet's balance at the end of each day, from its first counted row to the ledger's last day.
+
+    Days are summed first, so the running balance and its days without rows follow from one row for
+    each wallet and active day.
+    """
+    summable = F.col("amount").isNotNull() & ~F.isnan("amount")
+    signed = F.when(summable, F.when(F.col("direction") == DEPOSIT, F.col("amount")).otherwise(-F.col("amount")))
+    daily = (first_deliveries(ledger).filter(F.col("direction").isin(DEPOSIT, WITHDRAWAL)).withColumn("day", ledger_day(F.col("timestamp")))
+             .filter(F.col("day").isNotNull()).groupBy("wallet_id", "day").agg(F.coalesce(F.sum(signed), F.lit(0.0)).alias("change")))
+    by_day = Window.partitionBy("wallet_id").orderBy("day")
+    last = daily.agg(F.max("day").alias("last_day"))
+    held = (daily.withColumn("total", F.sum("change").over(by_day)).withColumn("next_day", F.lead("day").over(by_day))
+            .join(F.broadcast(last)).withColumn("until", F.coalesce(F.date_sub("next_day", 1), "last_day")))
+    # adding zero turns a negative zero into a plain one
+    return held.select("wallet_id", F.explode(F.sequence("day", "until")).alias("day"), (F.round("total", 8) + 0.0).alias("balance"))
+
+
 def match_rate_daily(ledger: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per day: deposits, withdrawals, how many of them were paired, and the match rate."""
     rows = ledger.filter(F.col("direction").isin(DEPOSIT, WITHDRAWAL) & F.col("timestamp").isNotNull())

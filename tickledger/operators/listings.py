@@ -112,3 +112,31 @@ def feed_gaps(decoded: DataFrame, max_gap_seconds: int = 1200) -> DataFrame:
     seconds = (F.unix_micros("b") - F.unix_micros("a")) / 1_000_000
     return pairs.select(F.col("a").alias("gap_start"), F.col("b").alias("gap_end"),
                         F.floor(seconds).cast("bigint").alias("gap_seconds")).filter(seconds > max_gap_seconds)
+
+
+def top_page_churn(decoded: DataFrame) -> DataFrame:
+    """Assets on just one of two consecutive top pages, compared to the depth that both reach.
+
+    A top page is an accepted response in which some asset has rank 1.  Each page finds the one before it
+    within its day, and across days over a summary with one row for each day; its assets then count as
+    later ones for itself and as earlier ones for the next page.
+    """
+    listings = ingest.explode_listings(decoded)
+    ranks = (listings.select("response_id", "fetched_at", ingest.listing_id(F.col("listing")).alias("id"),
+                             J.integer(J.get(F.col("listing"), "market_rank")).alias("market_rank"))
+             .filter("id is not null and market_rank is not null").groupBy("response_id", "fetched_at", "id").agg(F.min("market_rank").alias("market_rank")))
+    page = F.struct("fetched_at", "response_id", "reach")
+    pages = (ranks.groupBy("response_id", "fetched_at").agg(F.max("market_rank").alias("reach"), F.count_if(F.col("market_rank") == 1).alias("tops"))
+             .filter("tops > 0").select(F.to_date("fetched_at").alias("day"), page.alias("page")))
+    days = pages.groupBy("day").agg(F.max("page").alias("last"))
+    days = days.select("day", F.lag("last").over(Window.orderBy("day")).alias("day_before"))
+    before = F.coalesce(F.lag("page").over(Window.partitionBy("day").orderBy("page")), "day_before")
+    steps = (pages.join(days, "day").select("page", before.alias("before")).filter("before is not null")
+             .select("page.response_id", "page.fetched_at", F.col("before.response_id").alias("previous_response_id"), F.least("page.reach", "before.reach").alias("depth")))
+    shown = ranks.select(F.col("response_id").alias("shown_id"), "id", "market_rank")
+    sides = steps.withColumn("side", F.explode(F.array(F.struct(F.col("response_id").alias("shown_id"), F.lit("entered").alias("change")),
+                                                       F.struct(F.col("previous_response_id").alias("shown_id"), F.lit("left").alias("change")))))
+    placed = sides.select("*", "side.*").drop("side").join(shown, "shown_id").filter("market_rank <= depth")
+    return (placed.groupBy("response_id", "id", "depth", "fetched_at", "previous_response_id")
+            .agg(F.count("*").alias("pages"), F.max("change").alias("change"), F.max("market_rank").alias("market_rank")).filter("pages = 1")
+            .select("response_id", "id", "change", "market_rank", "depth", "fetched_at", "previous_response_id"))

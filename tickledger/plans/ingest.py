@@ -105,6 +105,11 @@ def rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.rank_history(_decoded(spark, data_dir))
 
 
+def listing_churn_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assets that entered or left the provider's top page from one accepted response to the next."""
+    return listings.top_page_churn(_decoded(spark, data_dir))
+
+
 def assets_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct assets per provider tag."""
     return listings.assets_per_tag(_decoded(spark, data_dir))

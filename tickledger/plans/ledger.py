@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickledger.operators import cost_basis, graph, recovery, transfers
@@ -90,6 +90,18 @@ def fifo_cost_basis(spark: SparkSession, data_dir: str, asset_id: int | None = N
     return cost_basis.fifo(priced)
 
 
+def wallet_balance_usd_daily(spark: SparkSession, data_dir: str, asset_id: int | None = None) -> DataFrame:
+    """Every wallet's balance at the end of each day and its value at the asset's last price until then."""
+    balances = L.daily_balances(_ledger(spark, data_dir))
+    quotes = _asset_prices(spark, data_dir, asset_id).filter((F.col("metadata.currency") == "USD") & F.col("price").isNotNull())
+    closes = quotes.groupBy(F.to_date("timestamp").alias("day")).agg(F.max(F.struct("timestamp", "last_updated", "price")).alias("close"))
+    # one row for each day, so the calendar's size is set by the time span
+    until = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    values = (balances.select("day").distinct().join(closes, "day", "full")
+              .select("day", F.last("close", ignorenulls=True).over(until)["price"].alias("price_usd")))
+    return balances.join(values, "day", "left").select("wallet_id", "day", "balance", "price_usd", (F.col("balance") * F.col("price_usd")).alias("value_usd"))
+
+
 def transfer_value_usd(spark: SparkSession, data_dir: str, asset_id: int | None = None) -> DataFrame:
     """Detected transfers valued at the asset's latest USD price at or before the transfer.
 
@@ -185,15 +197,27 @@ def detect_transfers_from_uploads(spark: SparkSession, data_dir: str) -> DataFra
     for a malformed transaction.
     """
     decoded = uploads.decode(tables.ledger_uploads(spark, data_dir))
-    root = output_path(spark, "upload_transfers", data_dir)
-    decoded.filter(F.col("shape") == "invalid").select("upload_id", "uploaded_at") \
-        .write.mode("overwrite").parquet(root + "/unreadable_uploads")
+    return _match_decoded(decoded, output_path(spark, "upload_transfers", data_dir), "upload_id", "uploaded_at")
+
+
+def _match_decoded(decoded: DataFrame, root: str, *reported: str) -> DataFrame:
+    """Pairs of all usable cases; writes them, the unreadable documents and the dropped cases under ``root``."""
+    write_table(decoded.filter(F.col("shape") == "invalid").select(*reported), root + "/unreadable_uploads")
     txs = uploads.transactions(decoded)
-    txs.filter(~F.col("case_ok")).groupBy("upload_id", "case_no").agg(
-        F.count_if(~F.col("ok")).alias("bad_tuples")).write.mode("overwrite").parquet(root + "/dropped_cases")
+    write_table(txs.filter(~F.col("case_ok")).groupBy("upload_id", "case_no").agg(F.count_if(~F.col("ok")).alias("bad_tuples")), root + "/dropped_cases")
     ledger = txs.filter(F.col("case_ok")).drop("ok", "case_ok")
-    pairs = transfers.detect_transfers(ledger, by=["upload_id", "case_no"])
-    return write_table(pairs, root + "/pairs")
+    return write_table(transfers.detect_transfers(ledger, by=["upload_id", "case_no"]), root + "/pairs")
+
+
+def detect_transfers_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Two-pass transfer pairs of every usable case in a folder of ledger files, with two reports.
+
+    Reports: files that are not readable JSON of a known shape, and cases dropped for a malformed
+    transaction.  An unusable file never stops the others.
+    """
+    decoded = uploads.decode(uploads.ledger_files(spark, folder))
+    root = output_path(spark, "file_transfers", folder)
+    return _match_decoded(decoded, root, "upload_id").withColumnRenamed("upload_id", "file")
 
 
 # Reference SQL (DuckDB) for the ledger jobs.
@@ -219,6 +243,31 @@ r AS (
 SELECT * FROM r WHERE reason IS NOT NULL
 """
 
+WALLET_BALANCE_USD_DAILY_SQL = """
+WITH fd AS (
+  SELECT *, try_cast(left(timestamp, 10) AS DATE) AS day FROM wallet_ledger
+  QUALIFY tx_id IS NULL OR row_number() OVER (PARTITION BY tx_id ORDER BY seq) = 1
+),
+c AS (
+  SELECT wallet_id, day, CASE WHEN amount IS NULL OR isnan(amount) THEN 0 WHEN direction = 'in' THEN amount ELSE -amount END AS change
+  FROM fd WHERE direction IN ('in', 'out') AND day IS NOT NULL
+),
+grid AS (
+  SELECT wallet_id, unnest(generate_series(min(day), (SELECT max(day) FROM c), INTERVAL 1 DAY))::DATE AS day FROM c GROUP BY wallet_id
+),
+b AS (
+  SELECT g.wallet_id, g.day, (SELECT coalesce(sum(change), 0) FROM c WHERE c.wallet_id IS NOT DISTINCT FROM g.wallet_id AND c.day <= g.day) AS balance
+  FROM grid g
+),
+q AS (
+  SELECT timestamp::TIMESTAMP::DATE AS day, price FROM price_history
+  WHERE metadata.id = (SELECT min(metadata.id) FROM price_history) AND metadata.currency = 'USD' AND price IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY timestamp::TIMESTAMP::DATE ORDER BY timestamp DESC, last_updated DESC NULLS LAST, price DESC) = 1
+)
+SELECT b.wallet_id, b.day, round(b.balance, 8) AS balance, q.price AS price_usd, round(b.balance, 8) * q.price AS value_usd
+FROM b ASOF LEFT JOIN q ON b.day >= q.day
+"""
+
 DUPLICATE_TX_IDS_SQL = """
 SELECT tx_id, count(*) AS rows, count(DISTINCT case_id) AS cases,
   count(DISTINCT (wallet_id, timestamp, direction, amount)) AS contents, min(seq) AS first_seq, max(seq) AS last_seq
@@ -273,9 +322,9 @@ used AS (
 
 WALLET_NET_FLOW_SQL = _with_pairs(_PAIRED_ROWS_SQL + "," + _FIRST_DELIVERIES_SQL + """,
 c AS (
-  SELECT fd.*, EXISTS (SELECT 1 FROM used u WHERE u.case_id = fd.case_id AND u.direction = fd.direction
+  SELECT fd.* REPLACE (CASE WHEN NOT isnan(amount) THEN amount END AS amount), EXISTS (SELECT 1 FROM used u WHERE u.case_id = fd.case_id AND u.direction = fd.direction
                        AND u.tx_id IS NOT DISTINCT FROM fd.tx_id) AS paired
-  FROM fd WHERE direction IN ('in', 'out') AND amount IS NOT NULL AND NOT isnan(amount)
+  FROM fd WHERE direction IN ('in', 'out')
 )
 SELECT wallet_id,
   coalesce(sum(amount) FILTER (WHERE direction = 'in'), 0) AS total_in,

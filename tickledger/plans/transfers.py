@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickledger.functions.ledger import same_time_text
 from tickledger.operators import matching, recovery, transfers
 from tickledger.operators.ordering import global_row_number
 from tickledger.session import ensure_checkpoint_dir, output_path
@@ -125,6 +126,45 @@ def transfer_group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.col("deposits") * F.col("withdrawals")).cast("bigint").alias("candidates"))
 
 
+def recover_missed_transfers(spark: SparkSession, data_dir: str, max_delay: int = 3600, max_fee: float = 0.01) -> DataFrame:
+    """Likely transfers among rows the two-pass matcher left over, written to a table.
+
+    A deposit may arrive up to ``max_delay`` seconds late and differ by ``max_fee`` of the withdrawal.
+    """
+    ensure_checkpoint_dir(spark)
+    ledger = tables.wallet_ledger(spark, data_dir)
+    rows = recovery.open_rows(ledger, transfers.detect_transfers(ledger, by=["case_id"])).checkpoint()
+    found = recovery.recovered(rows, recovery.late_or_reduced(rows, max_delay, max_fee))
+    return write_table(found, output_path(spark, "recovered_transfers", data_dir, str(max_delay), str(max_fee)))
+
+
+def _paired_rows(ledger: DataFrame, rule: str) -> DataFrame:
+    """(case_id, seq_out, seq_in) of the rows that a matching rule pairs."""
+    if rule == "two_pass":
+        return transfers.two_pass_pairs(ledger, by=["case_id"]).select("case_id", "seq_out", "seq_in")
+    rows = matching.first_rows_per_id(ledger).select("case_id", "tx_id", "seq")
+    out, into = rows.toDF("case_id", "tx_id_out", "seq_out"), rows.toDF("case_id", "tx_id_in", "seq_in")
+    return matching.first_occurrence(ledger).join(out, ["case_id", "tx_id_out"]).join(into, ["case_id", "tx_id_in"]).select("case_id", "seq_out", "seq_in")
+
+
+def transfer_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per case and matching rule: pairs with times as written, with both time spellings equal, and those spelled apart."""
+    ledger = tables.wallet_ledger(spark, data_dir)
+    alike = ledger.withColumn("timestamp", same_time_text(F.col("timestamp")))
+    times = ledger.select("seq", "timestamp")
+    out, into = times.toDF("seq_out", "time_out"), times.toDF("seq_in", "time_in")
+    counts = None
+    for rule in ("two_pass", "first_occurrence"):
+        exact = _paired_rows(ledger, rule).select("case_id", F.lit(1).alias("exact"), F.lit(0).alias("normalized"), F.lit(0).alias("respelled"))
+        normalized = (_paired_rows(alike, rule).join(out, "seq_out").join(into, "seq_in")
+                      .select("case_id", F.lit(0).alias("exact"), F.lit(1).alias("normalized"), (F.col("time_out") != F.col("time_in")).cast("int").alias("respelled")))
+        nothing = ledger.select("case_id").distinct().select("case_id", *[F.lit(0).alias(c) for c in ("exact", "normalized", "respelled")])
+        found = exact.unionByName(normalized).unionByName(nothing).groupBy("case_id", F.lit(rule).alias("rule")).agg(
+            *[F.sum(c).alias(f"{c}_pairs") for c in ("exact", "normalized", "respelled")])
+        counts = found if counts is None else counts.unionByName(found)
+    return counts
+
+
 # Reference SQL (DuckDB) for the two-pass matcher over the whole ledger, written
 # the direct way: build all candidates, then the four ordered de-duplications.
 DETECT_TRANSFERS_SQL = """
@@ -257,18 +297,3 @@ WHERE r.direction IN ('in', 'out')
   AND NOT EXISTS (SELECT 1 FROM used u WHERE u.case_id = r.case_id AND u.direction = r.direction
                   AND u.tx_id IS NOT DISTINCT FROM r.tx_id)
 """
-
-
-def _open_rows(ledger: DataFrame) -> DataFrame:
-    return recovery.open_rows(ledger, transfers.detect_transfers(ledger, by=["case_id"])).checkpoint()
-
-
-def recover_missed_transfers(spark: SparkSession, data_dir: str, max_delay: int = 3600, max_fee: float = 0.01) -> DataFrame:
-    """Likely transfers among rows the two-pass matcher left over, written to a table.
-
-    A deposit may arrive up to ``max_delay`` seconds late and differ by ``max_fee`` of the withdrawal.
-    """
-    ensure_checkpoint_dir(spark)
-    rows = _open_rows(tables.wallet_ledger(spark, data_dir))
-    found = recovery.recovered(rows, recovery.late_or_reduced(rows, max_delay, max_fee))
-    return write_table(found, output_path(spark, "recovered_transfers", data_dir, str(max_delay), str(max_fee)))

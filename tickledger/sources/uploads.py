@@ -9,7 +9,7 @@ functions; only the per-transaction rows are exploded.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickledger.functions import json as J
@@ -17,6 +17,19 @@ from tickledger.functions import json as J
 TUPLE_SIZE = 5
 
 
+def ledger_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file of ``folder``: its name as ``upload_id`` and its whole text as ``body``.
+
+    A file that is empty or cannot be read has a null body, so that it is reported and stops nothing.
+    """
+    name = F.col("_metadata.file_name").alias("upload_id")
+    texts = spark.read.option("ignoreCorruptFiles", "true").text(folder, wholetext=True).select(name, F.col("value").alias("body"))
+    listed = spark.read.format("binaryFile").load(folder).select(name)
+    # names come as in an address, with a blank as %20
+    plain = F.url_decode(F.replace(F.col("upload_id"), F.lit("+"), F.lit("%2B")))
+    return listed.join(texts, "upload_id", "left").withColumn("upload_id", plain)
+
+
 def _as_array(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
@@ -27,8 +40,7 @@ def _good_tuple(t: Column) -> Column:
 
 def decode(uploads: DataFrame) -> DataFrame:
     """Add ``shape`` ('cases', 'array' or 'invalid') and ``cases``: per case, its transactions array."""
-    v = J.parse(F.col("body"))
-    parsed = uploads.withColumn("_v", v)
+    parsed = J.with_parsed(uploads, "body", "_v")
     case_list = J.get(F.col("_v"), "cases", as_type="array<variant>")
     case_txs = F.transform(case_list, lambda c: J.get(c, "transactions", as_type="array<variant>"))
     is_cases = (J.is_object(F.col("_v")) & case_list.isNotNull()
