@@ -6,7 +6,7 @@ becomes a piece scored by its negative rank, and normalisation is the identity.
 model then merges exactly as the ranks say, and decoding is the inverse byte mapping.
 
 A text is first cut into pre-tokens by the vocabulary's split pattern; merges never cross
-them.  Pre-tokens repeat, so each Python worker keeps a bounded table of encoded ones.
+them.  Pre-tokens repeat, so each task keeps a bounded table of encoded ones.
 
 Defined results: a null text encodes like an empty one, to no ids; existing columns with
 the output names are replaced; rows are neither dropped nor reordered by key.
@@ -38,8 +38,8 @@ BYTE_CHARS = {**{b: chr(b) for b in _VISIBLE}, **{b: chr(256 + i) for i, b in en
 _FROM_LATIN1 = {b: c for b, c in BYTE_CHARS.items()}
 _TO_BYTE = {ord(c): b for b, c in BYTE_CHARS.items()}
 
-# Encoded pre-tokens kept by a worker; the table is emptied when it is full.
-CACHE_ENTRIES = 400_000
+# Encoded pre-tokens kept by a task; the table is emptied when it is full.
+CACHE_ENTRIES = 100_000
 GROUP_CHARS = 500_000
 
 
@@ -101,6 +101,10 @@ class ByteBpe:
         names = self._pieces.id_to_piece(list(range(self._unknown)))
         self._bytes = [bytes(map(_TO_BYTE.__getitem__, map(ord, name))) for name in names]
 
+    def forget(self) -> None:
+        """Empty the table of encoded pre-tokens."""
+        self._known = {}
+
     def _learn(self, words: list[str]) -> None:
         spelled = [w.encode("utf-8").decode("latin-1").translate(_FROM_LATIN1) for w in words]
         whole = self._pieces.piece_to_id(spelled)
@@ -160,6 +164,7 @@ class Tokenizer:
             bpe = _loaded(key, sent)
             for texts in batches:
                 yield pd.Series(list(bpe.encode(t or "" for t in texts)), dtype=object)
+            bpe.forget()  # the worker may go on to run other jobs
 
         @F.pandas_udf("binary")
         def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

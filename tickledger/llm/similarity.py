@@ -30,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickledger.operators.graph import connected_components
@@ -174,8 +174,9 @@ def _entries(members: DataFrame) -> DataFrame:
     """(gram, set, n, at, block): the index lists, without n-grams of one set only; copies count as one set."""
     sets = members.filter("n > 0").groupBy("set").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
     everyone = sets.select("set", "n", F.posexplode("prefix").alias("at", "gram"))
-    shared = everyone.groupBy("gram").agg(F.min("set").alias("low"), F.max("set").alias("high")).filter("low != high").select("gram")
-    return (everyone.join(shared, "gram", "left_semi")
+    # a set has an n-gram once, so a neighbour in the list is another set; one exchange finds and keeps them
+    beside = Window.partitionBy("gram").orderBy("set")
+    return (everyone.withColumn("other", F.coalesce(F.lag("set").over(beside), F.lead("set").over(beside))).filter("other is not null").drop("other")
             .withColumn("block", F.floor(F.log(F.col("n")) / math.log(100 / THRESHOLD))))
 
 
