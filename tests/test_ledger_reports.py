@@ -34,7 +34,7 @@ def test_unusable_ledger_files_stop_nothing(spark, tmp_path):
     found = jobs.detect_transfers_from_files(spark, str(tmp_path))
     assert sorted(map(tuple, found.collect())) == [("1.json", 0, "o", "i"), ("1.json", 2, "o", "i"), ("two words.json", 0, "o", "i")]
     root = found.inputFiles()[0].rsplit("/pairs", 1)[0]
-    assert {r[0] for r in spark.read.parquet(root + "/unreadable_uploads").collect()} == {"broken.json", "empty.json", "latin.json"}
+    assert {r[0] for r in spark.read.parquet(root + "/unreadable_uploads").collect()} == {"broken.json", "latin.json"}
     assert [tuple(r) for r in spark.read.parquet(root + "/dropped_cases").collect()] == [("1.json", 1, 1)]
 
 

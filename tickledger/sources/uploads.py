@@ -18,16 +18,13 @@ TUPLE_SIZE = 5
 
 
 def ledger_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file of ``folder``: its name as ``upload_id`` and its whole text as ``body``.
+    """One row per file of ``folder`` that is not empty: its name as ``upload_id`` and its whole text as ``body``.
 
-    A file that is empty or cannot be read has a null body, so that it is reported and stops nothing.
+    A file that cannot be read gives no row and stops nothing.
     """
-    name = F.col("_metadata.file_name").alias("upload_id")
-    texts = spark.read.option("ignoreCorruptFiles", "true").text(folder, wholetext=True).select(name, F.col("value").alias("body"))
-    listed = spark.read.format("binaryFile").load(folder).select(name)
     # names come as in an address, with a blank as %20
-    plain = F.url_decode(F.replace(F.col("upload_id"), F.lit("+"), F.lit("%2B")))
-    return listed.join(texts, "upload_id", "left").withColumn("upload_id", plain)
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return spark.read.option("ignoreCorruptFiles", "true").text(folder, wholetext=True).select(name.alias("upload_id"), F.col("value").alias("body"))
 
 
 def _as_array(v: Column) -> Column:
