@@ -112,3 +112,16 @@ def test_pair_stream_equals_batch(spark, sf001, scratch):
     _two_sessions_of(spark, staged, landing, schemas.WALLET_LEDGER, start)
     streamed = pair_stream.read_pairs(spark, f"{scratch}/out")
     assert _rows(streamed) == _rows(transfers.detect_transfers(source, by=["case_id"]))
+
+
+def test_a_late_file_is_judged_and_written(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    # made-up rows; the second file holds lower positions than the first
+    files = [[(5, 1, "t5", "a", "2026-02-01 10:00:00 UTC", "in", 1.0), (6, 1, "t6", "a", "2026-02-01 10:00:00 UTC", "sideways", 1.0)],
+             [(2, 1, "t2", "a", "2026-02-01 10:00:00 UTC", "in", 1.0), (3, 1, None, "a", "2026-02-01 10:00:00 UTC", "in", 1.0),
+              (7, 1, "t5", "a", "2026-02-01 10:00:00 UTC", "in", 1.0)]]
+    for rows in files:
+        spark.createDataFrame(rows, schemas.WALLET_LEDGER).write.mode("append").parquet(landing)
+        quarantine.start_quarantine(spark, landing, out, str(tmp_path / "checkpoint")).awaitTermination()
+    assert sorted(r.seq for r in quarantine.read_clean_ledger(spark, out).collect()) == [2, 5]
+    assert {(r.seq, r.reason) for r in quarantine.read_quarantine(spark, out).collect()} == {(3, "null_tx_id"), (6, "bad_direction"), (7, "repeated_row")}

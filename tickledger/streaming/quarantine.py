@@ -6,7 +6,9 @@ streaming aggregation keyed by (case, tx_id) keeps those rows in the state
 store (a row without an id is a key of its own); in update mode each
 micro-batch emits the full delivery list of only the ids it touched.  Those
 lists are judged with the batch rules, inside each list's row, and the rows
-above the last seq already written are kept, since rows arrive in seq order.
+not written before are kept.  Rows arrive in seq order as a rule, so only rows
+at or below the highest seq written are looked up in the outputs; a late file is
+judged against all that has arrived and loses no row.
 
 Each micro-batch writes its rows and its highest seq to folders named by the
 batch id, replaced on replay, so a restart from the checkpoint neither loses
@@ -62,13 +64,21 @@ def _written_up_to(spark: SparkSession, out_path: str, batch_id: int) -> int | N
         return None
 
 
+def _unwritten(judged: DataFrame, out_path: str, batch_id: int, done: int) -> DataFrame:
+    """The judged rows that no earlier micro-batch wrote; ``done`` is the highest seq written."""
+    spark = judged.sparkSession
+    written = [spark.read.parquet(f"{out_path}/{table}").filter(F.col("batch_id") < batch_id).select("seq") for table in ("quarantine", "clean_ledger")]
+    late = judged.filter(F.col("seq") <= done).join(written[0].unionByName(written[1]), "seq", "left_anti")
+    return judged.filter(F.col("seq") > done).unionByName(late)
+
+
 def judge_batch(touched: DataFrame, batch_id: int, out_path: str) -> None:
     """Judge the delivery lists of the ids a micro-batch touched and write its new rows."""
     spark = touched.sparkSession
     done = _written_up_to(spark, out_path, batch_id)
     judged = judge_deliveries(touched)
     if done is not None:
-        judged = judged.filter(F.col("seq") > done)
+        judged = _unwritten(judged, out_path, batch_id, done)
     judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         folder = f"batch_id={batch_id:012d}"
