@@ -14,8 +14,10 @@ place, and all windows of a text need only about one anchor in 200 bytes.
 4. A piece that the merge meets twice repeats as a whole.  Pieces of one anchor that differ are
    compared window by window, by hash.
 5. Anchors in more than ``MANY`` places, as of a passage that much of the corpus quotes, are not
-   merged.  Their pieces are spread by content, and the windows of pieces that occur once by
-   window hash.  What repeats is joined before each exchange, so no task gets an anchor's list.
+   merged.  ``STEP`` neighbouring windows share a core; where a core occurs once, so do its
+   windows, and the piece is trimmed to the others.  What is left is spread by content, and the
+   windows of pieces that occur once by window hash.  What repeats is joined before each
+   exchange, so no task gets an anchor's list.
 
 Texts are read as UTF-8 bytes and matches never cross them.  Defined results: a null text is
 empty; repeated rows repeat each other; existing columns with the output names are replaced.
@@ -38,6 +40,7 @@ from tickledger.session import ensure_checkpoint_dir
 LENGTH = 400
 GRAM = 32
 MANY = 4096
+STEP = 16
 # Pieces whose windows are hashed at a time.
 _PIECES = 2000
 _BITS = 1 << 24
@@ -64,12 +67,12 @@ def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
         size, power = 2 * size, power * power % (1 << 64)
 
 
-def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, first, last): each anchor's hash and the range of windows that name it."""
+def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, place, first, last): each anchor's hash and place, and the range of windows that name it."""
     grams = window_hashes(np.frombuffer(text, "uint8"), GRAM)
     width, windows = length - GRAM + 1, len(text) - length + 1
     if windows < 1:
-        return np.empty(0, "int64"), np.empty(0, "int64"), np.empty(0, "int64")
+        return (np.empty(0, "int64"),) * 4
     # least hash in each window: running minima from both sides of fixed blocks; the place breaks ties
     ranked = np.full(-(-len(grams) // width) * width, np.iinfo("uint64").max, "uint64")
     ranked[:len(grams)] = (grams >> np.uint64(32) << np.uint64(32)) | np.arange(len(grams), dtype="uint64")
@@ -78,7 +81,36 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     back = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     at = (np.minimum(back[:windows], ahead[width - 1:width - 1 + windows]) & np.uint64(0xFFFFFFFF)).astype("int64")
     first = np.concatenate([[0], np.flatnonzero(np.diff(at)) + 1])
-    return grams[at[first]].view("int64"), first, np.append(first[1:], windows) - 1
+    return grams[at[first]].view("int64"), at[first], first, np.append(first[1:], windows) - 1
+
+
+def cores(text: bytes, place: np.ndarray, first: np.ndarray, last: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(anchor, start, hash) of the bytes that each ``STEP`` neighbouring windows of an anchor share.
+
+    Windows are grouped by their distance from the anchor, so equal windows have equal cores.
+    """
+    low, high = (place - last) // STEP, (place - first) // STEP
+    sizes = high - low + 1
+    anchor = np.repeat(np.arange(len(place)), sizes)
+    start = place[anchor] - STEP * (np.arange(len(anchor)) - (np.cumsum(sizes) - sizes - low)[anchor])
+    return anchor, start, window_hashes(np.frombuffer(text, "uint8"), length - STEP + 1)[start].view("int64")
+
+
+def _marks(counts: DataFrame, many: int) -> np.ndarray:
+    """Two bit maps of fixed size over (hash, n): hashes found more than once, and more than ``many`` times."""
+    found = (counts.groupBy("hash").agg(F.sum("n").alias("n")).filter("n > 1")
+             .select("n", (F.pmod("hash", F.lit(_BITS)) / 64).cast("int").alias("word"), F.pmod("hash", F.lit(64)).cast("int").alias("bit"))
+             .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"),
+                                  F.expr(f"bit_or(if(n > {many}, shiftleft(1L, bit), 0L))").alias("crowded")).toPandas())
+    marks = np.zeros((2, _BITS // 64), "int64")
+    marks[:, found["word"].to_numpy("int64")] = found["bits"], found["crowded"]
+    return marks
+
+
+def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash is in a bit map."""
+    place = hashes & (_BITS - 1)
+    return (marks[place >> 6] >> (place & 63) & 1).astype(bool)
 
 
 def shared_length(a: bytes, b: bytes, known: int = 0) -> int:
@@ -170,6 +202,11 @@ def _resolved(pieces: list[tuple[bytes, list]], length: int) -> Iterator[tuple[i
                 yield row, first + a, first + b - 1 + length
 
 
+def _piece(anchor: int, text: bytes, start: int, end: int) -> bytes:
+    """Bytes of a text after their anchor's hash, so that pieces of one anchor sort together."""
+    return int(anchor).to_bytes(8, "big", signed=True) + text[start:end]
+
+
 def _asked(pieces: pd.DataFrame, length: int) -> pd.DataFrame:
     """Spans of these pieces that are known to repeat, and their distinct windows.
 
@@ -209,14 +246,29 @@ def _asked(pieces: pd.DataFrame, length: int) -> pd.DataFrame:
     return pd.concat([known, windows])
 
 
-def _spread(rows: DataFrame, cut_pieces, length: int) -> DataFrame:
-    """(row, start, end) of the repeated bytes at anchors with many places."""
+def _spread(rows: DataFrame, chosen, length: int) -> DataFrame:
+    """(row, start, end) of the repeated bytes at the anchors that ``chosen`` gives, each with many places."""
+
+    def core_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [cores(data, *where, length)[2] for _, data, _, *where in chosen(batch)]
+            values, counts = np.unique(np.concatenate([np.empty(0, "int64"), *found]), return_counts=True)
+            yield pd.DataFrame({"hash": values, "n": counts})
+
+    sent = rows.sparkSession.sparkContext.broadcast(_marks(rows.mapInPandas(core_counts, "hash long, n long"), 1)[0])
 
     def distinct_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             pieces: dict[bytes, list] = {}
-            for _, piece, place in cut_pieces(batch, True):
-                pieces.setdefault(piece, []).append(place)
+            for row, data, found, place, first, last in chosen(batch):
+                anchor, start, core = cores(data, place, first, last, length)
+                again = _marked(sent.value, core)
+                low, high = np.full(len(found), len(data)), np.full(len(found), -1)
+                np.minimum.at(low, anchor[again], start[again] - STEP + 1)
+                np.maximum.at(high, anchor[again], start[again])
+                low, high = np.maximum(low, first), np.minimum(high, last)
+                for i in np.flatnonzero(low <= high).tolist():
+                    pieces.setdefault(_piece(found[i], data, low[i], high[i] + length), []).append((row, int(low[i])))
             yield pd.DataFrame({"piece": [blake2b(p, digest_size=16).digest() for p in pieces], "n": [len(p) for p in pieces.values()],
                                 "data": list(pieces), "places": [np.array(p, "int64").tobytes() for p in pieces.values()]})
 
@@ -241,29 +293,25 @@ def repeated(docs: DataFrame, text: str = "text", key: str = "doc_id", length: i
         for texts in batches:
             yield pd.Series([anchors((t or "").encode(), length)[0] for t in texts], dtype=object)
 
-    often = (docs.select(F.explode(anchor_hashes(F.col(text))).alias("anchor")).groupBy("anchor").agg(F.count("*").alias("places")).filter("places > 1")
-             .select("places", (F.pmod("anchor", F.lit(_BITS)) / 64).cast("int").alias("word"), F.pmod("anchor", F.lit(64)).cast("int").alias("bit"))
-             .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"),
-                                  F.expr(f"bit_or(if(places > {many}, shiftleft(1L, bit), 0L))").alias("crowded")).toPandas())
-    marks = np.zeros((2, _BITS // 64), "int64")
-    marks[:, often["word"].to_numpy("int64")] = often["bits"], often["crowded"]
+    marks = _marks(docs.select(F.explode(anchor_hashes(F.col(text))).alias("hash"), F.lit(1).alias("n")), many)
     sent, targets = spark.sparkContext.broadcast(marks), 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def cut_pieces(batch: pd.DataFrame, crowded: bool) -> Iterator[tuple[int, bytes, tuple[int, int]]]:
-        """(anchor, piece, place) at the repeated anchors with many places, or at the others."""
+    def chosen(batch: pd.DataFrame, crowded: bool = True) -> Iterator[tuple]:
+        """(row, text, hash, place, first, last) with the repeated anchors in many places, or the others."""
         for row, value in zip(batch["row"].tolist(), batch["text"]):
             data = (value or "").encode()
-            found, first, last = anchors(data, length)
-            place = found & (_BITS - 1)
-            bits, many_bits = sent.value[:, place >> 6]
-            for i in np.flatnonzero((many_bits if crowded else bits & ~many_bits) >> (place & 63) & 1).tolist():
-                yield int(found[i]), int(found[i]).to_bytes(8, "big", signed=True) + data[first[i]:last[i] + length], (row, int(first[i]))
+            found = anchors(data, length)
+            often, many_places = (_marked(part, found[0]) for part in sent.value)
+            wanted = many_places if crowded else often & ~many_places
+            if wanted.any():
+                yield row, data, *(part[wanted] for part in found)
 
     def sort_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             runs: dict[int, dict[bytes, list]] = {}
-            for anchor, piece, place in cut_pieces(batch, False):
-                runs.setdefault(anchor % targets, {}).setdefault(piece, []).append(place)
+            for row, data, found, _, first, last in chosen(batch, False):
+                for anchor, a, b in zip(found.tolist(), first.tolist(), last.tolist()):
+                    runs.setdefault(anchor % targets, {}).setdefault(_piece(anchor, data, a, b + length), []).append((row, a))
             yield pd.DataFrame({"target": list(runs), "run": [pickle.dumps(front_coded(p)) for p in runs.values()]})
 
     def merge_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -280,7 +328,7 @@ def repeated(docs: DataFrame, text: str = "text", key: str = "doc_id", length: i
     spans = (rows.mapInPandas(sort_pieces, "target int, run binary").repartition("target")
              .mapInPandas(merge_runs, "row long, start long, end long"))
     if marks[1].any():
-        spans = spans.unionByName(_spread(rows, cut_pieces, length))
+        spans = spans.unionByName(_spread(rows, chosen, length))
     return spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
