@@ -15,9 +15,9 @@ place, and all windows of a text need only about one anchor in 200 bytes.
    compared window by window, by hash.
 5. Anchors in more than ``MANY`` places, as of a passage that much of the corpus quotes, are not
    merged.  ``STEP`` neighbouring windows share a core; where a core occurs once, so do its
-   windows, and the piece is trimmed to the others.  What is left is spread by content, and the
-   windows of pieces that occur once by window hash.  What repeats is joined before each
-   exchange, so no task gets an anchor's list.
+   windows, and the piece is trimmed to the others.  What is left is spread by content, looked
+   at again with cores of ``FINE`` windows, and the windows that may still repeat are spread by
+   hash.  What repeats is joined before each exchange, so no task gets an anchor's list.
 
 Texts are read as UTF-8 bytes and matches never cross them.  Defined results: a null text is
 empty; repeated rows repeat each other; existing columns with the output names are replaced.
@@ -40,7 +40,7 @@ from tickledger.session import ensure_checkpoint_dir
 LENGTH = 400
 GRAM = 32
 MANY = 4096
-STEP = 16
+STEP, FINE = 16, 4
 # Pieces whose windows are hashed at a time.
 _PIECES = 2000
 _BITS = 1 << 24
@@ -207,25 +207,34 @@ def _piece(anchor: int, text: bytes, start: int, end: int) -> bytes:
     return int(anchor).to_bytes(8, "big", signed=True) + text[start:end]
 
 
-def _asked(pieces: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Spans of these pieces that are known to repeat, and their distinct windows.
+def _windows(pieces: pd.DataFrame, length: int) -> tuple[np.ndarray, ...]:
+    """(piece, offset, hash, core) of every window; ``core`` hashes what ``FINE`` neighbouring windows share."""
+    data = [piece[8:] for piece in pieces["data"]]
+    sizes = np.fromiter(map(len, data), "int64", len(data))
+    counts = sizes - length + 1
+    piece = np.repeat(np.arange(len(data)), counts)
+    offset = np.arange(len(piece)) - (np.cumsum(counts) - counts)[piece]
+    begin, place = (np.cumsum(sizes) - sizes)[piece], pieces["place"].to_numpy("int64")[piece]
+    joined = np.frombuffer(b"".join(data), "uint8")
+    core = window_hashes(joined, length - FINE + 1)[begin + place - (place - offset) // FINE * FINE]
+    return piece, offset, window_hashes(joined, length)[begin + offset], core.view("int64")
+
+
+def _asked(pieces: pd.DataFrame, length: int, marks: np.ndarray) -> pd.DataFrame:
+    """Spans of these pieces that are known to repeat, and their distinct windows whose cores repeat.
 
     A span has ``n`` 0.  A window has ``n`` 1 and its place, or ``n`` 2 and no place (``end`` 0) when
     its places are already among the spans.
     """
-    data = [piece[8:] for piece in pieces["data"]]
-    sizes = np.fromiter(map(len, data), "int64", len(data))
+    sizes = pieces["data"].map(len).to_numpy("int64") - 8
     counts = sizes - length + 1
-    begins = np.cumsum(counts) - counts
-    piece = np.repeat(np.arange(len(data)), counts)
-    offset = np.arange(len(piece)) - begins[piece]
-    hashes = window_hashes(np.frombuffer(b"".join(data), "uint8"), length)[(np.cumsum(sizes) - sizes)[piece] + offset]
+    piece, offset, hashes, core = _windows(pieces, length)
     _, one, which, often = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
     whole = pieces["times"].to_numpy() > 1
     again = whole[piece] | (often[which] > 1)
 
     places = [np.frombuffer(p, "int64").reshape(-1, 2) for p in pieces["places"]]
-    owner = np.repeat(np.arange(len(data)), [len(p) for p in places])
+    owner = np.repeat(np.arange(len(places)), [len(p) for p in places])
     row, first = np.concatenate(places).T
     of_piece = np.cumsum([0, *map(len, places)])[:-1]
     # pieces found once have one place and runs of repeated windows; the others repeat as a whole
@@ -243,7 +252,7 @@ def _asked(pieces: pd.DataFrame, length: int) -> pd.DataFrame:
     start = first[at] + offset[one]
     windows = pd.DataFrame({"anchor": anchor[piece[one]], "window": hashes[one].view("int64"), "n": 1 + settled,
                             "row": row[at], "start": start, "end": np.where(settled, 0, start + length)})
-    return pd.concat([known, windows])
+    return pd.concat([known, windows[_marked(marks, core[one])]])
 
 
 def _spread(rows: DataFrame, chosen, length: int) -> DataFrame:
@@ -260,6 +269,7 @@ def _spread(rows: DataFrame, chosen, length: int) -> DataFrame:
     def distinct_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             pieces: dict[bytes, list] = {}
+            within: dict[bytes, int] = {}
             for row, data, found, place, first, last in chosen(batch):
                 anchor, start, core = cores(data, place, first, last, length)
                 again = _marked(sent.value, core)
@@ -268,17 +278,31 @@ def _spread(rows: DataFrame, chosen, length: int) -> DataFrame:
                 np.maximum.at(high, anchor[again], start[again])
                 low, high = np.maximum(low, first), np.minimum(high, last)
                 for i in np.flatnonzero(low <= high).tolist():
-                    pieces.setdefault(_piece(found[i], data, low[i], high[i] + length), []).append((row, int(low[i])))
+                    piece = _piece(found[i], data, low[i], high[i] + length)
+                    pieces.setdefault(piece, []).append((row, int(low[i])))
+                    within[piece] = int(place[i] - low[i])
             yield pd.DataFrame({"piece": [blake2b(p, digest_size=16).digest() for p in pieces], "n": [len(p) for p in pieces.values()],
-                                "data": list(pieces), "places": [np.array(p, "int64").tobytes() for p in pieces.values()]})
+                                "place": list(within.values()), "data": list(pieces), "places": [np.array(p, "int64").tobytes() for p in pieces.values()]})
+
+    def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (batch.iloc[i:i + _PIECES] for batch in batches for i in range(0, len(batch), _PIECES))
+
+    def fine_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts(batches):
+            piece, _, _, core = _windows(part, length)
+            # once for each piece that holds the core, twice if the piece itself repeats
+            held = pd.DataFrame({"hash": core, "piece": piece}).drop_duplicates()
+            held["n"] = np.minimum(part["times"].to_numpy(), 2)[held["piece"]]
+            yield held.groupby("hash", as_index=False)["n"].sum()
+
+    pieces = (rows.mapInPandas(distinct_pieces, "piece binary, n long, place long, data binary, places binary")
+              .withColumn("times", F.sum("n").over(Window.partitionBy("piece"))).select("times", "place", "data", "places").checkpoint())
+    fine = rows.sparkSession.sparkContext.broadcast(_marks(pieces.mapInPandas(fine_counts, "hash long, n long"), 1)[0])
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for i in range(0, len(batch), _PIECES):
-                yield _asked(batch.iloc[i:i + _PIECES], length)
+        for part in parts(batches):
+            yield _asked(part, length, fine.value)
 
-    pieces = (rows.mapInPandas(distinct_pieces, "piece binary, n long, data binary, places binary")
-              .withColumn("times", F.sum("n").over(Window.partitionBy("piece"))).select("times", "data", "places"))
     asked = pieces.mapInPandas(windows, "anchor long, window long, n long, row long, start long, end long")
     return (asked.withColumn("times", F.sum("n").over(Window.partitionBy("anchor", "window")))
             .filter("end > 0 and (n = 0 or times > 1)").select("row", "start", "end"))
@@ -287,6 +311,7 @@ def _spread(rows: DataFrame, chosen, length: int) -> DataFrame:
 def repeated(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = LENGTH, many: int = MANY) -> DataFrame:
     """(row, spans): for each text with repeated passages, their byte ranges; ``row`` is ``row_key``."""
     spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
 
     @F.pandas_udf("array<long>")
     def anchor_hashes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -339,7 +364,6 @@ def row_key(key: str, text: str):
 
 def cut(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = LENGTH, many: int = MANY) -> DataFrame:
     """Add ``kept`` (the remaining bytes), ``n_removed`` and ``n_spans`` (bytes and runs cut out)."""
-    ensure_checkpoint_dir(docs.sparkSession)
     found = repeated(docs, text, key, length, many).withColumnRenamed("row", "repeated_row")
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
