@@ -15,9 +15,9 @@ place, and all windows of a text need only about one anchor in 200 bytes.
    compared window by window, by hash.
 5. Anchors in more than ``MANY`` places, as of a passage that much of the corpus quotes, are not
    merged.  ``STEP`` neighbouring windows share a core; where a core occurs once, so do its
-   windows, and the piece is trimmed to the others.  What is left is spread by content, looked
-   at again with cores of ``FINE`` windows, and the windows that may still repeat are spread by
-   hash.  What repeats is joined before each exchange, so no task gets an anchor's list.
+   windows, and the piece is trimmed to the others.  What is left is spread by content, and then
+   by hash: all windows of a core as one, or each by itself where the bytes around the core
+   differ.  What repeats is joined before each exchange, so no task gets an anchor's list.
 
 Texts are read as UTF-8 bytes and matches never cross them.  Defined results: a null text is
 empty; repeated rows repeat each other; existing columns with the output names are replaced.
@@ -40,7 +40,7 @@ from tickledger.session import ensure_checkpoint_dir
 LENGTH = 400
 GRAM = 32
 MANY = 4096
-STEP, FINE = 16, 4
+STEP = 16
 # Pieces whose windows are hashed at a time.
 _PIECES = 2000
 _BITS = 1 << 24
@@ -207,8 +207,11 @@ def _piece(anchor: int, text: bytes, start: int, end: int) -> bytes:
     return int(anchor).to_bytes(8, "big", signed=True) + text[start:end]
 
 
-def _windows(pieces: pd.DataFrame, length: int) -> tuple[np.ndarray, ...]:
-    """(piece, offset, hash, core) of every window; ``core`` hashes what ``FINE`` neighbouring windows share."""
+def _groups(pieces: pd.DataFrame, length: int) -> tuple[np.ndarray, ...]:
+    """Windows of the pieces as (piece, offset, hash, group), and each group's first window, last window, core and hash.
+
+    A group is the neighbouring windows of a piece that share a core; its hash stands for all their bytes.
+    """
     data = [piece[8:] for piece in pieces["data"]]
     sizes = np.fromiter(map(len, data), "int64", len(data))
     counts = sizes - length + 1
@@ -216,19 +219,28 @@ def _windows(pieces: pd.DataFrame, length: int) -> tuple[np.ndarray, ...]:
     offset = np.arange(len(piece)) - (np.cumsum(counts) - counts)[piece]
     begin, place = (np.cumsum(sizes) - sizes)[piece], pieces["place"].to_numpy("int64")[piece]
     joined = np.frombuffer(b"".join(data), "uint8")
-    core = window_hashes(joined, length - FINE + 1)[begin + place - (place - offset) // FINE * FINE]
-    return piece, offset, window_hashes(joined, length)[begin + offset], core.view("int64")
+    hashes, start = window_hashes(joined, length)[begin + offset], place - (place - offset) // STEP * STEP
+    new = (offset == 0) | (start != np.roll(start, 1))
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(new)) - 1
+    core = window_hashes(joined, length - STEP + 1)[(begin + start)[first]].view("int64")
+    return piece, offset, hashes, np.cumsum(new) - 1, first, last, core, (hashes[first] * np.uint64(_ODD) + hashes[last]) ^ (last - first).astype("uint64")
 
 
-def _asked(pieces: pd.DataFrame, length: int, marks: np.ndarray) -> pd.DataFrame:
-    """Spans of these pieces that are known to repeat, and their distinct windows whose cores repeat.
+def _asked(pieces: pd.DataFrame, length: int, mixed: np.ndarray) -> pd.DataFrame:
+    """Spans of these pieces that are known to repeat, and their distinct windows.
 
+    Windows that share a core are one row with all their bytes, unless the core is ``mixed``.
     A span has ``n`` 0.  A window has ``n`` 1 and its place, or ``n`` 2 and no place (``end`` 0) when
     its places are already among the spans.
     """
     sizes = pieces["data"].map(len).to_numpy("int64") - 8
-    counts = sizes - length + 1
-    piece, offset, hashes, core = _windows(pieces, length)
+    piece, offset, hashes, group, first_window, last_window, core, joint = _groups(pieces, length)
+    alone = _marked(mixed, core)[group]
+    listed = np.flatnonzero(alone | (np.arange(len(group)) == first_window[group]))
+    alone, group = alone[listed], group[listed]
+    hashes = np.where(alone, hashes[listed], joint[group])
+    piece, until, offset = piece[listed], np.where(alone, offset[listed], offset[last_window[group]]), offset[listed]
     _, one, which, often = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
     whole = pieces["times"].to_numpy() > 1
     again = whole[piece] | (often[which] > 1)
@@ -240,19 +252,19 @@ def _asked(pieces: pd.DataFrame, length: int, marks: np.ndarray) -> pd.DataFrame
     # pieces found once have one place and runs of repeated windows; the others repeat as a whole
     runs = again & ~whole[piece]
     starts = np.flatnonzero(runs & ((offset == 0) | ~np.roll(runs, 1)))
-    ends = np.flatnonzero(runs & ((offset == counts[piece] - 1) | ~np.roll(runs, -1)))
+    ends = np.flatnonzero(runs & ((until == sizes[piece] - length) | ~np.roll(runs, -1)))
     at, full = of_piece[piece[starts]], whole[owner]
     rows = np.concatenate([row[full], row[at]])
     start = np.concatenate([first[full], first[at] + offset[starts]])
-    end = np.concatenate([first[full] + sizes[owner[full]], first[at] + offset[ends] + length])
+    end = np.concatenate([first[full] + sizes[owner[full]], first[at] + until[ends] + length])
     known = pd.DataFrame({"anchor": rows, "window": start, "n": 0, "row": rows, "start": start, "end": end})
 
     at, settled = of_piece[piece[one]], np.bincount(which, again, len(one)) > 0
     anchor = np.frombuffer(b"".join(p[:8] for p in pieces["data"]), ">i8").astype("int64")
     start = first[at] + offset[one]
     windows = pd.DataFrame({"anchor": anchor[piece[one]], "window": hashes[one].view("int64"), "n": 1 + settled,
-                            "row": row[at], "start": start, "end": np.where(settled, 0, start + length)})
-    return pd.concat([known, windows[_marked(marks, core[one])]])
+                            "row": row[at], "start": start, "end": np.where(settled, 0, first[at] + until[one] + length)})
+    return pd.concat([known, windows])
 
 
 def _spread(rows: DataFrame, chosen, length: int) -> DataFrame:
@@ -287,21 +299,19 @@ def _spread(rows: DataFrame, chosen, length: int) -> DataFrame:
     def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return (batch.iloc[i:i + _PIECES] for batch in batches for i in range(0, len(batch), _PIECES))
 
-    def fine_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts(batches):
-            piece, _, _, core = _windows(part, length)
-            # once for each piece that holds the core, twice if the piece itself repeats
-            held = pd.DataFrame({"hash": core, "piece": piece}).drop_duplicates()
-            held["n"] = np.minimum(part["times"].to_numpy(), 2)[held["piece"]]
-            yield held.groupby("hash", as_index=False)["n"].sum()
+            *_, core, joint = _groups(part, length)
+            yield pd.DataFrame({"hash": core, "joint": joint.view("int64")}).drop_duplicates()
 
     pieces = (rows.mapInPandas(distinct_pieces, "piece binary, n long, place long, data binary, places binary")
               .withColumn("times", F.sum("n").over(Window.partitionBy("piece"))).select("times", "place", "data", "places").checkpoint())
-    fine = rows.sparkSession.sparkContext.broadcast(_marks(pieces.mapInPandas(fine_counts, "hash long, n long"), 1)[0])
+    around = pieces.mapInPandas(surroundings, "hash long, joint long").distinct().select("hash", F.lit(1).alias("n"))
+    mixed = rows.sparkSession.sparkContext.broadcast(_marks(around, 1)[0])
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts(batches):
-            yield _asked(part, length, fine.value)
+            yield _asked(part, length, mixed.value)
 
     asked = pieces.mapInPandas(windows, "anchor long, window long, n long, row long, start long, end long")
     return (asked.withColumn("times", F.sum("n").over(Window.partitionBy("anchor", "window")))
