@@ -88,16 +88,17 @@ class SpanField:
         # one weight for each kind
         self.weights: dict[str, list[float]] = {}
 
-    def scores(self, atoms: list[str]) -> dict[int, list[tuple[int, str, float, list[str]]]]:
-        """Per segment end: (start, kind, score, features) of the candidates.
+    def scores(self, atoms: list[str]) -> Iterator[tuple[int, list[tuple[int, str, float, list[str]]]]]:
+        """For each segment end in turn: (start, kind, score, features) of the candidates.
 
         Features tell of the whole span and of what stands beside it; they grow with the span from its end.
         """
-        out: dict[int, list] = {}
         sides = ["d" if a.isdigit() else "a" if a.isalpha() else a for a in atoms]
         beside, none = ["^", *sides, "$"], [0.0] * len(KINDS)
         for j in range(1, len(atoms) + 1):
+            out: list = []
             if atoms[j - 1] in " .-(+":
+                yield j, out
                 continue
             shape, loose, digits, at, dot = "", "", 0, False, False
             for i in range(j - 1, max(0, j - LONGEST) - 1, -1):
@@ -110,16 +111,16 @@ class SpanField:
                 found = ["any", f"shape{shape}", f"loose{loose}", f"digits{digits}", f"before{beside[i]}", f"after{beside[j + 1]}",
                          f"ends{side}{sides[j - 1]}", f"at{at}{dot}"]
                 known = [self.weights[f] for f in found if f in self.weights]
-                out.setdefault(j, []).extend((i, k, s, found) for k, s in zip(KINDS, map(sum, zip(none, *known))))
-        return out
+                out.extend((i, k, s, found) for k, s in zip(KINDS, map(sum, zip(none, *known))))
+            yield j, out
 
     def learn(self, atoms: list[str], gold: set[tuple[int, int, str]], rate: float) -> None:
         """One ascent step on the log-likelihood of a stretch, from forward and backward sums."""
-        n, scores = len(atoms), self.scores(atoms)
+        n, scores = len(atoms), dict(self.scores(atoms))
         ahead, behind = [0.0] * (n + 1), [0.0] * (n + 1)
         add = lambda values: max(values) + math.log(sum(math.exp(v - max(values)) for v in values))
         for j in range(1, n + 1):
-            ahead[j] = add([ahead[j - 1], *(ahead[i] + s for i, _, s, _ in scores.get(j, []))])
+            ahead[j] = add([ahead[j - 1], *(ahead[i] + s for i, _, s, _ in scores[j])])
         after: dict[int, list[tuple[int, float]]] = {}
         for j, found in scores.items():
             for i, _, s, _ in found:
@@ -137,11 +138,15 @@ class SpanField:
     def best(self, atoms: list[str], fixed: set[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
         """The best segmentation; ``fixed`` segments come first wherever they do not overlap."""
         best: list[tuple[float, int, str | None]] = [(0.0, 0, None)]
-        scores = self.scores(atoms)
+        ruled: dict[int, list[tuple[int, str]]] = {}
         for i, j, kind in fixed:
-            scores.setdefault(j, []).append((i, kind, _RULE_BONUS, []))
-        for j in range(1, len(atoms) + 1):
-            best.append(max([(best[j - 1][0], j - 1, None), *((best[i][0] + s, i, k) for i, k, s, _ in scores.get(j, []))], key=lambda b: b[0]))
+            ruled.setdefault(j, []).append((i, kind))
+        for j, found in self.scores(atoms):
+            here = (best[j - 1][0], j - 1, None)
+            for i, kind, score in (*((i, k, s) for i, k, s, _ in found), *((i, k, _RULE_BONUS) for i, k in ruled.get(j, ()))):
+                if best[i][0] + score > here[0]:
+                    here = best[i][0] + score, i, kind
+            best.append(here)
         out, j = [], len(atoms)
         while j:
             _, i, kind = best[j]
