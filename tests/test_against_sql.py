@@ -10,7 +10,7 @@ from functools import partial
 import pytest
 
 from tests.oracle import assert_same
-from tickledger.plans import ingest, ledger, prices, transfers
+from tickledger.plans import ingest, ledger, market, prices, review, streams, transfers
 
 FEBRUARY = {"time_start": "2026-02-10 00:00:00", "time_stop": "2026-02-20 00:00:00"}
 CASES = [
@@ -62,6 +62,10 @@ CASES = [
     (prices.asset_dimension_history, prices.ASSET_DIMENSION_HISTORY_SQL),
     (prices.price_resample_ffill, prices.PRICE_RESAMPLE_FFILL_SQL),
     (prices.return_correlation, prices.RETURN_CORRELATION_SQL),
+    (market.prices_in_usd, market.PRICES_IN_USD_SQL),
+    (market.hourly_market_index, market.MARKET_INDEX_SQL),
+    (review.transfer_confidence, review.TRANSFER_CONFIDENCE_SQL),
+    (streams.stream_price_alerts, streams.PRICE_ALERTS_SQL),
 ]
 
 

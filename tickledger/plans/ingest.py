@@ -126,9 +126,9 @@ def feed_gaps(spark: SparkSession, data_dir: str, max_gap_seconds: int = 1200) -
 
 
 # Reference SQL (DuckDB) for the response and listing rules, written with DuckDB's
-# own JSON functions.  `_RESPONSES_SQL` parses and judges every response;
+# own JSON functions.  `RESPONSES_SQL` parses and judges every response;
 # `_LISTINGS_SQL` lists each element of accepted pages with its first failing key.
-_RESPONSES_SQL = """
+RESPONSES_SQL = """
 r AS (
   SELECT response_id, fetched_at, CASE WHEN json_valid(body) THEN body::JSON END AS j FROM quote_responses
 ),
@@ -146,7 +146,7 @@ judged AS (
   FROM r
 )"""
 
-_LISTINGS_SQL = _RESPONSES_SQL + """,
+_LISTINGS_SQL = RESPONSES_SQL + """,
 elems AS (
   SELECT response_id, fetched_at, p.pos, json_extract(j, '$.data[' || p.pos || ']') AS x
   FROM judged, LATERAL (SELECT unnest(range(json_array_length(j, '$.data')::BIGINT)) AS pos) p
@@ -172,7 +172,7 @@ checked AS (
   FROM elems
 )"""
 
-VALIDATE_RESPONSES_SQL = "WITH" + _RESPONSES_SQL + """
+VALIDATE_RESPONSES_SQL = "WITH" + RESPONSES_SQL + """
 SELECT response_id, reason IS NULL AS accepted, reason FROM judged
 """
 
@@ -207,7 +207,7 @@ SELECT j.response_id, j.fetched_at,
 FROM judged j LEFT JOIN counts c USING (response_id)
 """
 
-TOP_LISTINGS_SQL = "WITH" + _RESPONSES_SQL + """,
+TOP_LISTINGS_SQL = "WITH" + RESPONSES_SQL + """,
 elems AS (
   SELECT response_id, p.pos, json_extract(j, '$.data[' || p.pos || ']') AS x
   FROM judged, LATERAL (SELECT unnest(range(json_array_length(j, '$.data')::BIGINT)) AS pos) p

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickledger.plans.ingest import INGEST_COLUMNS
 from tickledger.session import output_path
 from tickledger.sources import price_store, tables
+from tickledger.streaming import alerts
 from tickledger.streaming import ingest as ingest_stream
 from tickledger.streaming import quarantine, rollup
 from tickledger.streaming import transfers as pair_stream
@@ -54,3 +55,30 @@ def stream_detect_transfers(spark: SparkSession, data_dir: str, trigger_seconds:
     _run(pair_stream.start_pairs(spark, tables.table_path(data_dir, "wallet_ledger"), root,
                                  root + "/checkpoint", trigger_seconds))
     return pair_stream.read_pairs(spark, root)
+
+
+def stream_price_alerts(spark: SparkSession, data_dir: str, move: float = 0.05, period_hours: int = 24, trigger_seconds: int | None = None) -> DataFrame:
+    """Warn of prices that rose or fell by ``move`` within the period, as observations arrive; returns the alerts."""
+    root = output_path(spark, "stream_price_alerts", data_dir, str(move), str(period_hours))
+    _run(alerts.start_alerts(spark, tables.table_path(data_dir, "price_history"), root, root + "/checkpoint", move, period_hours * 3600, trigger_seconds))
+    return alerts.read_alerts(spark, root)
+
+
+# Reference SQL (DuckDB) for the alerts.
+PRICE_ALERTS_SQL = """
+WITH v AS (
+  SELECT metadata.id AS id, metadata.currency AS currency, timestamp, price FROM price_history
+  WHERE metadata.id IS NOT NULL AND price > 0 AND isfinite(price)
+  QUALIFY row_number() OVER (PARTITION BY metadata.id, metadata.currency, timestamp ORDER BY last_updated DESC NULLS LAST, price DESC) = 1
+),
+r AS (
+  SELECT *, min(price) OVER day AS low, max(price) OVER day AS high FROM v
+  WINDOW day AS (PARTITION BY id, currency ORDER BY timestamp RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND CURRENT ROW)
+),
+d AS (
+  SELECT id, currency, timestamp, 'up' AS direction, price, low AS base, price >= low * 1.05::DOUBLE AS moved FROM r
+  UNION ALL SELECT id, currency, timestamp, 'down', price, high, price <= high * 0.95::DOUBLE FROM r
+)
+SELECT id, currency, timestamp, direction, price, base FROM d
+QUALIFY moved AND NOT coalesce(lag(moved) OVER (PARTITION BY id, currency, direction ORDER BY timestamp), false)
+"""

@@ -16,7 +16,7 @@ from pyspark.sql.utils import AnalysisException
 PARTITION = "dt"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).limit(0).collect()
         return True
@@ -36,7 +36,7 @@ def append(observations: DataFrame, path: str) -> DataFrame:
     """
     spark = observations.sparkSession
     batch = with_partition(observations)
-    if _exists(spark, path):
+    if exists(spark, path):
         days = [r[0] for r in batch.select(PARTITION).distinct().collect()]
         stored = (spark.read.parquet(path).filter(F.col(PARTITION).isin(days))
                   .select(PARTITION, "load_id").distinct())
