@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SCOPE = 300
+STRETCH = 4096
+GROUP = 128
 
 # Strong patterns: kind, pattern, the group whose length counts and the least length.
 STRONG = {
@@ -47,18 +49,21 @@ _SPANS = "array<struct<start:int,end:int,kind:string>>"
 def spans(text: str, pattern: str, kind: str, group: int = 0, least: int = 1) -> Column:
     """Leftmost non-overlapping matches as (start, end, kind), without those whose group is too short."""
     quoted = "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    # the end of the last match so far travels with the list
+    # the end of the last match so far travels with the list, which grows by whole groups of matches:
+    # a list that grew by single ones would be copied for each of them
     folded = F.expr(f"""aggregate(
-        arrays_zip(split({text}, {quoted}), regexp_extract_all({text}, {quoted}, 0),
-                   regexp_extract_all({text}, {quoted}, {group})),
-        struct(0 as at, cast(array() as {_SPANS}) as found),
-        (acc, x) -> struct(
-            acc.at + length(x.`0`) + coalesce(length(x.`1`), 0) as at,
-            if(length(x.`2`) >= {least},
-               concat(acc.found, array(struct(acc.at + length(x.`0`) as start,
-                                              acc.at + length(x.`0`) + length(x.`1`) as end, '{kind}' as kind))),
-               acc.found) as found),
-        acc -> acc.found)""")
+        transform(array(arrays_zip(split({text}, {quoted}), regexp_extract_all({text}, {quoted}, 0), regexp_extract_all({text}, {quoted}, {group}))),
+                  all -> transform(sequence(0, size(all) div {GROUP}), g -> slice(all, g * {GROUP} + 1, {GROUP})))[0],
+        struct(0 as at, cast(array() as array<{_SPANS}>) as groups),
+        (acc, matches) -> aggregate(matches, struct(acc.at as at, cast(array() as {_SPANS}) as found),
+            (sum, x) -> struct(
+                sum.at + length(x.`0`) + coalesce(length(x.`1`), 0) as at,
+                if(length(x.`2`) >= {least},
+                   concat(sum.found, array(struct(sum.at + length(x.`0`) as start,
+                                                  sum.at + length(x.`0`) + length(x.`1`) as end, '{kind}' as kind))),
+                   sum.found) as found),
+            sum -> struct(sum.at as at, concat(acc.groups, array(sum.found)) as groups)),
+        acc -> flatten(acc.groups))""")
     return F.when(F.col(text).rlike(pattern), folded).otherwise(F.expr(f"cast(array() as {_SPANS})"))
 
 
@@ -96,19 +101,24 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", scope: int =
         F.element_at(role, F.col("p.part.kind"))).alias("role"))
     links = _linked(parts, scope).select(F.col("doc").alias("linked_doc"), "links")
     rank = F.create_map(*[F.lit(x) for pair in enumerate(KINDS) for x in reversed(pair)])
-    every = F.concat(F.col(f"{inside}.strong"), F.coalesce(F.col("links"), F.expr(f"cast(array() as {_SPANS})")))
+    every = F.concat(F.col(f"docs.{inside}.strong"), F.coalesce(F.col("linked.links"), F.expr(f"cast(array() as {_SPANS})")))
     ranked = F.array_sort(F.transform(every, lambda s: F.struct(s.start, F.element_at(rank, s.kind).alias("rank"), s.end, s.kind)))
-    return (found.join(links, F.col(f"{inside}.doc").eqNullSafe(F.col("linked_doc")), "left")
-            .withColumn(inside, F.transform(ranked, lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))))
-            .drop("linked_doc", "links"))
+    placed = F.transform(ranked, lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))).alias(inside)
+    return (found.alias("docs").join(links.alias("linked"), F.col(f"docs.{inside}.doc").eqNullSafe(F.col("linked.linked_doc")), "left")
+            .select(*[placed if c == inside else F.col(f"docs.`{c}`") for c in found.columns]))
 
 
 def redact(docs: DataFrame, key: str = "doc_id", text: str = "text", mark: str = "[SECRET]") -> DataFrame:
-    """Replace each run of findings in the text by ``mark``; texts without findings stay as they are."""
+    """Replace each run of findings in the text by ``mark``; texts without findings stay as they are.
+
+    A text is cut into stretches of ``STRETCH`` characters, each with the findings that reach into it, so
+    the time grows with the text and not with findings times length.
+    """
     found = scan(docs, key, text)
-    rest = f"substring(`{text}`, acc.at + 1)"
-    cut = F.expr(f"""aggregate(secrets, struct(0 as at, '' as done),
+    # a finding that began in an earlier stretch is only left out here; its mark stands where it began
+    cut = F.expr(f"""array_join(transform(regexp_extract_all(`{text}`, '(?s).{{1,{STRETCH}}}', 0), (part, i) -> aggregate(
+        filter(secrets, s -> s.start < (i + 1) * {STRETCH} and s.end > i * {STRETCH}), struct(i * {STRETCH} as at, '' as done),
         (acc, s) -> if(s.start < acc.at, struct(greatest(acc.at, s.end) as at, acc.done as done),
-                       struct(s.end as at, concat(acc.done, substring(`{text}`, acc.at + 1, s.start - acc.at), '{mark}') as done)),
-        acc -> concat(acc.done, {rest}))""")
+                       struct(s.end as at, concat(acc.done, substring(part, acc.at - i * {STRETCH} + 1, s.start - acc.at), '{mark}') as done)),
+        acc -> concat(acc.done, substring(part, acc.at - i * {STRETCH} + 1)))), '')""")
     return found.withColumn(text, F.when(F.size("secrets") > 0, cut).otherwise(F.col(text))).select(*docs.columns)
