@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from tests.test_prices_and_wallets import price_rows
-from tickledger.operators import conversion, market_index
+from tickledger.operators import conversion, dimension, market_index
 from tickledger.plans import ingest, market
 from tickledger.sources import tables
 
@@ -55,3 +55,9 @@ def test_index_follows_members_by_weight(spark):
     # on the third day assets 3, 1 and 2 weigh 500, 60 and 5, and the first of them doubles
     assert found[24] == (at(3, 0), round(1625 * (500 * 2 + 65) / 565, 6), 3)
     assert market_index.hourly_index(rows.limit(0)).count() == 0
+
+
+def test_names_at_one_moment_merge_twice_without_change(spark, tmp_path):
+    rows = price_rows(spark, [(1, "B", "USD", at(1, 5), 1.0), (1, "A", "USD", at(1, 5), 1.0), (1, "B", "USD", at(2, 5), 1.0)])
+    versions = lambda: sorted((r.version, r.symbol, r.valid_from, r.valid_to) for r in dimension.merge_dimension(str(tmp_path / "assets"), rows).collect())
+    assert versions() == versions() == [(1, "A", at(1, 5), at(1, 5)), (2, "B", at(1, 5), None)]

@@ -57,7 +57,7 @@ def _change_points(points: DataFrame) -> DataFrame:
 def versions_from_points(points: DataFrame) -> DataFrame:
     """Versions of each id from (id, timestamp, name, symbol, slug) points, with each version's last-seen time."""
     changes = _change_points(points)
-    per_id = Window.partitionBy("id").orderBy("timestamp")
+    per_id = Window.partitionBy("id").orderBy("timestamp", *[F.col(c).asc_nulls_first() for c in IDENTITY])
     versions = changes.select(
         "id", F.row_number().over(per_id).cast("int").alias("version"), *IDENTITY,
         F.col("timestamp").alias("valid_from"),
@@ -96,6 +96,7 @@ def merge_dimension(target_root: str, new_prices: DataFrame) -> DataFrame:
     current = versioned.read_current(spark, target_root)
     if current is not None:
         starts = current.select("id", F.col("valid_from").alias("timestamp"), *IDENTITY)
-        ends = current.select("id", F.col("last_seen").alias("timestamp"), *IDENTITY)
+        # a version replaced at the moment it began was never seen after its start
+        ends = current.filter("last_seen is not null").select("id", F.col("last_seen").alias("timestamp"), *IDENTITY)
         points = points.unionByName(starts).unionByName(ends).distinct()
     return versioned.write_next(versions_from_points(points), target_root)
