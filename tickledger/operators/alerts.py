@@ -24,6 +24,26 @@ def days_back(period_seconds: int) -> int:
     return math.ceil(period_seconds / DAY_SECONDS)
 
 
+def _ranges(rows: DataFrame, period: int) -> DataFrame:
+    """Rows with the smallest and greatest price of the ``period`` microseconds up to each, bound included.
+
+    Time is cut into blocks as long as the period, so a row's period is the start of its own block up to the
+    row and the end of the block before.  Both are running values: each row asks the block before from the
+    moment where its period begins, and no row is compared with all others of its period.
+    """
+    time = F.unix_micros("timestamp")
+    block = time - F.pmod(time, F.lit(period))
+    marks = rows.select(*SERIES, "timestamp", F.explode(F.array(
+        F.struct(block.alias("block"), time.alias("at"), F.col("price")),
+        F.struct((block - period).alias("block"), (time - period).alias("at"), F.lit(None).cast("double").alias("price")))).alias("mark")).select(*SERIES, "timestamp", "mark.*")
+    in_block = Window.partitionBy(*SERIES, "block")
+    until = in_block.orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    since = in_block.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    part = lambda extreme: F.when(F.col("price").isNotNull(), extreme("price").over(until)).otherwise(extreme("price").over(since))
+    return (marks.withColumns({"low": part(F.min), "high": part(F.max)}).groupBy(*SERIES, "timestamp")
+            .agg(F.max("price").alias("price"), F.min("low").alias("low"), F.max("high").alias("high")))
+
+
 def daily_moves(prices: DataFrame, move: float = 0.05, period_seconds: int = DAY_SECONDS) -> DataFrame:
     """Alerts by day, and how each series ended the day.
 
@@ -34,11 +54,7 @@ def daily_moves(prices: DataFrame, move: float = 0.05, period_seconds: int = DAY
     rows = (prices.filter((F.col("price") > 0) & (F.col("price") < float("inf")) & F.col("metadata.id").isNotNull())
             .groupBy(F.col("metadata.id").alias("id"), F.col("metadata.currency").alias("currency"), "timestamp")
             .agg(F.max(F.struct("last_updated", "price"))["price"].alias("price")))
-    # a row counts in its own day and stands by for the days its period reaches
-    own = F.to_date("timestamp")
-    near = rows.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days_back(period_seconds))))).withColumn("day", F.date_add(own, F.col("ahead")))
-    within = Window.partitionBy(*SERIES, "day").orderBy(F.unix_micros("timestamp")).rangeBetween(-period_seconds * 1_000_000, 0)
-    ranged = near.withColumns({"low": F.min("price").over(within), "high": F.max("price").over(within)}).filter("ahead = 0")
+    ranged = _ranges(rows, period_seconds * 1_000_000).withColumn("day", F.to_date("timestamp"))
     states = ranged.withColumn("state", F.array_compact(F.array(
         F.when(F.col("price") >= F.col("low") * (1 + move), "up"), F.when(F.col("price") <= F.col("high") * (1 - move), "down"))))
     in_day = Window.partitionBy(*SERIES, "day").orderBy("timestamp")
