@@ -22,21 +22,24 @@ _EXACT = "decimal(38,0)"
 def prices_at(times: DataFrame, prices: DataFrame, asset_id: Column | int) -> DataFrame:
     """(time, price_usd): the asset's latest USD price at or before each second of ``times``, null if none.
 
-    A time meets the prices of its own hour; if none is early enough, it takes the last price of the
-    hours before, carried over a calendar with one row for each hour.
+    Prices are filed under the first full second that they hold for, so an hour has at most one price and
+    one question for each of its seconds, however many rows ask or quote.  Each hour looks back over its own
+    seconds; if none has a price, it takes the last one of the hours before, carried over a calendar with
+    one row for each hour.
     """
     asset = asset_id if isinstance(asset_id, Column) else F.lit(asset_id)
-    quotes = prices.filter((F.col("metadata.id") == asset) & (F.col("metadata.currency") == "USD") & F.col("price").isNotNull()).select(
-        F.struct("timestamp", "last_updated", "price").alias("quote"), F.floor(F.unix_seconds("timestamp") / 3600).alias("hour"))
-    asked = times.select("time").distinct().withColumn("hour", F.floor(F.col("time") / 3600))
-    own = (asked.join(quotes, "hour").filter(F.col("quote.timestamp") <= F.timestamp_seconds("time"))
-           .groupBy("time").agg(F.max("quote").alias("own")))
-    closes = quotes.groupBy("hour").agg(F.max("quote").alias("close"))
+    hour = F.floor(F.col("time") / 3600).alias("hour")
+    quotes = (prices.filter((F.col("metadata.id") == asset) & (F.col("metadata.currency") == "USD") & F.col("price").isNotNull())
+              .groupBy(F.ceil(F.unix_micros("timestamp") / 1_000_000).alias("time")).agg(F.max(F.struct("timestamp", "last_updated", "price")).alias("quote")))
+    asked = times.select("time").distinct()
+    marks = (asked.select("time", F.lit(True).alias("asked")).join(quotes, "time", "full").select("time", hour, "asked", "quote"))
+    until = Window.partitionBy("hour").orderBy("time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own = marks.withColumn("own", F.last("quote", ignorenulls=True).over(until))
+    closes = own.groupBy("hour").agg(F.max_by("own", "time").alias("close"))
     before = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (asked.select("hour").distinct().join(closes, "hour", "full")
-               .select("hour", F.last("close", ignorenulls=True).over(before).alias("carried")))
-    return (asked.join(own, "time", "left").join(carried, "hour", "left")
-            .select("time", F.coalesce("own.price", "carried.price").alias("price_usd")))
+    carried = closes.select("hour", F.last("close", ignorenulls=True).over(before).alias("carried"))
+    return (own.filter("asked").join(carried, "hour", "left")
+            .select("time", F.when(F.col("own").isNotNull(), F.col("own.price")).otherwise(F.col("carried.price")).alias("price_usd")))
 
 
 def fifo(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickledger.functions.ledger import DEPOSIT, FEE, WITHDRAWAL, ledger_day, ledger_time
+from tickledger.operators.cost_basis import prices_at
 
 CONTENT = ["wallet_id", "timestamp", "direction", "amount"]
 STANDARD_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC\z"
@@ -200,34 +201,14 @@ def value_in_usd(sides: DataFrame, prices: DataFrame, asset_id: Column | int,
     """Each pair's withdrawal amount valued at the asset's latest USD price at or before the
     transfer time (an as-of lookup).
 
-    The lookup is an equi-join on the UTC day: a transfer meets only that day's
-    prices of the asset and keeps the latest one not after it.  A transfer with no
-    such price takes the close of the latest earlier day with prices, carried
-    forward over a calendar of days (one row per day, so its size is set by the
-    time span, not the data volume).  No step pairs a transfer with more than one
-    day of prices.
+    Prices are looked up once for each second with a transfer and joined back, so no
+    transfer meets more than one price.
     """
-    asset = asset_id if isinstance(asset_id, Column) else F.lit(asset_id)
-    quotes = prices.filter((F.col("metadata.id") == asset) & (F.col("metadata.currency") == "USD")
-                           & F.col("price").isNotNull()).select(
-        F.to_date("timestamp").alias("q_day"), F.col("timestamp").alias("q_time"), "last_updated",
-        F.col("price").alias("q_price"))
-    order = F.struct("q_time", "last_updated", "q_price")
     keys = ["case_id", "tx_id_out", "tx_id_in", "amount", *extra]
-    t = sides.select(*keys, ledger_time(F.col("timestamp")).alias("t_time"))
-    t = t.withColumn("day", F.to_date("t_time"))
-    same_day = t.join(quotes, (F.col("day") == F.col("q_day")) & (F.col("q_time") <= F.col("t_time")), "left")
-    same_day = same_day.groupBy(*keys, "day").agg(F.max_by("q_price", order).alias("same_day_price"))
-    closes = quotes.groupBy("q_day").agg(F.max_by("q_price", order).alias("day_close"))
-    calendar = (t.select("day").filter(F.col("day").isNotNull())
-                .unionByName(closes.select(F.col("q_day").alias("day"))).distinct()
-                .join(closes, F.col("day") == F.col("q_day"), "left"))
-    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = calendar.select("day", F.last("day_close", ignorenulls=True).over(before).alias("carried_close"))
-    priced = same_day.join(carried, on="day", how="left")
-    price = F.coalesce(F.col("same_day_price"), F.col("carried_close"))
-    return priced.select("case_id", "tx_id_out", "tx_id_in", "amount", price.alias("price_usd"),
-                         (F.col("amount") * price).alias("value_usd"), *extra)
+    timed = sides.select(*keys, F.unix_seconds(ledger_time(F.col("timestamp"))).alias("time"))
+    priced = timed.join(prices_at(timed.filter(F.col("time").isNotNull()), prices, asset_id), "time", "left")
+    return priced.select("case_id", "tx_id_out", "tx_id_in", "amount", "price_usd",
+                         (F.col("amount") * F.col("price_usd")).alias("value_usd"), *extra)
 
 
 def wallet_usd_flow_daily(valued: DataFrame) -> DataFrame:

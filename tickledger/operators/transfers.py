@@ -64,108 +64,103 @@ def transfer_candidates(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
                         "wallet_id_in", "wallet_id_out", "timestamp", "amount")
 
 
-def _withdrawal_ends(outs: DataFrame, keys: list[str]) -> DataFrame:
+def _withdrawal_ends(outs: DataFrame, keys: list[str], marked: Sequence[str] = ()) -> DataFrame:
     """Per group: the two earliest and the two latest withdrawals of distinct wallets.
 
     ``lo1``/``hi1`` are the group's first/last withdrawal; ``lo2``/``hi2`` the
     first/last withdrawal of any other wallet.  A null-wallet row is a wallet of
-    its own.  The per-wallet aggregation combines map-side, and the top-2
-    filters become partial window-group limits before their shuffle.
+    its own.  The per-wallet aggregation combines map-side, and both ends are
+    ranked in one exchange of its rows.
     """
-    row = F.struct("seq", "tx_id", "wallet_id")
+    row = F.struct("seq", "tx_id", *marked)
     wallet_key = F.struct(F.col("wallet_id"), F.when(F.col("wallet_id").isNull(), F.col("seq")))
     per_wallet = outs.groupBy(*keys, wallet_key.alias("wkey")).agg(
         F.min(row).alias("lo"), F.max(row).alias("hi"))
+    group = Window.partitionBy(*keys)
+    ranked = per_wallet.withColumns({"lo_rank": F.row_number().over(group.orderBy(F.col("lo.seq").asc())),
+                                     "hi_rank": F.row_number().over(group.orderBy(F.col("hi.seq").desc()))})
 
-    def two(end: str, order: Column) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
-        top = per_wallet.select(*keys, end, rank.alias("r")).filter(F.col("r") <= 2)
-        return top.groupBy(*keys).agg(
-            F.max(F.when(F.col("r") == 1, F.col(end))).alias(f"{end}1"),
-            F.max(F.when(F.col("r") == 2, F.col(end))).alias(f"{end}2"))
+    def placed(end: str, place: int) -> Column:
+        found = F.struct(f"{end}.seq", f"{end}.tx_id", "wkey.wallet_id", *[f"{end}.{c}" for c in marked])
+        return F.max(F.when(F.col(f"{end}_rank") == place, found)).alias(f"{end}{place}")
 
-    return two("lo", F.col("lo.seq").asc()).join(two("hi", F.col("hi.seq").desc()), on=keys)
+    return ranked.groupBy(*keys).agg(*[placed(end, place) for end in ("lo", "hi") for place in (1, 2)])
 
 
-def deposit_choices(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def deposit_choices(ledger: DataFrame, by: Sequence[str] = (), marked: Sequence[str] = ()) -> DataFrame:
     """Each deposit row with a candidate, and its first and last candidate withdrawal.
 
-    Columns: ``by``, seq_in, tx_id_in, wallet_id_in, first (seq, tx_id, wallet_id),
-    last (same); ``first`` and ``last`` are both null exactly when the deposit has
+    Columns: ``by``, seq_in, tx_id_in, wallet_id_in, first (seq, tx_id, wallet_id,
+    ``marked``), last (same), ``marked`` of the deposit; ``first`` and ``last`` are both null exactly when the deposit has
     no candidate, and such rows are dropped.
     """
     keys = _group_keys(by)
     rows = matchable_rows(ledger)
-    outs = rows.filter(F.col("direction") == WITHDRAWAL).select(*keys, "seq", "tx_id", "wallet_id")
-    ins = rows.filter(F.col("direction") == DEPOSIT).select(*keys, "seq", "tx_id", "wallet_id")
-    ends = _withdrawal_ends(outs, keys)
+    outs = rows.filter(F.col("direction") == WITHDRAWAL).select(*keys, "seq", "tx_id", "wallet_id", *marked)
+    ins = rows.filter(F.col("direction") == DEPOSIT).select(*keys, "seq", "tx_id", "wallet_id", *marked)
+    ends = _withdrawal_ends(outs, keys, marked)
     joined = ins.join(ends, on=keys, how="inner")
     wallet = F.col("wallet_id")
     first = F.when(wallets_differ(wallet, F.col("lo1.wallet_id")), F.col("lo1")).otherwise(F.col("lo2"))
     last = F.when(wallets_differ(wallet, F.col("hi1.wallet_id")), F.col("hi1")).otherwise(F.col("hi2"))
     return joined.select(
-        *by, *[c for c in ("timestamp", "amount")],
+        *by, "timestamp", "amount", *marked,
         F.col("seq").alias("seq_in"), F.col("tx_id").alias("tx_id_in"), F.col("wallet_id").alias("wallet_id_in"),
         first.alias("first"), last.alias("last"),
     ).filter(F.col("first").isNotNull())
 
 
-def _deposit_id_picks(choices: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Step 1 of both passes: per deposit id its first and its last candidate."""
-    return choices.groupBy(*by, "tx_id_in").agg(
-        F.min(F.struct("seq_in", F.col("first.seq").alias("seq_out"), F.col("first.tx_id").alias("tx_id_out"),
-                       "timestamp", "amount")).alias("f"),
-        F.max(F.struct("seq_in", F.col("last.seq").alias("seq_out"), F.col("last.tx_id").alias("tx_id_out"),
-                       "timestamp", "amount")).alias("l"),
-    )
+def _deposit_id_picks(choices: DataFrame, by: Sequence[str], carried: Sequence[str] = (), marked: Sequence[str] = ()) -> DataFrame:
+    """Step 1 of both passes: per deposit id its first and its last candidate, with ``carried`` columns of the
+    deposit and ``marked`` ones of both rows."""
+    pick = lambda end: F.struct("seq_in", F.col(f"{end}.seq").alias("seq_out"), F.col(f"{end}.tx_id").alias("tx_id_out"), *carried,
+                                *[c for m in marked for c in (F.col(f"{end}.{m}").alias(f"{m}_out"), F.col(m).alias(f"{m}_in"))])
+    return choices.groupBy(*by, "tx_id_in").agg(F.min(pick("first")).alias("f"), F.max(pick("last")).alias("l"))
 
 
 def _withdrawal_id_picks(step1: DataFrame, by: Sequence[str], side: str, agg) -> DataFrame:
     """Step 2 of a pass: per withdrawal id keep the first (or last) surviving candidate."""
     kept = step1.select(*by, "tx_id_in", f"{side}.*").groupBy(*by, "tx_id_out").agg(
-        agg(F.struct("seq_in", "seq_out", "tx_id_in", "timestamp", "amount")).alias("k"))
-    return kept.select(*by, "k.seq_in", "k.seq_out", "k.tx_id_in", "tx_id_out", "k.timestamp", "k.amount")
+        agg(F.struct("seq_in", "seq_out", "tx_id_in")).alias("k"))
+    return kept.select(*by, "k.seq_in", "k.seq_out", "k.tx_id_in", "tx_id_out")
 
 
 def first_pass(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Pass 1 of the two-pass rule: columns ``by``, seq_in, seq_out, tx_id_in, tx_id_out."""
-    step1 = _deposit_id_picks(deposit_choices(ledger, by), by)
-    return _withdrawal_id_picks(step1, by, "f", F.min).drop("timestamp", "amount")
+    return _withdrawal_id_picks(_deposit_id_picks(deposit_choices(ledger, by), by), by, "f", F.min)
 
 
 def last_pass(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Pass 2 of the two-pass rule, over all candidates: same columns as ``first_pass``."""
-    step1 = _deposit_id_picks(deposit_choices(ledger, by), by)
-    return _withdrawal_id_picks(step1, by, "l", F.max).drop("timestamp", "amount")
+    return _withdrawal_id_picks(_deposit_id_picks(deposit_choices(ledger, by), by), by, "l", F.max)
 
 
-def _without_ids_of(pairs: DataFrame, other: DataFrame, by: Sequence[str], column: str) -> DataFrame:
-    """Rows of ``pairs`` whose ``column`` id (null-safe) does not occur in ``other``."""
-    right = other.select(*[F.col(b).alias(f"_r_{b}") for b in by], F.col(column).alias("_r_id"))
-    cond = F.col(column).eqNullSafe(F.col("_r_id"))
-    for b in by:
-        cond = cond & (F.col(b) == F.col(f"_r_{b}"))
-    return pairs.join(right, on=cond, how="left_anti")
-
-
-def two_pass_pairs(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def two_pass_pairs(ledger: DataFrame, by: Sequence[str] = (), carried: Sequence[str] = ("timestamp", "amount"),
+                   marked: Sequence[str] = ()) -> DataFrame:
     """The two-pass matcher with the pass that found each pair.
 
     Columns: ``by``, tx_id_out, tx_id_in, match_pass (1 or 2), seq_in, seq_out, and
-    the pair's group key (timestamp, amount).
+    ``carried`` (by default the pair's group key: timestamp, amount).  Each further
+    ledger column in ``marked`` is given for both rows, as ``<name>_out`` and ``<name>_in``.
+
+    Both passes share every step, so the ledger is read and exchanged once.  An id
+    has at most one pair of each pass: a withdrawal id keeps that of pass 1 if there
+    is one, and then so does a deposit id.
     """
-    step1 = _deposit_id_picks(deposit_choices(ledger, by), by)
-    p1 = _withdrawal_id_picks(step1, by, "f", F.min)
-    p2 = _withdrawal_id_picks(step1, by, "l", F.max)
-    added = _without_ids_of(_without_ids_of(p2, p1, by, "tx_id_in"), p1, by, "tx_id_out")
-    cols = [*by, "tx_id_out", "tx_id_in", "match_pass", "seq_in", "seq_out", "timestamp", "amount"]
-    return (p1.withColumn("match_pass", F.lit(1)).select(*cols)
-            .unionByName(added.withColumn("match_pass", F.lit(2)).select(*cols)))
+    step1 = _deposit_id_picks(deposit_choices(ledger, by, marked), by, carried, marked)
+    carried = [*carried, *[f"{m}_{side}" for m in marked for side in ("out", "in")]]
+    ends = step1.select(*by, "tx_id_in", F.posexplode(F.array("f", "l")).alias("last", "pick"))
+    survivor = F.struct((F.col("last") + 1).alias("match_pass"), "pick.seq_in", "pick.seq_out", "tx_id_in", *[f"pick.{c}" for c in carried])
+    per_withdrawal = ends.groupBy(*by, F.col("pick.tx_id_out").alias("tx_id_out")).agg(F.coalesce(
+        F.min(F.when(F.col("last") == 0, survivor)), F.max(F.when(F.col("last") == 1, survivor))).alias("k"))
+    per_deposit = per_withdrawal.groupBy(*by, F.col("k.tx_id_in").alias("tx_id_in")).agg(
+        F.min(F.struct("k.match_pass", "k.seq_in", "k.seq_out", "tx_id_out", *[f"k.{c}" for c in carried])).alias("p"))
+    return per_deposit.select(*by, "p.tx_id_out", "tx_id_in", *[f"p.{c}" for c in ("match_pass", "seq_in", "seq_out", *carried)])
 
 
 def detect_transfers(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One-to-one (tx_id_out, tx_id_in) pairs by the two-pass rule, per ``by`` ledger."""
-    return two_pass_pairs(ledger, by).select(*by, "tx_id_out", "tx_id_in")
+    return two_pass_pairs(ledger, by, carried=()).select(*by, "tx_id_out", "tx_id_in")
 
 
 def rows_with_candidate(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
