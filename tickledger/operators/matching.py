@@ -166,34 +166,34 @@ def _zip_by_rank(rows: DataFrame) -> DataFrame:
 
 
 def first_occurrence(ledger: DataFrame, zip_above: int = 0) -> DataFrame:
-    """Pairs of the first-occurrence rule per ``case_id``: case_id, tx_id_out, tx_id_in.
+    """Pairs of the first-occurrence rule per ``case_id``: case_id, tx_id_out, tx_id_in."""
+    return pairs_in_order(matchable_unique_rows(ledger), zip_above)
+
+
+def pairs_in_order(rows: DataFrame, zip_above: int = 0) -> DataFrame:
+    """The first-occurrence rule over deposits and withdrawals that each count: case_id, tx_id_out, tx_id_in.
 
     The rule is sequential inside a (case, time, amount) group, with one exception:
     when no wallet of the group has both a deposit and a withdrawal, no deposit
     ever skips a withdrawal, so the k-th deposit takes the k-th withdrawal.  Groups
     of more than ``zip_above`` rows (by default all) with that property, such as one exchange wallet
     paying out thousands of equal amounts in one second, are paired by rank in
-    parallel.  The other groups with both sides are hash-partitioned by group and
-    sorted by (group, seq, tx_id); one Arrow-batched pandas function per partition then
+    parallel.  The other groups with both sides are sorted by (group, seq, tx_id)
+    where they are; one Arrow-batched pandas function per partition then
     walks the groups in order, so Python sees only seq, id, wallet and direction
-    and never a whole partition at once.
+    and never a whole partition at once.  Rows are brought together by group once,
+    and most of them, having no other side, go no further.
     """
-    rows = matchable_unique_rows(ledger)
-    per_wallet = rows.groupBy(*_GROUP, "wallet_id").agg(
-        F.count_if(F.col("direction") == DEPOSIT).alias("n_in"),
-        F.count_if(F.col("direction") == WITHDRAWAL).alias("n_out"))
-    both_sides = F.col("wallet_id").isNotNull() & (F.col("n_in") > 0) & (F.col("n_out") > 0)
-    sides = per_wallet.groupBy(*_GROUP).agg(
-        F.sum("n_in").alias("n_in"), F.sum("n_out").alias("n_out"),
-        F.bool_or(both_sides).alias("conflict"))
-    sides = sides.filter((F.col("n_in") > 0) & (F.col("n_out") > 0))
-    by_rank = (F.col("n_in") + F.col("n_out") > zip_above) & ~F.col("conflict")
-    zipped = _zip_by_rank(rows.join(sides.filter(by_rank).select(*_GROUP), on=_GROUP, how="left_semi"))
-    work = (rows.join(sides.filter(~by_rank).select(*_GROUP), on=_GROUP, how="left_semi")
-            .select(*_GROUP, "seq", "tx_id", "wallet_id", "direction")
-            .repartition(*_GROUP).sortWithinPartitions(*_GROUP, "seq", "tx_id"))
-    walked = work.mapInPandas(_first_occurrence_partition, FIRST_OCCURRENCE_SCHEMA)
-    return walked.unionByName(zipped)
+    group, wallet = Window.partitionBy(*_GROUP), Window.partitionBy(*_GROUP, "wallet_id")
+    side = F.col("direction")
+    sized = (rows.select(*_GROUP, "seq", "tx_id", "wallet_id", "direction")
+             .withColumns({"_first": F.min(side).over(group), "_last": F.max(side).over(group), "_size": F.count(F.lit(1)).over(group)})
+             .filter(F.col("_first") != F.col("_last")))
+    both_sides = F.col("wallet_id").isNotNull() & (F.min(side).over(wallet) != F.max(side).over(wallet))
+    judged = sized.withColumn("_both", both_sides).withColumn("_conflict", F.max("_both").over(group))
+    by_rank = (F.col("_size") > zip_above) & ~F.col("_conflict")
+    work = judged.filter(~by_rank).select(*_GROUP, "seq", "tx_id", "wallet_id", "direction").sortWithinPartitions(*_GROUP, "seq", "tx_id")
+    return work.mapInPandas(_first_occurrence_partition, FIRST_OCCURRENCE_SCHEMA).unionByName(_zip_by_rank(judged.filter(by_rank)))
 
 
 def group_capacity(ledger: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def _in_ledger_order(rows: DataFrame, group: Column) -> DataFrame:
     """(seq_out, seq_in) when each deposit of a group takes its earliest free withdrawal of another wallet."""
     named = rows.select("case_id", "seq", F.col("seq").cast("string").alias("tx_id"), "wallet_id", "direction",
                         group.cast("string").alias("timestamp"), F.lit(1.0).alias("amount"))
-    found = matching.first_occurrence(named)
+    found = matching.pairs_in_order(named)
     return found.select(F.col("tx_id_out").cast("long").alias("seq_out"), F.col("tx_id_in").cast("long").alias("seq_in"))
 
 

@@ -138,31 +138,26 @@ def recover_missed_transfers(spark: SparkSession, data_dir: str, max_delay: int
     return write_table(found, output_path(spark, "recovered_transfers", data_dir, str(max_delay), str(max_fee)))
 
 
-def _paired_rows(ledger: DataFrame, rule: str) -> DataFrame:
-    """(case_id, seq_out, seq_in) of the rows that a matching rule pairs."""
-    if rule == "two_pass":
-        return transfers.two_pass_pairs(ledger, by=["case_id"]).select("case_id", "seq_out", "seq_in")
-    rows = matching.first_rows_per_id(ledger).select("case_id", "tx_id", "seq")
-    out, into = rows.toDF("case_id", "tx_id_out", "seq_out"), rows.toDF("case_id", "tx_id_in", "seq_in")
-    return matching.first_occurrence(ledger).join(out, ["case_id", "tx_id_out"]).join(into, ["case_id", "tx_id_in"]).select("case_id", "seq_out", "seq_in")
-
-
 def transfer_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per case and matching rule: pairs with times as written, with both time spellings equal, and those spelled apart."""
     ledger = tables.wallet_ledger(spark, data_dir)
-    alike = ledger.withColumn("timestamp", same_time_text(F.col("timestamp")))
-    times = ledger.select("seq", "timestamp")
-    out, into = times.toDF("seq_out", "time_out"), times.toDF("seq_in", "time_in")
-    counts = None
-    for rule in ("two_pass", "first_occurrence"):
-        exact = _paired_rows(ledger, rule).select("case_id", F.lit(1).alias("exact"), F.lit(0).alias("normalized"), F.lit(0).alias("respelled"))
-        normalized = (_paired_rows(alike, rule).join(out, "seq_out").join(into, "seq_in")
-                      .select("case_id", F.lit(0).alias("exact"), F.lit(1).alias("normalized"), (F.col("time_out") != F.col("time_in")).cast("int").alias("respelled")))
-        nothing = ledger.select("case_id").distinct().select("case_id", *[F.lit(0).alias(c) for c in ("exact", "normalized", "respelled")])
-        found = exact.unionByName(normalized).unionByName(nothing).groupBy("case_id", F.lit(rule).alias("rule")).agg(
-            *[F.sum(c).alias(f"{c}_pairs") for c in ("exact", "normalized", "respelled")])
-        counts = found if counts is None else counts.unionByName(found)
-    return counts
+    respell = lambda rows: rows.withColumns({"written": F.col("timestamp"), "timestamp": same_time_text(F.col("timestamp"))})
+    # the first-occurrence rule pairs rows whatever their ids are called, so rows go by the time they were written with
+    unique = matching.matchable_unique_rows(ledger)
+    found = {
+        "two_pass": (transfers.detect_transfers(ledger, by=["case_id"]),
+                     transfers.two_pass_pairs(respell(ledger), by=["case_id"], carried=(), marked=["written"])),
+        "first_occurrence": (matching.pairs_in_order(unique),
+                             matching.pairs_in_order(respell(unique).withColumn("tx_id", F.col("written"))).toDF("case_id", "written_out", "written_in")),
+    }
+    figures = lambda rows, rule, exact, normalized, respelled: rows.select(
+        "case_id", F.lit(rule).alias("rule"), F.lit(exact).alias("exact"), F.lit(normalized).alias("normalized"), respelled.cast("int").alias("respelled"))
+    counted = None
+    for rule, (exact, normalized) in found.items():
+        for part in (figures(exact, rule, 1, 0, F.lit(0)), figures(normalized, rule, 0, 1, F.col("written_out") != F.col("written_in")),
+                     figures(ledger.select("case_id").distinct(), rule, 0, 0, F.lit(0))):
+            counted = part if counted is None else counted.unionByName(part)
+    return counted.groupBy("case_id", "rule").agg(*[F.sum(c).alias(f"{c}_pairs") for c in ("exact", "normalized", "respelled")])
 
 
 # Reference SQL (DuckDB) for the two-pass matcher over the whole ledger, written
