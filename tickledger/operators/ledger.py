@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickledger.functions.ledger import DEPOSIT, FEE, WITHDRAWAL, ledger_day, ledger_time
 from tickledger.operators.cost_basis import prices_at
+from tickledger.session import ensure_checkpoint_dir
 
 CONTENT = ["wallet_id", "timestamp", "direction", "amount"]
 STANDARD_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC\z"
@@ -103,26 +104,26 @@ def wallet_daily_activity(ledger: DataFrame) -> DataFrame:
     )
 
 
+def id_key(column: str) -> Column:
+    """A transaction id as a join key; null is an id like any other."""
+    return F.coalesce(F.concat(F.lit("id "), F.col(column)), F.lit(""))
+
+
 def pair_sides(ledger: DataFrame, pairs: DataFrame, by: Sequence[str] = ("case_id",)) -> DataFrame:
     """Pairs with each side's wallet, and the withdrawal's amount and time, from the lowest-seq
     row of the ledger carrying that id in that direction.  Columns: ``by``, tx_id_out,
-    tx_id_in, wallet_out, wallet_in, amount, timestamp."""
-    firsts = ledger.filter(F.col("direction").isin(DEPOSIT, WITHDRAWAL)).groupBy(*by, "tx_id", "direction").agg(
-        F.min(F.struct("seq", "wallet_id", "amount", "timestamp")).alias("r"))
-    outs = firsts.filter(F.col("direction") == WITHDRAWAL).select(
-        *[F.col(b).alias(f"_o_{b}") for b in by], F.col("tx_id").alias("_o_id"),
-        F.col("r.wallet_id").alias("wallet_out"), F.col("r.amount").alias("amount"),
-        F.col("r.timestamp").alias("timestamp"))
-    ins = firsts.filter(F.col("direction") == DEPOSIT).select(
-        *[F.col(b).alias(f"_i_{b}") for b in by], F.col("tx_id").alias("_i_id"),
-        F.col("r.wallet_id").alias("wallet_in"))
-    cond_o = F.col("tx_id_out").eqNullSafe(F.col("_o_id"))
-    cond_i = F.col("tx_id_in").eqNullSafe(F.col("_i_id"))
-    for b in by:
-        cond_o = cond_o & (F.col(b) == F.col(f"_o_{b}"))
-        cond_i = cond_i & (F.col(b) == F.col(f"_i_{b}"))
-    out = pairs.join(outs, cond_o, "left").join(ins, cond_i, "left")
-    return out.select(*by, "tx_id_out", "tx_id_in", "wallet_out", "wallet_in", "amount", "timestamp")
+    tx_id_in, wallet_out, wallet_in, amount, timestamp.
+
+    First rows are joined by the key that they were found by, so the ledger moves once."""
+    def firsts(direction: str, *columns: str) -> DataFrame:
+        return (ledger.filter(F.col("direction") == direction).groupBy(*by, id_key("tx_id").alias(f"_{direction}"))
+                .agg(F.min(F.struct("seq", *columns)).alias(f"_first_{direction}")))
+
+    keyed = pairs.select(*by, "tx_id_out", "tx_id_in", id_key("tx_id_out").alias("_out"), id_key("tx_id_in").alias("_in"))
+    found = (keyed.join(firsts(WITHDRAWAL, "wallet_id", "amount", "timestamp"), [*by, "_out"], "left")
+             .join(firsts(DEPOSIT, "wallet_id"), [*by, "_in"], "left"))
+    return found.select(*by, "tx_id_out", "tx_id_in", F.col("_first_out.wallet_id").alias("wallet_out"), F.col("_first_in.wallet_id").alias("wallet_in"),
+                        "_first_out.amount", "_first_out.timestamp")
 
 
 def wallet_pair_totals(sides: DataFrame) -> DataFrame:
@@ -202,10 +203,12 @@ def value_in_usd(sides: DataFrame, prices: DataFrame, asset_id: Column | int,
     transfer time (an as-of lookup).
 
     Prices are looked up once for each second with a transfer and joined back, so no
-    transfer meets more than one price.
+    transfer meets more than one price.  The pairs are stored first, since both steps
+    read them and finding them again would take most of the work twice.
     """
+    ensure_checkpoint_dir(sides.sparkSession)
     keys = ["case_id", "tx_id_out", "tx_id_in", "amount", *extra]
-    timed = sides.select(*keys, F.unix_seconds(ledger_time(F.col("timestamp"))).alias("time"))
+    timed = sides.select(*keys, F.unix_seconds(ledger_time(F.col("timestamp"))).alias("time")).checkpoint()
     priced = timed.join(prices_at(timed.filter(F.col("time").isNotNull()), prices, asset_id), "time", "left")
     return priced.select("case_id", "tx_id_out", "tx_id_in", "amount", "price_usd",
                          (F.col("amount") * F.col("price_usd")).alias("value_usd"), *extra)

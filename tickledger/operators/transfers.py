@@ -17,11 +17,11 @@ one exchange wallet can put thousands of equal payouts in one second.  The
 matcher therefore never builds candidates.  A deposit's first eligible
 withdrawal is the group's first withdrawal unless that one sits in the
 deposit's own wallet, in which case it is the first withdrawal of any other
-wallet; the same holds for the last.  So one aggregation per (group, wallet)
-and a top-2 per group give every deposit its first and last candidate, and the
-two id-level selections of each pass are plain aggregations.  Every step is an
-aggregation with map-side combining or a join against one row per group, so a
-hot group never meets itself and no step emits more rows than the ledger holds.
+wallet; the same holds for the last.  So rows are brought together by group once,
+each deposit reads its first and last candidate from figures of its group, and
+the two id-level selections of each pass are plain aggregations.  Groups without
+both sides, most of a ledger, go no further, a hot group never meets itself, and
+no step emits more rows than the ledger holds.
 """
 
 from __future__ import annotations
@@ -64,46 +64,29 @@ def transfer_candidates(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
                         "wallet_id_in", "wallet_id_out", "timestamp", "amount")
 
 
-def _withdrawal_ends(outs: DataFrame, keys: list[str], marked: Sequence[str] = ()) -> DataFrame:
-    """Per group: the two earliest and the two latest withdrawals of distinct wallets.
-
-    ``lo1``/``hi1`` are the group's first/last withdrawal; ``lo2``/``hi2`` the
-    first/last withdrawal of any other wallet.  A null-wallet row is a wallet of
-    its own.  The per-wallet aggregation combines map-side, and both ends are
-    ranked in one exchange of its rows.
-    """
-    row = F.struct("seq", "tx_id", *marked)
-    wallet_key = F.struct(F.col("wallet_id"), F.when(F.col("wallet_id").isNull(), F.col("seq")))
-    per_wallet = outs.groupBy(*keys, wallet_key.alias("wkey")).agg(
-        F.min(row).alias("lo"), F.max(row).alias("hi"))
-    group = Window.partitionBy(*keys)
-    ranked = per_wallet.withColumns({"lo_rank": F.row_number().over(group.orderBy(F.col("lo.seq").asc())),
-                                     "hi_rank": F.row_number().over(group.orderBy(F.col("hi.seq").desc()))})
-
-    def placed(end: str, place: int) -> Column:
-        found = F.struct(f"{end}.seq", f"{end}.tx_id", "wkey.wallet_id", *[f"{end}.{c}" for c in marked])
-        return F.max(F.when(F.col(f"{end}_rank") == place, found)).alias(f"{end}{place}")
-
-    return ranked.groupBy(*keys).agg(*[placed(end, place) for end in ("lo", "hi") for place in (1, 2)])
-
-
 def deposit_choices(ledger: DataFrame, by: Sequence[str] = (), marked: Sequence[str] = ()) -> DataFrame:
     """Each deposit row with a candidate, and its first and last candidate withdrawal.
 
-    Columns: ``by``, seq_in, tx_id_in, wallet_id_in, first (seq, tx_id, wallet_id,
-    ``marked``), last (same), ``marked`` of the deposit; ``first`` and ``last`` are both null exactly when the deposit has
-    no candidate, and such rows are dropped.
+    Columns: ``by``, timestamp, amount, ``marked``, seq_in, tx_id_in, wallet_id_in, first (seq,
+    tx_id, wallet_id, ``marked``), last (same).  ``first`` and ``last`` are both null exactly when
+    the deposit has no candidate, and such rows are dropped.
+
+    ``lo1``/``hi1`` are the group's first/last withdrawal; ``lo2``/``hi2`` the first/last one of
+    another wallet than theirs.  All are taken over the same groups, so rows move once.
     """
     keys = _group_keys(by)
-    rows = matchable_rows(ledger)
-    outs = rows.filter(F.col("direction") == WITHDRAWAL).select(*keys, "seq", "tx_id", "wallet_id", *marked)
-    ins = rows.filter(F.col("direction") == DEPOSIT).select(*keys, "seq", "tx_id", "wallet_id", *marked)
-    ends = _withdrawal_ends(outs, keys, marked)
-    joined = ins.join(ends, on=keys, how="inner")
-    wallet = F.col("wallet_id")
+    group = Window.partitionBy(*keys)
+    wallet, is_out = F.col("wallet_id"), F.col("direction") == WITHDRAWAL
+    row = F.struct("seq", "tx_id", "wallet_id", *marked)
+    rows = matchable_rows(ledger).select(*keys, "seq", "tx_id", "wallet_id", "direction", *marked)
+    both_sides = (rows.withColumns({"_least": F.min("direction").over(group), "_most": F.max("direction").over(group)})
+                  .filter(F.col("_least") != F.col("_most")).drop("_least", "_most"))
+    ends = both_sides.withColumns({"lo1": F.min(F.when(is_out, row)).over(group), "hi1": F.max(F.when(is_out, row)).over(group)})
+    other = lambda end: F.when(is_out & wallets_differ(wallet, F.col(f"{end}.wallet_id")), row)
+    ends = ends.withColumns({"lo2": F.min(other("lo1")).over(group), "hi2": F.max(other("hi1")).over(group)})
     first = F.when(wallets_differ(wallet, F.col("lo1.wallet_id")), F.col("lo1")).otherwise(F.col("lo2"))
     last = F.when(wallets_differ(wallet, F.col("hi1.wallet_id")), F.col("hi1")).otherwise(F.col("hi2"))
-    return joined.select(
+    return ends.filter(~is_out).select(
         *by, "timestamp", "amount", *marked,
         F.col("seq").alias("seq_in"), F.col("tx_id").alias("tx_id_in"), F.col("wallet_id").alias("wallet_id_in"),
         first.alias("first"), last.alias("last"),
