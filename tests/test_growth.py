@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from tests.test_prices_and_wallets import price_rows
-from tickledger.operators import alerts, transfers
+from tickledger.operators import alerts, review, transfers
 from tickledger.operators import ledger as L
 from tickledger.plans import ledger as jobs
 from tickledger.sources import tables
@@ -41,5 +41,26 @@ def test_both_passes_share_their_exchanges(spark, sf0001, plan):
     assert plan(pairs).count("Exchange hashpartitioning") <= 6
 
 
+def test_ledger_rows_meet_their_group_once(spark, sf0001, plan):
+    pairs = transfers.detect_transfers(tables.wallet_ledger(spark, sf0001), by=["case_id"])
+    assert plan(pairs).count("Exchange hashpartitioning") <= 4
+
+
+@pytest.mark.parametrize("job", [jobs.transfer_value_usd, jobs.wallet_usd_flow_daily])
+def test_transfers_are_found_once_to_be_valued(spark, sf0001, plan, job):
+    assert "wallet_ledger" not in plan(job(spark, sf0001))
+
+
+def test_traffic_of_a_busy_wallet_does_not_meet_itself(spark):
+    n = 300
+    rows = [(1, f"a{i}", f"b{i}", f"from{i}", "busy", 10.0, f"2026-02-01 10:{i // 60:02d}:{i % 60:02d} UTC") for i in range(n)]
+    rows += [(1, f"c{i}", f"d{i}", "busy", f"to{i}", 10.0, f"2026-02-01 11:{i // 60:02d}:{i % 60:02d} UTC") for i in range(n)]
+    rows += [(1, "e", "f", "to7", "from7", 10.0, "2026-02-01 12:00:00 UTC"), (1, "g", "h", "from7", "busy", 10.0, "2026-02-01 13:00:00 UTC")]
+    sides = spark.createDataFrame(rows, "case_id long, tx_id_out string, tx_id_in string, wallet_out string, wallet_in string, amount double, timestamp string")
+    chains = [c for half in review.open_chains(review.usable_hops(sides), 4, 7 * 86_400, 0.1) for c in half.values()]
+    assert sum(c.count() for c in chains) < 2 * len(rows)
+    assert sorted([t.tx_id_out for t in r.transfers] for r in review.round_trips(sides).collect()) == [["a7", "c7", "e"], ["c7", "e", "g"]]
+
+
 def test_alerts_do_not_compare_each_row_with_its_whole_period(spark, sf0001, plan):
     assert "RangeFrame, -" not in plan(alerts.daily_moves(tables.price_history(spark, sf0001)))

@@ -54,50 +54,104 @@ def confidence(ledger: DataFrame, pairs: DataFrame) -> DataFrame:
             .select("case_id", "tx_id_out", "tx_id_in", "possible_out", "possible_in", ((F.col("possible_out") == 1) & (F.col("possible_in") == 1)).alias("certain")))
 
 
-def _followed(first: DataFrame, second: DataFrame, seconds: int, max_loss: float, back: bool) -> DataFrame:
-    """Chains of ``first`` continued by those of ``second``; with ``back``, only those that end where they start.
+QUIET = 256  # transfers of a wallet that may meet each other whatever their time and amount
 
-    Besides the wallet, the join key holds a band of amounts and a stretch of time as wide as the limits,
-    so each chain meets its own band and stretch and the next ones, not all traffic of a busy wallet.
+
+def _lighter(busy: Column, wallet: Column, than_busy: Column, than: Column) -> Column:
+    """Whether a wallet has less traffic than another; ids decide between equal ones."""
+    return (busy < than_busy) | ((busy == than_busy) & (wallet < than))
+
+
+def _weighed(hops: DataFrame) -> DataFrame:
+    """Transfers with the traffic of both wallets, counted as 0 up to ``QUIET``; the others are few, at most 2 in ``QUIET`` transfers."""
+    traffic = (hops.select(F.explode(F.array("start", "end")).alias("wallet")).groupBy("wallet").agg(F.count("*").alias("n"))
+               .filter(F.col("n") > QUIET))
+    for side in ("start", "end"):
+        hops = hops.join(F.broadcast(traffic.select(F.col("wallet").alias(side), F.col("n").alias(f"busy_{side}"))), side, "left")
+    return hops.fillna(0, ["busy_start", "busy_end"])
+
+
+def _met(first: DataFrame, second: DataFrame, seconds: int, max_loss: float, max_hops: int, closed: bool = False) -> DataFrame:
+    """Chains of ``first`` continued by those of ``second`` at the wallet where they meet; with ``closed``, only full circles.
+
+    The next transfer either follows the last one, or it is the first of the trip and the last one the end of it.
+    At a busy wallet the join key also holds a band of amounts and a stretch of time as wide as the limits, so a
+    transfer meets its own band and stretch and the next ones, not all traffic of the wallet.
     """
     width = max(-math.log1p(-max_loss), 1e-6) * (1 + 1e-9)
-    band = lambda amount: F.floor(F.log(F.col(amount)) / width)
-    stretch = lambda time: F.floor(F.col(time) / (max(seconds, 1) * 1_000_000))
-    near = lambda value, step: F.explode(F.array(value, value + step))
-    left = first.withColumn("band", near(band("last_amount"), -1)).withColumn("stretch", near(stretch("last_time"), 1)).alias("a")
-    right = second.withColumn("band", band("amount")).withColumn("stretch", stretch("time")).alias("b")
     a, b = (lambda c: F.col(f"a.{c}")), (lambda c: F.col(f"b.{c}"))
-    fits = ((a("end") == b("start")) & (a("band") == b("band")) & (a("stretch") == b("stretch")) & (b("time") > a("last_time"))
-            & (b("last_time") - a("time") <= seconds * 1_000_000) & (b("amount") <= a("last_amount")) & (a("last_amount") - b("amount") <= max_loss * a("last_amount"))
-            & ~F.arrays_overlap(a("left"), b("left")))
-    fits = fits & ((b("end") == a("start")) if back else ~F.array_contains(a("left"), b("end")))
-    return left.join(right, fits).select(a("start").alias("start"), b("end").alias("end"), F.concat(a("left"), b("left")).alias("left"),
-                                         F.concat(a("transfers"), b("transfers")).alias("transfers"), a("amount").alias("amount"), b("last_amount").alias("last_amount"),
-                                         a("time").alias("time"), b("last_time").alias("last_time"))
+    wide_gap = width * (max_hops - 1)
+    last, following = F.element_at(a("hops"), -1), b("hops")[0]
+    near = (F.abs(following.time - last.time) <= seconds * 1_000_000)
+    follows = (following.time > last.time) & (following.amount <= last.amount) & (last.amount - following.amount <= max_loss * last.amount)
+    restarts = (following.time < last.time) & (following.amount >= last.amount) & (F.log(following.amount) - F.log(last.amount) <= wide_gap)
+    apart = (F.size(F.array_intersect(a("wallets"), b("wallets"))) == (2 if closed else 1))
+    found = None
+    for fits, wide, step in ((follows, width, -1), (restarts, wide_gap, 1)):
+        # bands and stretches are 0 at a quiet wallet, where a transfer is filed once
+        place = lambda hop: (F.floor(F.log(hop.amount) / wide), F.floor(hop.time / (max(seconds, 1) * 1_000_000)))
+        nothing = F.struct(F.lit(0).cast("long").alias("band"), F.lit(0).cast("long").alias("stretch"))
+        spot = lambda band, stretch: F.struct(band.alias("band"), stretch.alias("stretch"))
+        band, stretch = place(F.element_at("hops", -1))
+        spots = F.array(*[spot(band + i, stretch + j) for i in (0, step) for j in (0, -step)])
+        left = first.withColumn("spot", F.explode(F.when(F.col("busy_end") > 0, spots).otherwise(F.array(nothing)))).alias("a")
+        right = second.withColumn("spot", F.when(F.col("busy_start") > 0, spot(*place(F.col("hops")[0]))).otherwise(nothing)).alias("b")
+        meet = (a("end") == b("start")) & (a("spot") == b("spot")) & near & fits & apart
+        if closed:
+            meet = meet & (a("start") == b("end"))
+        chains = left.join(right, meet).select(
+            a("start").alias("start"), b("end").alias("end"), a("busy_start").alias("busy_start"), b("busy_end").alias("busy_end"),
+            F.array_union(a("wallets"), b("wallets")).alias("wallets"), F.concat(a("hops"), b("hops")).alias("hops"))
+        found = chains if found is None else found.unionByName(chains)
+    return found
+
+
+def open_chains(hops: DataFrame, max_hops: int, seconds: int, max_loss: float) -> tuple[dict[int, DataFrame], dict[int, DataFrame]]:
+    """Chains by length that leave, and that enter, the wallet with most traffic among their own."""
+    end_lighter = _lighter(F.col("busy_end"), F.col("end"), F.col("busy_start"), F.col("start"))
+    leaving, entering = {1: hops.filter(end_lighter)}, {1: hops.filter(~end_lighter)}
+    for length in range(2, (max_hops + 1) // 2 + 1):
+        leaving[length] = _met(leaving[length - 1], hops, seconds, max_loss, max_hops).filter(end_lighter).checkpoint()
+        if length <= max_hops // 2:
+            entering[length] = _met(hops, entering[length - 1], seconds, max_loss, max_hops).filter(~end_lighter).checkpoint()
+    return leaving, entering
+
+
+def usable_hops(sides: DataFrame) -> DataFrame:
+    """Pairs as chains of one transfer, without those that no trip can hold."""
+    time = F.unix_micros(ledger_time(F.col("timestamp")))
+    usable = sides.withColumn("time", time).filter("case_id is not null and tx_id_out is not null and tx_id_in is not null and wallet_out != wallet_in and time is not null "
+                                                   "and amount > 0 and amount < double('infinity')")
+    stored = usable.select(F.col("wallet_out").alias("start"), F.col("wallet_in").alias("end"), "case_id", "tx_id_out", "tx_id_in", "amount", "time").checkpoint()
+    return _weighed(stored).select("start", "end", "busy_start", "busy_end", F.array("start", "end").alias("wallets"),
+                                   F.array(F.struct(F.col("start").alias("wallet"), "time", "amount", "case_id", "tx_id_out", "tx_id_in")).alias("hops"))
 
 
 def round_trips(sides: DataFrame, max_hops: int = 4, period_seconds: int = 7 * 86_400, max_loss: float = 0.1) -> DataFrame:
     """Chains of 2 to ``max_hops`` transfers through different wallets back to the first.
 
     ``sides`` are pairs with wallets, amount and time text.  Each transfer follows later, with at most
-    ``max_loss`` less.  A trip is put together from two halves that meet at both ends, so open chains
-    grow to half the length only.  Unusable rows (null ids or wallets, unreadable times, amounts not
-    finite and positive) are left out.
+    ``max_loss`` less.  A trip is a circle, put together from two halves that leave and enter its busiest
+    wallet.  Open chains so pass only through wallets with less traffic than the one they hang on, and
+    what one busy wallet receives never meets all that it sends.  Unusable rows (null ids or wallets,
+    unreadable times, amounts not finite and positive) are left out.
     """
     if not 0 <= max_loss < 1:
         raise ValueError("max_loss is a share from 0 to below 1")
     ensure_checkpoint_dir(sides.sparkSession)
-    time = F.unix_micros(ledger_time(F.col("timestamp")))
-    usable = sides.withColumn("time", time).filter("case_id is not null and tx_id_out is not null and tx_id_in is not null and wallet_out != wallet_in and time is not null "
-                                                   "and amount > 0 and amount < double('infinity')")
-    hops = usable.select(F.col("wallet_out").alias("start"), F.col("wallet_in").alias("end"), F.array("wallet_out").alias("left"),
-                         F.array(F.struct("case_id", "tx_id_out", "tx_id_in")).alias("transfers"), "amount", F.col("amount").alias("last_amount"),
-                         "time", F.col("time").alias("last_time")).checkpoint()
-    chains = {1: hops}
-    for length in range(2, (max_hops + 1) // 2 + 1):
-        chains[length] = _followed(chains[length - 1], hops, period_seconds, max_loss, back=False).checkpoint()
-    trips = hops.limit(0)
+    leaving, entering = open_chains(usable_hops(sides), max_hops, period_seconds, max_loss)
+    circles = None
     for length in range(2, max_hops + 1):
-        trips = trips.unionByName(_followed(chains[(length + 1) // 2], chains[length // 2], period_seconds, max_loss, back=True))
-    return trips.select("transfers", F.col("start").alias("wallet_id"), F.col("amount").alias("amount_out"), F.col("last_amount").alias("amount_back"),
-                        F.expr("(last_time - time) div 1000000").alias("seconds"))
+        closed = _met(leaving[(length + 1) // 2], entering[length // 2], period_seconds, max_loss, max_hops, closed=True)
+        circles = closed if circles is None else circles.unionByName(closed)
+    # the trip starts with the earliest transfer; from there on each one must follow the one before
+    start = F.array_position(F.transform("hops", lambda h: h.time), F.array_min(F.transform("hops", lambda h: h.time))).cast("int")
+    trips = circles.withColumn("at", start).select(F.expr("concat(slice(hops, at, size(hops)), slice(hops, 1, at - 1))").alias("hops"))
+    follows = lambda h, i: (i == 0) | ((h.time > F.col("hops")[i - 1].time) & (h.amount <= F.col("hops")[i - 1].amount)
+                                       & (F.col("hops")[i - 1].amount - h.amount <= max_loss * F.col("hops")[i - 1].amount))
+    first, last = F.col("hops")[0], F.element_at("hops", -1)
+    in_order = F.forall(F.transform("hops", follows), lambda ok: ok) & (last.time - first.time <= period_seconds * 1_000_000)
+    return trips.filter(in_order).select(
+        F.transform("hops", lambda h: F.struct(h.case_id.alias("case_id"), h.tx_id_out.alias("tx_id_out"), h.tx_id_in.alias("tx_id_in"))).alias("transfers"),
+        first.wallet.alias("wallet_id"), first.amount.alias("amount_out"), last.amount.alias("amount_back"),
+        F.floor((last.time - first.time) / 1_000_000).cast("long").alias("seconds"))
