@@ -4,31 +4,31 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickledger.functions.ledger import DEPOSIT, WITHDRAWAL, ledger_time
+from tickledger.operators.ledger import id_key
 from tickledger.operators.transfers import matchable_rows
 from tickledger.session import ensure_checkpoint_dir
 
 GROUP = ["case_id", "timestamp", "amount"]
 
 
-def _id(column: str) -> Column:
-    """A transaction id as a join key; null is an id like any other."""
-    return F.coalesce(F.concat(F.lit("id "), F.col(column)), F.lit(""))
-
-
 def possible_partners(ledger: DataFrame) -> DataFrame:
     """Per case, direction and transaction id: how many ids of the other side it could be paired with.
 
     Candidates are counted, not listed.  In a group of equal time and amount, an id can be paired with all
     of the other side but the ids seen only in its own wallet.  Ids of one group add up over groups; the
-    few found in several groups (reused or null ones) are listed, so that each counts once.
+    few found in several groups (reused or null ones) are listed, so that each counts once.  Groups without
+    both sides hold no candidates and are left out first; the ids of the others are stored for all steps.
     """
-    rows = matchable_rows(ledger).select(*GROUP, "direction", _id("tx_id").alias("id"), "wallet_id")
+    ensure_checkpoint_dir(ledger.sparkSession)
+    group = Window.partitionBy(*GROUP)
+    rows = (matchable_rows(ledger).select(*GROUP, "direction", id_key("tx_id").alias("id"), "wallet_id")
+            .withColumns({"_least": F.min("direction").over(group), "_most": F.max("direction").over(group)}).filter("_least != _most"))
     one_wallet = F.when((F.count("*") == F.count("wallet_id")) & (F.min("wallet_id") == F.max("wallet_id")), F.min("wallet_id"))
-    ids = rows.groupBy(*GROUP, "direction", "id").agg(one_wallet.alias("wallet"))
+    ids = rows.groupBy(*GROUP, "direction", "id").agg(one_wallet.alias("wallet")).checkpoint()
     spread = ids.groupBy("case_id", "direction", "id").agg(F.count("*").alias("groups")).filter("groups > 1").drop("groups")
     across = F.when(F.col("direction") == DEPOSIT, WITHDRAWAL).otherwise(DEPOSIT).alias("direction")
     single = ids.join(spread, ["case_id", "direction", "id"], "left_anti")
@@ -49,7 +49,7 @@ def confidence(ledger: DataFrame, pairs: DataFrame) -> DataFrame:
     def of(direction: str, id_column: str, name: str) -> DataFrame:
         return partners.filter(F.col("direction") == direction).select("case_id", F.col("id").alias(id_column), F.col("partners").alias(name))
 
-    keyed = pairs.select("case_id", "tx_id_out", "tx_id_in", _id("tx_id_out").alias("out"), _id("tx_id_in").alias("in"))
+    keyed = pairs.select("case_id", "tx_id_out", "tx_id_in", id_key("tx_id_out").alias("out"), id_key("tx_id_in").alias("in"))
     return (keyed.join(of(DEPOSIT, "in", "possible_out"), ["case_id", "in"]).join(of(WITHDRAWAL, "out", "possible_in"), ["case_id", "out"])
             .select("case_id", "tx_id_out", "tx_id_in", "possible_out", "possible_in", ((F.col("possible_out") == 1) & (F.col("possible_in") == 1)).alias("certain")))
 
