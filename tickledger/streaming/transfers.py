@@ -19,12 +19,13 @@ group, and after the whole ledger has arrived the table equals the batch result.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from tickledger import schemas
+from tickledger.operators.ledger import id_key
 from tickledger.operators.transfers import matchable_rows, two_pass_pairs
 from tickledger.session import ensure_checkpoint_dir
 from tickledger.streaming.sources import landed_stream, trigger_options
@@ -39,20 +40,25 @@ def _day(ts):
 
 
 def _id_closure(received: DataFrame, touched: DataFrame) -> DataFrame:
-    """Groups reachable from ``touched`` through tx_ids shared between groups of a case."""
-    rows = matchable_rows(received).select(*GROUP, "tx_id")
-    groups = touched.distinct().checkpoint(eager=True)
-    size = groups.count()
-    while True:
-        ids = rows.join(groups, GROUP, "left_semi").select("case_id", F.col("tx_id").alias("_id")).distinct()
-        linked = rows.join(ids, (rows.case_id == ids.case_id) & rows.tx_id.eqNullSafe(ids._id), "left_semi")
-        grown = groups.unionByName(linked.select(*GROUP)).distinct().checkpoint(eager=True)
+    """Groups reachable from ``touched`` through tx_ids shared between groups of a case.
+
+    Only ids found in several groups link any.  They are few, so they are set aside in one pass over the
+    received rows, and the rounds follow these links alone.
+    """
+    group, same_id = F.struct(*GROUP), Window.partitionBy("case_id", "tx_id")
+    links = (matchable_rows(received).select(*GROUP, "tx_id").withColumns({"_least": F.min(group).over(same_id), "_most": F.max(group).over(same_id)})
+             .filter(F.col("_least") != F.col("_most")).select(*GROUP, id_key("tx_id").alias("_id")).distinct().checkpoint(eager=True))
+    reached = links.join(touched, GROUP, "left_semi").select(*GROUP).distinct().checkpoint(eager=True)
+    size = reached.count()
+    while size:
+        ids = links.join(reached, GROUP, "left_semi").select("case_id", "_id").distinct()
+        grown = links.join(ids, ["case_id", "_id"], "left_semi").select(*GROUP).distinct().checkpoint(eager=True)
         grown_size = grown.count()
-        groups = grown
+        reached = grown
         if grown_size == size:
             break
         size = grown_size
-    return groups
+    return touched.unionByName(reached).distinct()
 
 
 def update_pairs(batch: DataFrame, batch_id: int, ledger_path: str, pairs_path: str) -> None:
