@@ -7,10 +7,12 @@ import datetime as dt
 import pytest
 
 from tests.test_prices_and_wallets import price_rows
-from tickledger.operators import alerts, review, transfers
+from tickledger import schemas
+from tickledger.operators import alerts, recovery, review, transfers
 from tickledger.operators import ledger as L
 from tickledger.plans import ledger as jobs
 from tickledger.sources import tables
+from tickledger.streaming import transfers as pair_stream
 
 
 @pytest.fixture
@@ -51,6 +53,25 @@ def test_transfers_are_found_once_to_be_valued(spark, sf0001, plan, job):
     assert "wallet_ledger" not in plan(job(spark, sf0001))
 
 
+def test_rows_with_both_sides_are_found_once(spark, sf0001, plan):
+    assert "wallet_ledger" not in plan(review.possible_partners(tables.wallet_ledger(spark, sf0001)))
+
+
+def test_open_rows_read_the_ledger_once(spark, sf0001, plan):
+    pairs = spark.createDataFrame([], "case_id long, tx_id_out string, tx_id_in string")
+    assert plan(recovery.open_rows(tables.wallet_ledger(spark, sf0001), pairs)).count("FileScan parquet") == 1
+
+
+def test_linked_groups_are_followed_without_reading_all_rows_again(spark):
+    n, read = 12, spark.sparkContext.accumulator(0)
+    # each id is used in two groups, so all groups hang together in one chain
+    rows = [(2 * g + k, 1, f"t{g + k}", f"w{k}", f"time {g}", "in", 1.0) for g in range(n) for k in (0, 1)]
+    received = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(lambda r: (read.add(1), r)[1]), schemas.WALLET_LEDGER)
+    touched = spark.createDataFrame([(1, "time 0", 1.0)], "case_id long, timestamp string, amount double")
+    assert pair_stream._id_closure(received, touched).count() == n
+    assert read.value <= 2 * len(rows)
+
+
 def test_traffic_of_a_busy_wallet_does_not_meet_itself(spark):
     n = 300
     rows = [(1, f"a{i}", f"b{i}", f"from{i}", "busy", 10.0, f"2026-02-01 10:{i // 60:02d}:{i % 60:02d} UTC") for i in range(n)]

@@ -28,12 +28,14 @@ def open_rows(ledger: DataFrame, pairs: DataFrame) -> DataFrame:
 
     Columns: case_id, seq, tx_id, wallet_id, direction, amount, time (seconds since 1970).
     """
-    first = ledger.filter(F.col("tx_id").isNotNull()).groupBy("case_id", "tx_id").agg(F.min("seq").alias("seq"))
-    used = (pairs.select("case_id", F.lit(DEPOSIT).alias("direction"), F.col("tx_id_in").alias("tx_id"))
-            .unionByName(pairs.select("case_id", F.lit(WITHDRAWAL).alias("direction"), F.col("tx_id_out").alias("tx_id"))))
+    used = (pairs.select("case_id", F.col("tx_id_in").alias("tx_id"), F.lit(DEPOSIT).alias("side"))
+            .unionByName(pairs.select("case_id", F.col("tx_id_out").alias("tx_id"), F.lit(WITHDRAWAL).alias("side")))
+            .groupBy("case_id", "tx_id").agg(F.collect_set("side").alias("used")))
     usable = F.col("direction").isin(DEPOSIT, WITHDRAWAL) & (F.col("amount") > 0) & (F.col("amount") < float("inf"))
-    return (ledger.filter(usable).join(first, ["case_id", "tx_id", "seq"], "left_semi").join(used, ["case_id", "direction", "tx_id"], "left_anti")
-            .withColumn("time", F.unix_timestamp(ledger_time(F.col("timestamp")))).filter(F.col("time").isNotNull())
+    # first rows already lie by case and id, so they meet the used ids without moving again
+    free = (matching.first_rows_per_id(ledger).filter(usable).join(used, ["case_id", "tx_id"], "left")
+            .filter(~F.coalesce(F.array_contains("used", F.col("direction")), F.lit(False))))
+    return (free.withColumn("time", F.unix_timestamp(ledger_time(F.col("timestamp")))).filter(F.col("time").isNotNull())
             .select("case_id", "seq", "tx_id", "wallet_id", "direction", "amount", "time"))
 
 
