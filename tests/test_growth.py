@@ -8,7 +8,7 @@ import pytest
 
 from tests.test_prices_and_wallets import price_rows
 from tickledger import schemas
-from tickledger.operators import alerts, recovery, review, transfers
+from tickledger.operators import alerts, matching, recovery, review, transfers
 from tickledger.operators import ledger as L
 from tickledger.plans import ledger as jobs
 from tickledger.sources import tables
@@ -85,3 +85,9 @@ def test_traffic_of_a_busy_wallet_does_not_meet_itself(spark):
 
 def test_alerts_do_not_compare_each_row_with_its_whole_period(spark, sf0001, plan):
     assert "RangeFrame, -" not in plan(alerts.daily_moves(tables.price_history(spark, sf0001)))
+
+
+def test_rows_paired_in_order_meet_their_group_once(spark, sf0001, plan):
+    text = plan(matching.first_occurrence(tables.wallet_ledger(spark, sf0001)))
+    # one exchange by id and one by group, shown for the rows walked in order and for those paired by rank
+    assert "Join" not in text and text.count("Exchange hashpartitioning") == 4

@@ -156,13 +156,13 @@ def rank_by_seq(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
 
 
 def _zip_by_rank(rows: DataFrame) -> DataFrame:
-    """Pair the k-th deposit with the k-th withdrawal (by seq) of each group,
-    meeting the two sides in an equi-join on (group, rank)."""
-    keys = [*_GROUP, "direction"]
-    ranked = rank_by_seq(rows.select(*keys, "seq", "tx_id"), keys, "_rank")
-    ins = ranked.filter(F.col("direction") == DEPOSIT).select(*_GROUP, "_rank", F.col("tx_id").alias("tx_id_in"))
-    outs = ranked.filter(F.col("direction") == WITHDRAWAL).select(*_GROUP, "_rank", F.col("tx_id").alias("tx_id_out"))
-    return ins.join(outs, on=[*_GROUP, "_rank"]).select("case_id", "tx_id_out", "tx_id_in")
+    """Pair the k-th deposit with the k-th withdrawal (by seq) of each group; rows that lie by group do not move."""
+    group = Window.partitionBy(*_GROUP)
+    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*_GROUP, "direction").orderBy("seq", "tx_id")))
+    # in order of rank and side, a deposit comes right before its withdrawal
+    paired = ranked.withColumn("_next", F.lead(F.struct("_rank", "tx_id")).over(group.orderBy("_rank", "direction")))
+    return (paired.filter((F.col("direction") == DEPOSIT) & (F.col("_next._rank") == F.col("_rank")))
+            .select("case_id", F.col("_next.tx_id").alias("tx_id_out"), F.col("tx_id").alias("tx_id_in")))
 
 
 def first_occurrence(ledger: DataFrame, zip_above: int = 0) -> DataFrame:
@@ -170,6 +170,14 @@ def first_occurrence(ledger: DataFrame, zip_above: int = 0) -> DataFrame:
     return pairs_in_order(matchable_unique_rows(ledger), zip_above)
 
 
+def two_sided(rows: DataFrame) -> DataFrame:
+    """Rows of the groups with both deposits and withdrawals, brought together by group, and their group's size."""
+    group, side = Window.partitionBy(*_GROUP), F.col("direction")
+    return (rows.select(*_GROUP, "seq", "tx_id", "wallet_id", "direction")
+            .withColumns({"_first": F.min(side).over(group), "_last": F.max(side).over(group), "_size": F.count(F.lit(1)).over(group)})
+            .filter(F.col("_first") != F.col("_last")).drop("_first", "_last"))
+
+
 def pairs_in_order(rows: DataFrame, zip_above: int = 0) -> DataFrame:
     """The first-occurrence rule over deposits and withdrawals that each count: case_id, tx_id_out, tx_id_in.
 
@@ -177,8 +185,7 @@ def pairs_in_order(rows: DataFrame, zip_above: int = 0) -> DataFrame:
     when no wallet of the group has both a deposit and a withdrawal, no deposit
     ever skips a withdrawal, so the k-th deposit takes the k-th withdrawal.  Groups
     of more than ``zip_above`` rows (by default all) with that property, such as one exchange wallet
-    paying out thousands of equal amounts in one second, are paired by rank in
-    parallel.  The other groups with both sides are sorted by (group, seq, tx_id)
+    paying out thousands of equal amounts in one second, are paired by rank in SQL.  The other groups with both sides are sorted by (group, seq, tx_id)
     where they are; one Arrow-batched pandas function per partition then
     walks the groups in order, so Python sees only seq, id, wallet and direction
     and never a whole partition at once.  Rows are brought together by group once,
@@ -186,11 +193,8 @@ def pairs_in_order(rows: DataFrame, zip_above: int = 0) -> DataFrame:
     """
     group, wallet = Window.partitionBy(*_GROUP), Window.partitionBy(*_GROUP, "wallet_id")
     side = F.col("direction")
-    sized = (rows.select(*_GROUP, "seq", "tx_id", "wallet_id", "direction")
-             .withColumns({"_first": F.min(side).over(group), "_last": F.max(side).over(group), "_size": F.count(F.lit(1)).over(group)})
-             .filter(F.col("_first") != F.col("_last")))
     both_sides = F.col("wallet_id").isNotNull() & (F.min(side).over(wallet) != F.max(side).over(wallet))
-    judged = sized.withColumn("_both", both_sides).withColumn("_conflict", F.max("_both").over(group))
+    judged = two_sided(rows).withColumn("_both", both_sides).withColumn("_conflict", F.max("_both").over(group))
     by_rank = (F.col("_size") > zip_above) & ~F.col("_conflict")
     work = judged.filter(~by_rank).select(*_GROUP, "seq", "tx_id", "wallet_id", "direction").sortWithinPartitions(*_GROUP, "seq", "tx_id")
     return work.mapInPandas(_first_occurrence_partition, FIRST_OCCURRENCE_SCHEMA).unionByName(_zip_by_rank(judged.filter(by_rank)))
@@ -203,9 +207,13 @@ def group_capacity(ledger: DataFrame) -> DataFrame:
     the busiest wallet (a null-wallet row is a wallet of its own).  Two
     aggregations: per (group, wallet), then per group.
     """
-    rows = matchable_unique_rows(ledger)
+    return capacity(matchable_unique_rows(ledger))
+
+
+def capacity(rows: DataFrame) -> DataFrame:
+    """``group_capacity`` of matchable rows with an id each."""
     keys = ["case_id", "timestamp", "amount"]
-    wallet_key = F.struct(F.col("wallet_id"), F.when(F.col("wallet_id").isNull(), F.col("seq")))
+    wallet_key = F.struct(F.col("wallet_id"), F.when(F.col("wallet_id").isNull(), F.struct("seq", "tx_id")))
     per_wallet = rows.groupBy(*keys, wallet_key.alias("wkey")).agg(
         F.count_if(F.col("direction") == DEPOSIT).alias("i"),
         F.count_if(F.col("direction") == WITHDRAWAL).alias("o"))
