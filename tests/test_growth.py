@@ -91,3 +91,9 @@ def test_rows_paired_in_order_meet_their_group_once(spark, sf0001, plan):
     text = plan(matching.first_occurrence(tables.wallet_ledger(spark, sf0001)))
     # one exchange by id and one by group, shown for the rows walked in order and for those paired by rank
     assert "Join" not in text and text.count("Exchange hashpartitioning") == 4
+
+
+def test_capacity_needs_only_groups_with_both_sides(spark, sf0001):
+    unique = matching.matchable_unique_rows(tables.wallet_ledger(spark, sf0001))
+    rows = matching.two_sided(unique)
+    assert rows.count() < unique.count() and sorted(matching.capacity(rows).collect()) == sorted(matching.capacity(unique).collect())

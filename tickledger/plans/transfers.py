@@ -72,8 +72,10 @@ def transfer_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per case: pairs of the two-pass rule, the first-occurrence rule and the maximum."""
     ledger = tables.wallet_ledger(spark, data_dir)
     two = transfers.detect_transfers(ledger, by=["case_id"])
-    first = matching.first_occurrence(ledger)
-    cap = matching.group_capacity(ledger).groupBy("case_id").agg(F.sum("max_pairs").alias("max_pairs"))
+    # groups without both sides, most of a ledger, have no pairs and go no further
+    unique = matching.matchable_unique_rows(ledger)
+    first = matching.pairs_in_order(unique)
+    cap = matching.capacity(matching.two_sided(unique)).groupBy("case_id").agg(F.sum("max_pairs").alias("max_pairs"))
     key = F.struct("tx_id_out", "tx_id_in")
     # a full outer join on (case, pair) tells which rule found each pair; nulls compare equal
     t = two.select("case_id", key.alias("pair"), F.lit(True).alias("in_two"))
