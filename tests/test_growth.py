@@ -97,3 +97,12 @@ def test_capacity_needs_only_groups_with_both_sides(spark, sf0001):
     unique = matching.matchable_unique_rows(tables.wallet_ledger(spark, sf0001))
     rows = matching.two_sided(unique)
     assert rows.count() < unique.count() and sorted(matching.capacity(rows).collect()) == sorted(matching.capacity(unique).collect())
+
+
+def test_recovery_rounds_read_only_rows_that_fit_another(spark, monkeypatch):
+    rows = [(1, i, f"t{i}", f"w{i}", "out", 10.0 * 2**i, 0) for i in range(40)] + [(1, 90, "late", "w", "in", 10.0, 30)]
+    whole_round, read = recovery._round, []
+    monkeypatch.setattr(recovery, "_round", lambda rows, fitting: (read.append(rows.count()), whole_round(rows, fitting))[1])
+    ledger = spark.createDataFrame(rows, "case_id long, seq long, tx_id string, wallet_id string, direction string, amount double, time long")
+    assert [tuple(r) for r in recovery.late_or_reduced(ledger).collect()] == [(0, 90)]
+    assert read and max(read) == 2

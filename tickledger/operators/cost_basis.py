@@ -49,6 +49,7 @@ def fifo(rows: DataFrame) -> DataFrame:
     withdrawals sales, taken by time, then seq.  A missing price makes the figure that needs it null.
     """
     counted = rows.withColumn("units", (F.col("amount").try_cast("decimal(38,8)") * UNITS).cast(_EXACT)).filter("units > 0")
+    counted = counted.select("case_id", "seq", "tx_id", "direction", "time", "price_usd", "units")
     ordered = global_row_number(counted, ["case_id", "time", "seq"])
     bought, sold = (F.when(F.col("direction") == side, F.col("units")) for side in (DEPOSIT, WITHDRAWAL))
     totals = running(ordered, ["case_id"], "position", {"bought": ("sum", bought), "sold": ("sum", sold)})

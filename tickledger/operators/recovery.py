@@ -39,10 +39,10 @@ def open_rows(ledger: DataFrame, pairs: DataFrame) -> DataFrame:
             .select("case_id", "seq", "tx_id", "wallet_id", "direction", "amount", "time"))
 
 
-def _in_ledger_order(rows: DataFrame, group: Column) -> DataFrame:
-    """(seq_out, seq_in) when each deposit of a group takes its earliest free withdrawal of another wallet."""
+def _in_ledger_order(rows: DataFrame, group: Column, amount: Column | None = None) -> DataFrame:
+    """(seq_out, seq_in) when each deposit of a group, or of an amount in it, takes its earliest free withdrawal of another wallet."""
     named = rows.select("case_id", "seq", F.col("seq").cast("string").alias("tx_id"), "wallet_id", "direction",
-                        group.cast("string").alias("timestamp"), F.lit(1.0).alias("amount"))
+                        group.cast("string").alias("timestamp"), (F.lit(1.0) if amount is None else amount).alias("amount"))
     found = matching.pairs_in_order(named)
     return found.select(F.col("tx_id_out").cast("long").alias("seq_out"), F.col("tx_id_in").cast("long").alias("seq_in"))
 
@@ -108,25 +108,30 @@ def _round(rows: DataFrame, fitting: DataFrame) -> DataFrame:
 def late_or_reduced(rows: DataFrame, max_delay: int = 3600, max_fee: float = 0.01) -> DataFrame:
     """(seq_out, seq_in) of the recovered pairs among ``open_rows``."""
     ensure_checkpoint_dir(rows.sparkSession)
-    rows = rows.checkpoint()
-    found = _in_ledger_order(rows, F.struct("time", "amount")).checkpoint()
+    rows = rows.select(*GROUP, "seq", "wallet_id", "direction").checkpoint()
+    found = _in_ledger_order(rows, F.col("time"), F.col("amount")).checkpoint()
     left = lambda rows, pairs: rows.join(pairs.select(F.explode(F.array("seq_out", "seq_in")).alias("seq")), "seq", "left_anti")
-    rows = left(rows, found).checkpoint()
     # pairs with a short delay go first, so most rows are gone when the long ones are compared
     for shortest, longest in ((0, min(60, max_delay)), (61, max_delay)):
         if longest < shortest:
             continue
-        fitting = _fitting_groups(rows, shortest, longest, max_fee).checkpoint()
-        while not (chosen := _round(rows, fitting).checkpoint()).isEmpty():
+        free = left(rows, found)
+        fitting = _fitting_groups(free, shortest, longest, max_fee).checkpoint()
+        # rounds read and write the rows of fitting groups only, which are few
+        fits = fitting.select("case_id", F.explode(F.array(*[
+            F.struct(F.lit(side).alias("direction"), F.col(f"time_{side}").alias("time"), F.col(f"amount_{side}").alias("amount"))
+            for side in (WITHDRAWAL, DEPOSIT)])).alias("g")).select("case_id", "g.*").distinct()
+        active = free.join(fits, [*GROUP, "direction"], "left_semi").checkpoint()
+        while not (chosen := _round(active, fitting).checkpoint()).isEmpty():
             pairs, many = chosen.filter("not alone").select("seq_out", "seq_in"), chosen.filter("alone")
             if not many.isEmpty():
                 edge = F.struct("time_out", "amount_out", "time_in", "amount_in")
                 members = many.select("case_id", edge.alias("edge"), F.explode(F.array(
                     F.struct(F.lit(WITHDRAWAL).alias("direction"), F.col("time_out").alias("time"), F.col("amount_out").alias("amount")),
                     F.struct(F.lit(DEPOSIT).alias("direction"), F.col("time_in").alias("time"), F.col("amount_in").alias("amount")))).alias("g")).select("case_id", "edge", "g.*")
-                pairs = pairs.unionByName(_in_ledger_order(rows.join(members, [*GROUP, "direction"]), F.col("edge")))
+                pairs = pairs.unionByName(_in_ledger_order(active.join(members, [*GROUP, "direction"]), F.col("edge")))
             pairs = pairs.checkpoint()
-            found, rows = found.unionByName(pairs), left(rows, pairs).checkpoint()
+            found, active = found.unionByName(pairs), left(active, pairs).checkpoint()
     return found
 
 
