@@ -48,6 +48,11 @@ def test_ledger_rows_meet_their_group_once(spark, sf0001, plan):
     assert plan(pairs).count("Exchange hashpartitioning") <= 4
 
 
+def test_largest_matching_moves_ledger_rows_a_few_times(spark, sf0001, plan):
+    pairs = matching.maximum_matching(tables.wallet_ledger(spark, sf0001))
+    assert plan(pairs).count("Exchange hashpartitioning") <= 7  # two of them are one exchange, listed twice
+
+
 @pytest.mark.parametrize("job", [jobs.transfer_value_usd, jobs.wallet_usd_flow_daily])
 def test_transfers_are_found_once_to_be_valued(spark, sf0001, plan, job):
     assert "wallet_ledger" not in plan(job(spark, sf0001))

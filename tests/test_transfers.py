@@ -154,6 +154,18 @@ def test_maximum_matching_reaches_capacity(spark, data_root, folder):
     assert diff.count() == 0
 
 
+def test_maximum_matching_of_odd_rows(spark):
+    far = 1 << 16  # so many seq values lie in one bucket
+    rows = [(1, 1, "o1", "a", "t", "out", 0.0), (far, 1, "o2", "a", "t", "out", -0.0), (3 * far, 1, "o3", None, "t", "out", 0.0),
+            (2, 1, "i1", "a", "t", "in", 0.0), (2 * far, 1, "i2", None, "t", "in", 0.0), (4 * far, 1, "i3", "b", "t", "in", 0.0),
+            (5 * far, 1, "i3", "c", "t", "in", 0.0), (3, 1, None, "c", "t", "in", 0.0), (4, 1, "n", "c", None, "in", 0.0),
+            (5, 1, "m", "c", "t", "in", None), (6, 1, "x", "c", "t", "fee", 0.0), (7, 2, "o", "a", "t", "out", 0.0), (8, 2, "i", "a", "t", "in", 0.0)]
+    ledger = spark.createDataFrame(rows, "seq long, case_id long, tx_id string, wallet_id string, timestamp string, direction string, amount double")
+    found = matching.maximum_matching(ledger)
+    assert sorted(tuple(r) for r in found.collect()) == [(1, "o1", "i3"), (1, "o2", "i2"), (1, "o3", "i1")]
+    assert matching.maximum_matching(ledger.filter("seq < 0")).count() == 0
+
+
 def test_first_occurrence_leaves_no_matchable_pair(spark, sf001):
     base = tables.wallet_ledger(spark, sf001)
     rows = matching.matchable_unique_rows(base)

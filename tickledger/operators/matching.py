maximum_transfer_matching: decide from row counts which rows pair

Symptom: the query wrote 790 MB and read 1493 MB of shuffle data for 42 MB of ledger.
Evidence: the plan had 19 sort-merge joins, and ledger rows went through the id exchange's output seven times to be counted, joined with group sizes and numbered.
Fix: rows are numbered in one exchange that also yields their counts; only counts go to their group and back, and each pairing slot is then filled by a window in place of a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1421 -> 670 s, shuffle 8.29 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 6260 -> 2570 s, shuffle 50.84 -> 19.91 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.53 GB, longest task 17 -> 25 s, peak JVM execution memory of a task 772 -> 570 MB; with hot keys, at 1 GB of input CPU 1442 -> 631 s, shuffle 7.19 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import sys
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -134,24 +134,29 @@ FIRST_OCCURRENCE_SCHEMA = T.StructType([
 _SEQ_BUCKET_BITS = 16
 
 
-def rank_by_seq(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def rank_by_seq(df: DataFrame, keys: Sequence[str], name: str, starts: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add ``name``: each row's 0-based place within ``keys`` in (seq, tx_id) order.
 
     The place is the number of rows in earlier seq buckets of 2^16 consecutive seq
     values plus the row's place inside its own bucket.  Since seq is unique, a
     bucket holds at most 65,536 rows, and the running count over buckets sees one
     row per non-empty bucket, so a key larger than any task is still split
-    across tasks instead of being sorted by one.
+    across tasks instead of being sorted by one.  Rows with a null key are dropped.
+
+    ``starts`` may set other places: it gets the number of rows ``n`` of each bucket
+    and returns the place ``_offset`` of its first row, with further columns if
+    needed; buckets that it leaves out are dropped.
     """
-    inside = Window.partitionBy(*keys, "_bucket").orderBy("seq", "tx_id")
-    local = (df.withColumn("_bucket", F.shiftright("seq", _SEQ_BUCKET_BITS))
-             .withColumn("_local", F.row_number().over(inside) - 1))
-    # counted on the window's partitioning, so neither the count nor the join below moves the rows again
-    counts = local.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    return (local.join(offsets, on=[*keys, "_bucket"])
-            .withColumn(name, F.col("_offset") + F.col("_local"))
+    part = [*keys, "_bucket"]
+    # stated here, or the join adds it to one of its inputs and they no longer share one exchange of the rows
+    rows = df.withColumn("_bucket", F.shiftright("seq", _SEQ_BUCKET_BITS)).filter(" and ".join(f"{c} is not null" for c in part))
+    local = rows.withColumn("_local", F.row_number().over(Window.partitionBy(*part).orderBy("seq", "tx_id")) - 1)
+    counts = local.withColumn("n", F.max("_local").over(Window.partitionBy(*part)).cast("long") + 1).filter("_local = 0").select(*part, "n")
+    if starts is None:
+        offsets = counts.select(*part, (F.sum("n").over(Window.partitionBy(*keys).orderBy("_bucket")) - F.col("n")).alias("_offset"))
+    else:
+        offsets = starts(counts)
+    return (local.join(offsets, part).withColumn(name, F.col("_offset") + F.col("_local"))
             .drop("_bucket", "_offset", "_local"))
 
 
@@ -200,30 +205,41 @@ def pairs_in_order(rows: DataFrame, zip_above: int = 0) -> DataFrame:
     return work.mapInPandas(_first_occurrence_partition, FIRST_OCCURRENCE_SCHEMA).unionByName(_zip_by_rank(judged.filter(by_rank)))
 
 
-def group_capacity(ledger: DataFrame) -> DataFrame:
+def group_capacity(ledger: DataFrame, counted: bool = False) -> DataFrame:
     """Per (case_id, timestamp, amount) group with both sides: the size of a maximum matching.
 
     max_pairs = min(I, O, I + O - M) for I deposits, O withdrawals and M rows in
     the busiest wallet (a null-wallet row is a wallet of its own).  Two
-    aggregations: per (group, wallet), then per group.
+    aggregations: per (group, wallet), then per group.  ``counted`` as in ``capacity``.
     """
-    return capacity(matchable_unique_rows(ledger))
+    return capacity(ledger if counted else matchable_unique_rows(ledger), counted)
+
 
+def capacity(rows: DataFrame, counted: bool = False) -> DataFrame:
+    """``group_capacity`` of matchable rows with an id each.
 
-def capacity(rows: DataFrame) -> DataFrame:
-    """``group_capacity`` of matchable rows with an id each."""
-    keys = ["case_id", "timestamp", "amount"]
-    wallet_key = F.struct(F.col("wallet_id"), F.when(F.col("wallet_id").isNull(), F.struct("seq", "tx_id")))
-    per_wallet = rows.groupBy(*keys, wallet_key.alias("wkey")).agg(
-        F.count_if(F.col("direction") == DEPOSIT).alias("i"),
-        F.count_if(F.col("direction") == WITHDRAWAL).alias("o"))
-    groups = per_wallet.groupBy(*keys).agg(
-        F.sum("i").alias("deposits"), F.sum("o").alias("withdrawals"),
-        F.max(F.col("i") + F.col("o")).alias("busiest_wallet_rows"))
-    groups = groups.filter((F.col("deposits") > 0) & (F.col("withdrawals") > 0))
-    cap = F.least(F.col("deposits"), F.col("withdrawals"),
-                  F.col("deposits") + F.col("withdrawals") - F.col("busiest_wallet_rows"))
-    return groups.select(*keys, "deposits", "withdrawals", "busiest_wallet_rows", cap.alias("max_pairs"))
+    If they are ``counted``, each of ``rows`` stands for ``n`` ledger rows of one group, wallet ``wkey`` and
+    side ``is_in``.  All these are kept, with the figures of their group and wallet, and move once.
+    """
+    if counted:
+        group, wallet, is_in = Window.partitionBy(*_GROUP), Window.partitionBy(*_GROUP, "wkey"), F.col("is_in")
+        total = lambda side, over: F.sum(F.when(side, F.col("n")).otherwise(0)).over(over)
+        # groups come first: later windows find their rows where this one has brought them, and most rows end here
+        groups = (rows.withColumns({"deposits": total(is_in, group), "withdrawals": total(~is_in, group)}).filter("deposits > 0 and withdrawals > 0")
+                  .withColumns({"wallet_in": total(is_in, wallet), "wallet_out": total(~is_in, wallet)})
+                  .withColumn("busiest", F.min(F.struct((-F.col("wallet_in") - F.col("wallet_out")).alias("less"), "wkey")).over(group))
+                  .withColumns({"busiest_wallet_rows": -F.col("busiest.less"), "is_busiest": F.col("wkey") == F.col("busiest.wkey")}).drop("busiest"))
+    else:
+        wallet_key = F.struct(F.col("wallet_id"), F.when(F.col("wallet_id").isNull(), F.struct("seq", "tx_id")))
+        per_wallet = rows.groupBy(*_GROUP, wallet_key.alias("wkey")).agg(
+            F.count_if(F.col("direction") == DEPOSIT).alias("i"),
+            F.count_if(F.col("direction") == WITHDRAWAL).alias("o"))
+        groups = per_wallet.groupBy(*_GROUP).agg(
+            F.sum("i").alias("deposits"), F.sum("o").alias("withdrawals"),
+            F.max(F.col("i") + F.col("o")).alias("busiest_wallet_rows"))
+        groups = groups.filter((F.col("deposits") > 0) & (F.col("withdrawals") > 0))
+    return groups.withColumn("max_pairs", F.least(F.col("deposits"), F.col("withdrawals"),
+                                                  F.col("deposits") + F.col("withdrawals") - F.col("busiest_wallet_rows")))
 
 
 def maximum_matching(ledger: DataFrame) -> DataFrame:
@@ -238,60 +254,36 @@ def maximum_matching(ledger: DataFrame) -> DataFrame:
     busiest wallet is used and that wallet fills the rest; when k equals the
     deposit (withdrawal) count every deposit (withdrawal) is used and the other
     side is capped per wallet at k minus that wallet's used rows.
-    Everything is window functions, aggregations and equi-joins on
-    (group, position).
+
+    All this is decided from row counts: each wallet, side and seq bucket of a
+    group sends its size there and gets back the slot of its first chosen row.
     """
-    keys = ["case_id", "timestamp", "amount"]
-    rows = matchable_unique_rows(ledger)
-    cap = group_capacity(ledger).filter(F.col("max_pairs") > 0)
     wkey = F.coalesce(F.col("wallet_id"), F.concat(F.lit("\u0000"), F.col("seq").cast("string")))
-    rows = rows.withColumn("wkey", wkey).join(cap, on=keys, how="inner")
-    per_wallet = rows.groupBy(*keys, "wkey").agg(
-        F.count_if(F.col("direction") == DEPOSIT).alias("d_c"),
-        F.count_if(F.col("direction") == WITHDRAWAL).alias("w_c"))
-    g = Window.partitionBy(*keys)
-    # the busiest wallet of each group (ties: smallest key) is the only one that may be cut
-    per_wallet = per_wallet.join(cap, on=keys).withColumn(
-        "busiest", F.row_number().over(g.orderBy(F.desc(F.col("d_c") + F.col("w_c")), "wkey")) == 1)
-    k = F.col("max_pairs")
-    n_i, n_o = F.col("deposits"), F.col("withdrawals")
-    dc, wc = F.col("d_c"), F.col("w_c")
-    all_deposits = k == n_i
-    all_withdrawals = k == n_o
-    # caps per wallet and side before the fill
-    a_cap = (F.when(all_deposits, dc)
-             .when(all_withdrawals, F.least(dc, k - wc))
-             .when(F.col("busiest"), k - (n_i - dc))
-             .otherwise(dc))
-    b_cap = (F.when(all_withdrawals & ~all_deposits, wc)
-             .when(all_deposits, F.least(wc, k - dc))
-             .when(F.col("busiest"), k - (n_o - wc))
-             .otherwise(wc))
-    per_wallet = per_wallet.select(*keys, "wkey", k.alias("k"),
-                                   F.greatest(a_cap, F.lit(0)).alias("a_cap"),
-                                   F.greatest(b_cap, F.lit(0)).alias("b_cap"))
-    # fill k per side across wallets in wallet order; a wallet's count is what is left of k
-    order = g.orderBy("wkey").rowsBetween(Window.unboundedPreceding, -1)
-    per_wallet = (per_wallet
-                  .withColumn("a_before", F.coalesce(F.sum("a_cap").over(order), F.lit(0)))
-                  .withColumn("b_before", F.coalesce(F.sum("b_cap").over(order), F.lit(0))))
-    per_wallet = per_wallet.select(
-        *keys, "wkey", "k",
-        F.greatest(F.least(F.col("a_cap"), F.col("k") - F.col("a_before")), F.lit(0)).alias("a"),
-        F.greatest(F.least(F.col("b_cap"), F.col("k") - F.col("b_before")), F.lit(0)).alias("b"))
-    blocks = g.orderBy("wkey").rowsBetween(Window.unboundedPreceding, -1)
-    per_wallet = (per_wallet
-                  .withColumn("p", F.coalesce(F.sum("a").over(blocks), F.lit(0)))
-                  .withColumn("q", F.coalesce(F.sum("b").over(blocks), F.lit(0))))
-    shift = per_wallet.groupBy(*keys).agg(F.max(F.col("q") + F.col("b") - F.col("p")).alias("t"))
-    per_wallet = per_wallet.join(shift, on=keys)
-    # number the rows inside each wallet and side, keep the chosen ones, place them
-    placed = (rank_by_seq(rows.select(*keys, "wkey", "seq", "tx_id", "direction"),
-                          [*keys, "wkey", "direction"], "i")
-              .join(per_wallet, on=[*keys, "wkey"]))
-    deposits = placed.filter((F.col("direction") == DEPOSIT) & (F.col("i") < F.col("a"))).select(
-        *keys, F.pmod(F.col("p") + F.col("i") + F.col("t"), F.col("k")).alias("slot"),
-        F.col("tx_id").alias("tx_id_in"))
-    withdrawals = placed.filter((F.col("direction") == WITHDRAWAL) & (F.col("i") < F.col("b"))).select(
-        *keys, (F.col("q") + F.col("i")).alias("slot"), F.col("tx_id").alias("tx_id_out"))
-    return deposits.join(withdrawals, on=[*keys, "slot"]).select("case_id", "tx_id_out", "tx_id_in")
+    rows = matchable_unique_rows(ledger).select(*_GROUP, wkey.alias("wkey"), (F.col("direction") == DEPOSIT).alias("is_in"), "seq", "tx_id")
+    placed = (rank_by_seq(rows, [*_GROUP, "wkey", "is_in"], "place", _first_slots).filter("place < stop")
+              .select(*_GROUP, F.pmod("place", "max_pairs").alias("slot"), "is_in", "tx_id"))
+    # a slot holds one withdrawal and one deposit
+    deposit = F.lead("tx_id").over(Window.partitionBy(*_GROUP, "slot").orderBy("is_in"))
+    return placed.withColumn("tx_id_in", deposit).filter("tx_id_in is not null").select("case_id", F.col("tx_id").alias("tx_id_out"), "tx_id_in")
+
+
+def _first_slots(counts: DataFrame) -> DataFrame:
+    """The slots that ``maximum_matching`` gives to each wallet, side and seq bucket: from ``_offset`` up to ``stop``, modulo max_pairs."""
+    k, n, is_in = F.col("max_pairs"), F.col("n"), F.col("is_in")
+    of_side = lambda deposits, withdrawals: F.when(is_in, F.col(deposits)).otherwise(F.col(withdrawals))
+    own, other, all_own = of_side("wallet_in", "wallet_out"), of_side("wallet_out", "wallet_in"), of_side("deposits", "withdrawals")
+    # how many rows a wallet may give to its side; when neither side is used up, only the busiest wallet is cut
+    side_is_used_up = F.when(k == F.col("deposits"), is_in).otherwise((k == F.col("withdrawals")) & ~is_in)
+    allowed = (F.when(side_is_used_up, own).when((k == F.col("deposits")) | (k == F.col("withdrawals")), k - other)
+               .when(F.col("is_busiest"), k - (all_own - own)).otherwise(own))
+    earlier = F.sum("n").over(Window.partitionBy(*_GROUP, "wkey", "is_in").orderBy("_bucket")) - n
+    given = group_capacity(counts, counted=True).filter("max_pairs > 0").withColumn("given", F.greatest(F.least(allowed - earlier, n), F.lit(0)))
+    # each side fills its slots in wallet order until all are taken; a wallet's withdrawals come before its deposits
+    so_far = Window.partitionBy(*_GROUP).orderBy("wkey", "is_in", "_bucket")
+    filled = lambda side: F.sum(F.when(side, F.col("given")).otherwise(0)).over(so_far)
+    filling = given.withColumns({"ins": filled(is_in), "outs": filled(~is_in)})
+    shift = F.max(F.least("outs", k) - F.least("ins", k)).over(Window.partitionBy(*_GROUP))
+    shifted = filling.withColumn("shift", F.when(is_in, shift).otherwise(0))
+    start, stop = of_side("ins", "outs") - F.col("given"), F.least(of_side("ins", "outs"), k)
+    return (shifted.filter(start < stop)
+            .select(*_GROUP, "wkey", "is_in", "_bucket", "max_pairs", (start + F.col("shift")).alias("_offset"), (stop + F.col("shift")).alias("stop")))
