@@ -11,6 +11,7 @@ from tickledger import schemas
 from tickledger.operators import alerts, matching, recovery, review, transfers
 from tickledger.operators import ledger as L
 from tickledger.plans import ledger as jobs
+from tickledger.plans import transfers as transfer_jobs
 from tickledger.sources import tables
 from tickledger.streaming import transfers as pair_stream
 
@@ -53,6 +54,15 @@ def test_largest_matching_moves_ledger_rows_a_few_times(spark, sf0001, plan):
     assert plan(pairs).count("Exchange hashpartitioning") <= 7  # two of them are one exchange, listed twice
 
 
+def test_two_pass_rule_brings_rows_together_once_for_both_ways_to_compare_times(spark, sf0001, plan):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then names shared exchanges as such
+    try:
+        moves = [line for line in plan(transfer_jobs.transfer_latency(spark, sf0001)).splitlines() if "Exchange hashpartitioning" in line and "Reused" not in line]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len([line for line in moves if "amount" in line]) == 3  # one for the two-pass rule, two for the other
+
+
 @pytest.mark.parametrize("job", [jobs.transfer_value_usd, jobs.wallet_usd_flow_daily])
 def test_transfers_are_found_once_to_be_valued(spark, sf0001, plan, job):
     assert "wallet_ledger" not in plan(job(spark, sf0001))

@@ -40,3 +40,8 @@ def ledger_time(timestamp: Column) -> Column:
 def same_time_text(timestamp: Column) -> Column:
     """One text for both spellings of a ledger time; any other text stays apart from all of these."""
     return F.coalesce(F.concat(F.lit("at "), F.unix_seconds(ledger_time(timestamp)).cast("string")), F.concat(F.lit("as written "), timestamp))
+
+
+def spelling(timestamp: Column) -> Column:
+    """A ledger time text without its digits; texts with equal ``same_time_text`` are equal exactly when these are."""
+    return F.translate(timestamp, "0123456789", "")

@@ -175,10 +175,15 @@ def first_occurrence(ledger: DataFrame, zip_above: int = 0) -> DataFrame:
     return pairs_in_order(matchable_unique_rows(ledger), zip_above)
 
 
-def two_sided(rows: DataFrame) -> DataFrame:
-    """Rows of the groups with both deposits and withdrawals, brought together by group, and their group's size."""
-    group, side = Window.partitionBy(*_GROUP), F.col("direction")
-    return (rows.select(*_GROUP, "seq", "tx_id", "wallet_id", "direction")
+def two_sided(rows: DataFrame, marked: Sequence[str] = ()) -> DataFrame:
+    """Rows of the groups with both deposits and withdrawals, brought together by group, and their group's size.
+
+    Further columns in ``marked`` are kept.
+    A group's rows come sorted by ``marked`` and wallet, so looking closer at those needs no further sort.
+    """
+    group = Window.partitionBy(*_GROUP).orderBy(*marked, "wallet_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    side = F.col("direction")
+    return (rows.select(*_GROUP, "seq", "tx_id", "wallet_id", "direction", *marked)
             .withColumns({"_first": F.min(side).over(group), "_last": F.max(side).over(group), "_size": F.count(F.lit(1)).over(group)})
             .filter(F.col("_first") != F.col("_last")).drop("_first", "_last"))
 

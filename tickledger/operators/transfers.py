@@ -64,7 +64,7 @@ def transfer_candidates(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
                         "wallet_id_in", "wallet_id_out", "timestamp", "amount")
 
 
-def deposit_choices(ledger: DataFrame, by: Sequence[str] = (), marked: Sequence[str] = ()) -> DataFrame:
+def deposit_choices(ledger: DataFrame, by: Sequence[str] = (), marked: Sequence[str] = (), within: Sequence[str] = ()) -> DataFrame:
     """Each deposit row with a candidate, and its first and last candidate withdrawal.
 
     Columns: ``by``, timestamp, amount, ``marked``, seq_in, tx_id_in, wallet_id_in, first (seq,
@@ -73,8 +73,10 @@ def deposit_choices(ledger: DataFrame, by: Sequence[str] = (), marked: Sequence[
 
     ``lo1``/``hi1`` are the group's first/last withdrawal; ``lo2``/``hi2`` the first/last one of
     another wallet than theirs.  All are taken over the same groups, so rows move once.
+    ``within`` names columns that are the same in all rows of a group; rows that larger
+    groups of these columns have brought together do not move again.
     """
-    keys = _group_keys(by)
+    keys = list(dict.fromkeys([*by, *within, *_group_keys(by)]))
     group = Window.partitionBy(*keys)
     wallet, is_out = F.col("wallet_id"), F.col("direction") == WITHDRAWAL
     row = F.struct("seq", "tx_id", "wallet_id", *marked)
@@ -119,18 +121,19 @@ def last_pass(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def two_pass_pairs(ledger: DataFrame, by: Sequence[str] = (), carried: Sequence[str] = ("timestamp", "amount"),
-                   marked: Sequence[str] = ()) -> DataFrame:
+                   marked: Sequence[str] = (), within: Sequence[str] = ()) -> DataFrame:
     """The two-pass matcher with the pass that found each pair.
 
     Columns: ``by``, tx_id_out, tx_id_in, match_pass (1 or 2), seq_in, seq_out, and
     ``carried`` (by default the pair's group key: timestamp, amount).  Each further
     ledger column in ``marked`` is given for both rows, as ``<name>_out`` and ``<name>_in``.
+    ``within`` as in ``deposit_choices``.
 
     Both passes share every step, so the ledger is read and exchanged once.  An id
     has at most one pair of each pass: a withdrawal id keeps that of pass 1 if there
     is one, and then so does a deposit id.
     """
-    step1 = _deposit_id_picks(deposit_choices(ledger, by, marked), by, carried, marked)
+    step1 = _deposit_id_picks(deposit_choices(ledger, by, marked, within), by, carried, marked)
     carried = [*carried, *[f"{m}_{side}" for m in marked for side in ("out", "in")]]
     ends = step1.select(*by, "tx_id_in", F.posexplode(F.array("f", "l")).alias("last", "pick"))
     survivor = F.struct((F.col("last") + 1).alias("match_pass"), "pick.seq_in", "pick.seq_out", "tx_id_in", *[f"pick.{c}" for c in carried])
@@ -141,9 +144,9 @@ def two_pass_pairs(ledger: DataFrame, by: Sequence[str] = (), carried: Sequence[
     return per_deposit.select(*by, "p.tx_id_out", "tx_id_in", *[f"p.{c}" for c in ("match_pass", "seq_in", "seq_out", *carried)])
 
 
-def detect_transfers(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One-to-one (tx_id_out, tx_id_in) pairs by the two-pass rule, per ``by`` ledger."""
-    return two_pass_pairs(ledger, by, carried=()).select(*by, "tx_id_out", "tx_id_in")
+def detect_transfers(ledger: DataFrame, by: Sequence[str] = (), within: Sequence[str] = ()) -> DataFrame:
+    """One-to-one (tx_id_out, tx_id_in) pairs by the two-pass rule, per ``by`` ledger; ``within`` as in ``deposit_choices``."""
+    return two_pass_pairs(ledger, by, carried=(), within=within).select(*by, "tx_id_out", "tx_id_in")
 
 
 def rows_with_candidate(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:

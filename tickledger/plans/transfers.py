@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickledger.functions.ledger import same_time_text
+from tickledger.functions.ledger import same_time_text, spelling
 from tickledger.operators import matching, recovery, transfers
 from tickledger.operators.ordering import global_row_number
 from tickledger.session import ensure_checkpoint_dir, output_path
@@ -143,20 +143,23 @@ def recover_missed_transfers(spark: SparkSession, data_dir: str, max_delay: int
 def transfer_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per case and matching rule: pairs with times as written, with both time spellings equal, and those spelled apart."""
     ledger = tables.wallet_ledger(spark, data_dir)
-    respell = lambda rows: rows.withColumns({"written": F.col("timestamp"), "timestamp": same_time_text(F.col("timestamp"))})
-    # the first-occurrence rule pairs rows whatever their ids are called, so rows go by the time they were written with
+    timed = lambda rows: rows.withColumns({"timestamp": same_time_text(F.col("timestamp")), "spelled": spelling(F.col("timestamp"))})
+    # rows of one second and amount are brought together once; those that also spell it alike are found among them
+    rows = transfers.matchable_rows(timed(ledger))
+    alike = matching.two_sided(rows, marked=["spelled"]).withColumnsRenamed({"timestamp": "second", "spelled": "timestamp"})
+    # the first-occurrence rule pairs rows whatever their ids are called, so these stay behind
     unique = matching.matchable_unique_rows(ledger)
     found = {
-        "two_pass": (transfers.detect_transfers(ledger, by=["case_id"]),
-                     transfers.two_pass_pairs(respell(ledger), by=["case_id"], carried=(), marked=["written"])),
-        "first_occurrence": (matching.pairs_in_order(unique),
-                             matching.pairs_in_order(respell(unique).withColumn("tx_id", F.col("written"))).toDF("case_id", "written_out", "written_in")),
+        "two_pass": (transfers.detect_transfers(alike, by=["case_id"], within=["second", "amount"]),
+                     transfers.two_pass_pairs(rows, by=["case_id"], carried=(), marked=["spelled"])),
+        "first_occurrence": (matching.pairs_in_order(unique.withColumn("tx_id", F.lit(""))),
+                             matching.pairs_in_order(timed(unique).withColumn("tx_id", F.col("spelled"))).toDF("case_id", "spelled_out", "spelled_in")),
     }
     figures = lambda rows, rule, exact, normalized, respelled: rows.select(
         "case_id", F.lit(rule).alias("rule"), F.lit(exact).alias("exact"), F.lit(normalized).alias("normalized"), respelled.cast("int").alias("respelled"))
     counted = None
     for rule, (exact, normalized) in found.items():
-        for part in (figures(exact, rule, 1, 0, F.lit(0)), figures(normalized, rule, 0, 1, F.col("written_out") != F.col("written_in")),
+        for part in (figures(exact, rule, 1, 0, F.lit(0)), figures(normalized, rule, 0, 1, F.col("spelled_out") != F.col("spelled_in")),
                      figures(ledger.select("case_id").distinct(), rule, 0, 0, F.lit(0))):
             counted = part if counted is None else counted.unionByName(part)
     return counted.groupBy("case_id", "rule").agg(*[F.sum(c).alias(f"{c}_pairs") for c in ("exact", "normalized", "respelled")])
