@@ -121,3 +121,12 @@ def test_recovery_rounds_read_only_rows_that_fit_another(spark, monkeypatch):
     ledger = spark.createDataFrame(rows, "case_id long, seq long, tx_id string, wallet_id string, direction string, amount double, time long")
     assert [tuple(r) for r in recovery.late_or_reduced(ledger).collect()] == [(0, 90)]
     assert read and max(read) == 2
+
+
+def test_only_rows_that_fit_are_held_against_the_pairs_found(spark, monkeypatch):
+    rows = [(1, i, f"w{i}", "out", 10.0 * 2**i, 0) for i in range(40)] + [(1, 90, "w", "in", 10.0, 30)]
+    ledger = spark.createDataFrame(rows, "case_id long, seq long, wallet_id string, direction string, amount double, time long")
+    whole_left, held = recovery._left, []
+    monkeypatch.setattr(recovery, "_left", lambda rows, pairs: (held.append(rows.count()), whole_left(rows, pairs))[1])
+    assert [tuple(r) for r in recovery.late_or_reduced(ledger).collect()] == [(0, 90)]
+    assert held == [41, 2, 2, 41, 0]  # once for each span of delays all rows are needed, to find the groups that fit

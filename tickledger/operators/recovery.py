@@ -105,23 +105,31 @@ def _round(rows: DataFrame, fitting: DataFrame) -> DataFrame:
     return live.filter(best).withColumn("alone", alone & (F.least("size_in", "size_out") > 1)).select(*fitting.columns, "pair.seq_out", "pair.seq_in", "alone")
 
 
+def _left(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Rows that are in none of the pairs."""
+    return rows.join(pairs.select(F.explode(F.array("seq_out", "seq_in")).alias("seq")), "seq", "left_anti")
+
+
+def _rows_that_fit(rows: DataFrame, fitting: DataFrame) -> DataFrame:
+    """Rows of the groups in ``fitting``."""
+    groups = fitting.select("case_id", F.explode(F.array(*[
+        F.struct(F.lit(side).alias("direction"), F.col(f"time_{side}").alias("time"), F.col(f"amount_{side}").alias("amount"))
+        for side in (WITHDRAWAL, DEPOSIT)])).alias("g")).select("case_id", "g.*").distinct()
+    return rows.join(groups, [*GROUP, "direction"], "left_semi")
+
+
 def late_or_reduced(rows: DataFrame, max_delay: int = 3600, max_fee: float = 0.01) -> DataFrame:
     """(seq_out, seq_in) of the recovered pairs among ``open_rows``."""
     ensure_checkpoint_dir(rows.sparkSession)
     rows = rows.select(*GROUP, "seq", "wallet_id", "direction").checkpoint()
     found = _in_ledger_order(rows, F.col("time"), F.col("amount")).checkpoint()
-    left = lambda rows, pairs: rows.join(pairs.select(F.explode(F.array("seq_out", "seq_in")).alias("seq")), "seq", "left_anti")
     # pairs with a short delay go first, so most rows are gone when the long ones are compared
     for shortest, longest in ((0, min(60, max_delay)), (61, max_delay)):
         if longest < shortest:
             continue
-        free = left(rows, found)
-        fitting = _fitting_groups(free, shortest, longest, max_fee).checkpoint()
+        fitting = _fitting_groups(_left(rows, found), shortest, longest, max_fee).checkpoint()
         # rounds read and write the rows of fitting groups only, which are few
-        fits = fitting.select("case_id", F.explode(F.array(*[
-            F.struct(F.lit(side).alias("direction"), F.col(f"time_{side}").alias("time"), F.col(f"amount_{side}").alias("amount"))
-            for side in (WITHDRAWAL, DEPOSIT)])).alias("g")).select("case_id", "g.*").distinct()
-        active = free.join(fits, [*GROUP, "direction"], "left_semi").checkpoint()
+        active = _left(_rows_that_fit(rows, fitting), found).checkpoint()
         while not (chosen := _round(active, fitting).checkpoint()).isEmpty():
             pairs, many = chosen.filter("not alone").select("seq_out", "seq_in"), chosen.filter("alone")
             if not many.isEmpty():
@@ -131,7 +139,7 @@ def late_or_reduced(rows: DataFrame, max_delay: int = 3600, max_fee: float = 0.0
                     F.struct(F.lit(DEPOSIT).alias("direction"), F.col("time_in").alias("time"), F.col("amount_in").alias("amount")))).alias("g")).select("case_id", "edge", "g.*")
                 pairs = pairs.unionByName(_in_ledger_order(active.join(members, [*GROUP, "direction"]), F.col("edge")))
             pairs = pairs.checkpoint()
-            found, active = found.unionByName(pairs), left(active, pairs).checkpoint()
+            found, active = found.unionByName(pairs), _left(active, pairs).checkpoint()
     return found
 
 
